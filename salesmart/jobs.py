@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts, plan, staging, star
+from pyspark.sql import functions as F
+
+from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
 from salesmart.plans.store import TableStore
 from salesmart.plans.validation import require_unique
 from salesmart.sources import loads
@@ -43,6 +45,16 @@ def _fact_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.fact_receipt_line(_staging(spark, tables_dir))
 
 
+def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sheet_specs")
+
+
+def _as_of(spark: SparkSession, tables_dir: str):
+    """Time the sales input is as of: its latest load. Stamping checks and
+    publications with it keeps a rebuild of the same input identical."""
+    return _raw_sales(spark, tables_dir).agg(F.max("loaded_at")).first()[0]
+
+
 def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.daily_plan_fact(plan.daily_plan_totals(_plan_fact(spark, tables_dir)),
                                  marts.daily_actuals(_fact_line(spark, tables_dir)))
@@ -204,3 +216,124 @@ def monthly_plan_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_average_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount per distinct receipt and date."""
     return marts.daily_average_check(marts.daily_actuals(_fact_line(spark, tables_dir)))
+
+
+# Quality
+
+def check_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine checks stamped with the input's as-of time, written whole."""
+    results = quality.check_results(_staging(spark, tables_dir), _specs(spark, tables_dir),
+                                    _as_of(spark, tables_dir))
+    return TableStore.for_session(spark).write(results, "dq.check_results")
+
+
+def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check results ordered by severity, then name."""
+    results = quality.check_results(_staging(spark, tables_dir), _specs(spark, tables_dir),
+                                    _as_of(spark, tables_dir))
+    return marts.check_report(results)
+
+
+def _single_check(name: str):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return quality.run_checks(_staging(spark, tables_dir), _specs(spark, tables_dir),
+                                  (quality.CHECKS_BY_NAME[name],))
+    job.__name__ = f"check_{name}"
+    job.__doc__ = f"The {name} check: one row, failed lines counted on staging."
+    return job
+
+
+check_outside_expected_month = _single_check("sales_rows_outside_expected_month")
+check_multi_date_receipts = _single_check("multi_accounting_date_receipts")
+check_negative_amounts = _single_check("negative_amount_rows")
+check_modifier_lines = _single_check("modifier_lines_in_dish_source_field")
+check_non_dish_lines = _single_check("classified_non_dish_line_items")
+check_closed_before_opened = _single_check("closed_before_opened")
+check_opened_hour_mismatch = _single_check("opened_hour_mismatch")
+check_closed_hour_mismatch = _single_check("closed_hour_mismatch")
+check_excluded_zero_versions = _single_check("excluded_zero_versions")
+
+
+def receipt_multi_accounting_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of receipts spanning several dates, written whole."""
+    detail = quality.receipt_multi_accounting_date(_staging(spark, tables_dir))
+    return TableStore.for_session(spark).write(detail, "dq.receipt_multi_accounting_date")
+
+
+def modifier_dish_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose dish field holds a modifier, written whole."""
+    detail = quality.modifier_dish_lines(_staging(spark, tables_dir))
+    return TableStore.for_session(spark).write(detail, "dq.modifier_dish_lines")
+
+
+def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension members differing only by case or white space."""
+    stg = _staging(spark, tables_dir)
+    return quality.dimension_name_variants({
+        "order_type": (star.dim_order_type(stg), "order_type_name"),
+        "category": (star.dim_category(stg), "category_name"),
+        "dish": (star.dim_dish(stg), "dish_name"),
+        "modifier": (star.dim_modifier(stg), "modifier_name"),
+    })
+
+
+# Analytics
+
+def daily_sales_by_order_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount, lines and receipts per date and order type."""
+    stg = _staging(spark, tables_dir)
+    return analytics.daily_sales_by_order_type(star.fact_receipt_line(stg),
+                                               star.dim_order_type(stg))
+
+
+def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount and receipts per month and opening hour."""
+    return analytics.hourly_sales_profile(_fact_line(spark, tables_dir))
+
+
+def daily_line_type_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and amount per date and line type."""
+    return analytics.daily_line_type_amounts(_fact_line(spark, tables_dir))
+
+
+def dish_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu performance per dish and month."""
+    stg = _staging(spark, tables_dir)
+    return analytics.dish_sales_by_month(star.fact_receipt_line(stg), star.dim_dish(stg))
+
+
+def receipt_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts, guests and amount per receipt date."""
+    return analytics.receipt_day_summary(star.fact_receipt(_fact_line(spark, tables_dir)))
+
+
+def approx_daily_receipt_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct receipts per date."""
+    return analytics.approx_daily_receipt_count(_fact_line(spark, tables_dir))
+
+
+def approx_distinct_dishes_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct dishes and modifiers per month."""
+    return analytics.approx_distinct_dishes_by_month(_fact_line(spark, tables_dir))
+
+
+def approx_receipt_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of receipt totals per month."""
+    return analytics.approx_receipt_amount_quantiles(
+        star.fact_receipt(_fact_line(spark, tables_dir)))
+
+
+# Serving
+
+def serving_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart shaped for the serving store, ordered by date."""
+    return serving.serving_projection(_mart(spark, tables_dir))
+
+
+def publish_serving_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the mart as a new serving copy stamped with the input's as-of
+    time and returns the published rows in date order."""
+    store = TableStore.for_session(spark)
+    stored, _ = serving.publish_mart(_mart(spark, tables_dir), store.path("serving.daily_plan_fact"),
+                                     _as_of(spark, tables_dir))
+    return stored.orderBy("accounting_date")

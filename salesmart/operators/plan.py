@@ -39,9 +39,11 @@ def require_unique_dates(plan: DataFrame) -> DataFrame:
                                           F.col("accounting_date").cast("string")))))
 
 
-def typed_plan_days(raw_plan: DataFrame) -> DataFrame:
-    """One row per dated plan day; fails if a date repeats or a value is invalid."""
-    return require_unique_dates(drop_undated_plan_rows(type_plan(raw_plan)))
+def typed_plan_days(raw_plan: DataFrame, strict: bool = True) -> DataFrame:
+    """One row per dated plan day; fails if a value is invalid and, unless
+    ``strict`` is off (as when counting violations), if a date repeats."""
+    dated = drop_undated_plan_rows(type_plan(raw_plan))
+    return require_unique_dates(dated) if strict else dated
 
 
 def unpivot_plan(plan: DataFrame, channels: tuple[str, ...] = PLAN_CHANNELS) -> DataFrame:

@@ -71,18 +71,21 @@ def analytic_lines(stg: DataFrame) -> DataFrame:
                           "is_negative_amount": F.col("net_amount") < 0}))
 
 
-def fact_receipt_line(stg: DataFrame) -> DataFrame:
+def fact_receipt_line(stg: DataFrame, strict: bool = True) -> DataFrame:
     """The line fact: kept staging lines with receipt id, four dimension ids,
-    measures, flags and provenance. Fails on a kept line without a date."""
+    measures, flags and provenance. Fails on a kept line without a date unless
+    ``strict`` is off (as when counting violations)."""
     lines = analytic_lines(stg)
+    date = F.col("accounting_date")
+    if strict:
+        date = require_value(date, "a kept sales line has no accounting date")
     category_id = _category_id()
     is_dish = (F.col("line_item_type") == "dish") & (F.col("dish_name") != "")
     is_mod = (F.col("line_item_type") == "modifier") & (F.col("dish_name") != "")
     return lines.select(
         "receipt_line_id",
         receipt_id().alias("receipt_id"),
-        require_value("accounting_date", "a kept sales line has no accounting date")
-        .alias("accounting_date"),
+        date.alias("accounting_date"),
         "opened_at", "closed_at",
         F.when(is_dish, hash_key("dish_", "dish_name", category_id)).alias("dish_id"),
         F.when(is_mod, hash_key("mod_", "dish_name", category_id)).alias("modifier_id"),

@@ -21,7 +21,8 @@ def current_sales_load(raw: DataFrame) -> DataFrame:
     under the broadcast threshold and shuffle otherwise.
     """
     latest = raw.groupBy("source_sheet").agg(F.max("loaded_at").alias("loaded_at"))
-    return raw.join(latest, ["source_sheet", "loaded_at"], "left_semi").distinct()
+    current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi")
+    return current.select(*raw.columns).distinct()
 
 
 VALUE_COLUMNS = tuple(f.name for f in RAW_SALES.fields if f.name != "loaded_at")
