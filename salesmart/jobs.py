@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
 from salesmart.plans.store import TableStore
 from salesmart.plans.validation import require_unique
-from salesmart.sources import loads
-from salesmart.sources.tables import read_table
+from salesmart.schemas import RAW_PLAN, RAW_SALES
+from salesmart.sources import ingest, loads, sheets
+from salesmart.sources.landing import read_landing_csv, write_landing_csv
+from salesmart.sources.tables import conform_columns, read_table
 
 
 def _raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,3 +339,79 @@ def publish_serving_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored, _ = serving.publish_mart(_mart(spark, tables_dir), store.path("serving.daily_plan_fact"),
                                      _as_of(spark, tables_dir))
     return stored.orderBy("accounting_date")
+
+
+# Ingest and landing files
+
+def ingest_sales_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured sales sheets of the exported workbooks to raw sales rows:
+    landing CSV per sheet, then appended to the raw sales table."""
+    return ingest.load_sales(spark, TableStore.for_session(spark),
+                             read_table(spark, tables_dir, "sheet_rows"), _specs(spark, tables_dir))
+
+
+def ingest_plan_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configured plan sheets to raw plan rows: landing CSV per sheet, then
+    the raw plan table replaced."""
+    return ingest.load_plan(spark, TableStore.for_session(spark),
+                            read_table(spark, tables_dir, "sheet_rows"), _specs(spark, tables_dir))
+
+
+def validate_sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header check of every configured sheet in every workbook."""
+    return sheets.validate_sheet_headers(read_table(spark, tables_dir, "sheet_rows"),
+                                         _specs(spark, tables_dir))
+
+
+def conform_plan_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw plan rows brought to the fixed raw plan schema."""
+    return conform_columns(read_table(spark, tables_dir, "plan_days"), RAW_PLAN)
+
+
+def landing_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sales rows written as landing CSV (one folder per sheet) and read back."""
+    store = TableStore.for_session(spark)
+    path = store.path("landing.sales_lines")
+    write_landing_csv(_raw_sales(spark, tables_dir), path, by="source_sheet")
+    return read_landing_csv(spark, path, RAW_SALES)
+
+
+# Constraint reports
+
+def _warehouse_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every table the build derives, lazily and without build-stopping
+    assertions, keyed by the names the constraint reports use."""
+    current = _current(spark, tables_dir)
+    stg = staging.stg_sales_lines(current)
+    typed_plan = plan.typed_plan_days(read_table(spark, tables_dir, "plan_days"), strict=False)
+    plan_fact = plan.fact_daily_plan_channel(typed_plan)
+    fact_line = star.fact_receipt_line(stg, strict=False)
+    return {
+        "sales_lines_raw": current,
+        "daily_plan_raw": read_table(spark, tables_dir, "plan_days"),
+        "stg_sales_lines": stg,
+        "dim_order_type": star.dim_order_type(stg),
+        "dim_category": star.dim_category(stg),
+        "dim_dish": star.dim_dish(stg),
+        "dim_modifier": star.dim_modifier(stg),
+        "fact_receipt_line": fact_line,
+        "fact_receipt": star.fact_receipt(fact_line),
+        "fact_daily_plan_channel": plan_fact,
+        "daily_plan_fact": marts.daily_plan_fact(plan.daily_plan_totals(plan_fact),
+                                                 marts.daily_actuals(fact_line)),
+    }
+
+
+def null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every required column of the raw and built tables."""
+    return quality.null_violations(_warehouse_frames(spark, tables_dir), quality.REQUIRED_COLUMNS)
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated primary and unique key values of the built tables."""
+    return quality.duplicate_keys(_warehouse_frames(spark, tables_dir), quality.UNIQUE_KEYS)
+
+
+def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign-key values without a parent row, per reference."""
+    return quality.orphan_keys(_warehouse_frames(spark, tables_dir), quality.REFERENCES)

@@ -251,3 +251,101 @@ MODIFIER_DISH_LINES_SQL = _detail_sql(
     "is_modifier",
     "receipt_number, accounting_date, opened_at, dish_name, category_name, dish_qty, "
     "net_amount, source_sheet, source_row_number")
+
+
+def _dimension_variants_sql() -> str:
+    from salesmart.operators.star import STAR_CTE
+
+    ws = WHITE_SPACE.replace("'", "''")
+    return f"""
+WITH {STAR_CTE},
+names AS (
+    SELECT DISTINCT dimension, name FROM (
+        SELECT 'order_type' AS dimension, order_type_name AS name FROM dim_order_type
+        UNION ALL SELECT 'category', category_name FROM dim_category
+        UNION ALL SELECT 'dish', dish_name FROM dim_dish
+        UNION ALL SELECT 'modifier', modifier_name FROM dim_modifier)
+)
+SELECT dimension, trim(regexp_replace(upper(name), '{ws}', ' ', 'g'), ' ') AS normal_name,
+       CAST(count(*) AS INTEGER) AS variants, list_sort(list(name)) AS names
+FROM names GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+
+DIMENSION_NAME_VARIANTS_SQL = _dimension_variants_sql()
+
+
+# Warehouse constraints, by the table names the reports use.
+
+REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "sales_lines_raw": ("source_sheet", "source_year", "source_row_number", "loaded_at"),
+    "daily_plan_raw": ("source_row_number", "loaded_at"),
+    "stg_sales_lines": ("receipt_line_id", "receipt_nk", "source_sheet", "source_year",
+                        "source_row_number", "line_item_type", "is_modifier",
+                        "exclude_from_marts"),
+    "fact_receipt_line": ("receipt_line_id", "receipt_id", "accounting_date", "line_item_type",
+                          "is_modifier", "is_zero_amount", "is_negative_amount", "source_sheet",
+                          "source_row_number"),
+    "fact_receipt": ("receipt_id", "accounting_date"),
+    "fact_daily_plan_channel": ("plan_id", "accounting_date", "plan_channel"),
+    "daily_plan_fact": ("accounting_date",),
+}
+
+UNIQUE_KEYS: dict[str, tuple[tuple[str, ...], ...]] = {
+    "stg_sales_lines": (("receipt_line_id",),),
+    "dim_order_type": (("order_type_id",), ("order_type_name",)),
+    "dim_category": (("category_id",), ("category_name",)),
+    "dim_dish": (("dish_id",), ("dish_name", "category_id")),
+    "dim_modifier": (("modifier_id",), ("modifier_name", "category_id")),
+    "fact_receipt_line": (("receipt_line_id", "accounting_date"),),
+    "fact_receipt": (("receipt_id", "accounting_date"),),
+    "fact_daily_plan_channel": (("plan_id", "accounting_date"), ("accounting_date", "plan_channel")),
+    "daily_plan_fact": (("accounting_date",),),
+}
+
+# (child table, child column, parent table, parent id column)
+REFERENCES: tuple[tuple[str, str, str, str], ...] = (
+    ("dim_dish", "category_id", "dim_category", "category_id"),
+    ("dim_modifier", "category_id", "dim_category", "category_id"),
+    ("fact_receipt_line", "dish_id", "dim_dish", "dish_id"),
+    ("fact_receipt_line", "modifier_id", "dim_modifier", "modifier_id"),
+    ("fact_receipt_line", "category_id", "dim_category", "category_id"),
+    ("fact_receipt_line", "order_type_id", "dim_order_type", "order_type_id"),
+    ("fact_receipt", "order_type_id", "dim_order_type", "order_type_id"),
+)
+
+# Names of the reference statements' relations for each reported table.
+_SQL_RELATIONS = {
+    "sales_lines_raw": "current_load", "daily_plan_raw": "plan_days",
+    "stg_sales_lines": "staging", "dim_order_type": "dim_order_type",
+    "dim_category": "dim_category", "dim_dish": "dim_dish", "dim_modifier": "dim_modifier",
+    "fact_receipt_line": "fact_line", "fact_receipt": "fact_receipt",
+    "fact_daily_plan_channel": "plan_fact", "daily_plan_fact": "mart",
+}
+
+
+def _constraint_sql() -> tuple[str, str, str]:
+    from salesmart.operators.marts import MART_CTE
+
+    nulls = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows FROM {_SQL_RELATIONS[t]}"
+        for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+    dups = "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, "
+        f"concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in k)}) AS key_value, "
+        f"CAST(count(*) AS BIGINT) AS occurrences FROM {_SQL_RELATIONS[t]} "
+        f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} "
+        f"GROUP BY {', '.join(k)} HAVING count(*) > 1"
+        for t, keys in UNIQUE_KEYS.items() for k in keys)
+    orphans = "\nUNION ALL\n".join(
+        f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, "
+        f"CAST(count(*) AS BIGINT) AS orphan_rows FROM {_SQL_RELATIONS[child]} c "
+        f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {_SQL_RELATIONS[parent]} p "
+        f"WHERE p.{pid} = c.{col})"
+        for child, col, parent, pid in REFERENCES)
+    return (f"WITH {MART_CTE}\n{nulls}\n", f"WITH {MART_CTE}\n{dups}\n",
+            f"WITH {MART_CTE}\n{orphans}\n")
+
+
+NULL_VIOLATIONS_SQL, DUPLICATE_KEYS_SQL, ORPHAN_KEYS_SQL = _constraint_sql()

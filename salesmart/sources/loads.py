@@ -10,17 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.plans.sizing import bounded_broadcast
 from salesmart.schemas import RAW_SALES
 
 
+def latest_loads(raw: DataFrame) -> DataFrame:
+    """The latest load time of every sheet (map-side combined, one row per sheet)."""
+    return raw.groupBy("source_sheet").agg(F.max("loaded_at").alias("loaded_at"))
+
+
 def current_sales_load(raw: DataFrame) -> DataFrame:
     """Rows of the latest load of every sheet, identical rows once.
 
-    The per-sheet latest load time is a map-side-combined aggregate with one row
-    per sheet; the semi join lets Spark broadcast it when its measured size is
-    under the broadcast threshold and shuffle otherwise.
+    The per-sheet latest loads are measured and broadcast when few (the usual
+    case: one row per sheet), so selecting the current rows is a map-side
+    filter; the only shuffle is the one removing identical rows, hashed on all
+    columns and so spread evenly however large one sheet is.
     """
-    latest = raw.groupBy("source_sheet").agg(F.max("loaded_at").alias("loaded_at"))
+    latest = bounded_broadcast(latest_loads(raw))
     current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi")
     return current.select(*raw.columns).distinct()
 
@@ -43,11 +50,13 @@ def sheet_load_changes(raw: DataFrame) -> DataFrame:
             .select(*keys, digest.alias("digest"), "copies"))
 
     by_sheet = Window.partitionBy("source_sheet").orderBy("loaded_at")
-    loads = (rows.groupBy("source_sheet", "loaded_at")
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum(F.col("copies") - 1).alias("doubled_rows"))
-             .withColumn("previous_loaded_at", F.lag("loaded_at").over(by_sheet))
-             .withColumn("next_loaded_at", F.lead("loaded_at").over(by_sheet)))
+    loads = bounded_broadcast(
+        raw.select("source_sheet", "loaded_at").distinct()
+        .withColumn("previous_loaded_at", F.lag("loaded_at").over(by_sheet))
+        .withColumn("next_loaded_at", F.lead("loaded_at").over(by_sheet)))
+    counts = (rows.groupBy("source_sheet", "loaded_at")
+              .agg(F.count(F.lit(1)).alias("rows"),
+                   F.sum(F.col("copies") - 1).alias("doubled_rows")))
 
     current = rows.select("source_sheet", "source_row_number",
                           F.col("loaded_at").alias("target_load"), "digest")
@@ -64,7 +73,8 @@ def sheet_load_changes(raw: DataFrame) -> DataFrame:
                     F.count_if(F.col("digest").isNull()).alias("removed_rows"))
                .withColumnRenamed("target_load", "loaded_at"))
 
-    return (loads.join(changes, ["source_sheet", "loaded_at"], "left")
+    return (loads.join(counts, ["source_sheet", "loaded_at"])
+            .join(changes, ["source_sheet", "loaded_at"], "left")
             .select("source_sheet", "loaded_at", "previous_loaded_at",
                     F.col("rows").cast("bigint").alias("rows"),
                     F.col("doubled_rows").cast("bigint").alias("doubled_rows"),
