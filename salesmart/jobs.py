@@ -10,12 +10,16 @@ return the stored rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
-from salesmart.plans.store import TableStore
+from salesmart.plans import catalog, warehouse
+from salesmart.plans.store import MONTH, TableStore, read_date_range
 from salesmart.plans.validation import require_unique
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.sources import ingest, loads, sheets
@@ -415,3 +419,82 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foreign-key values without a parent row, per reference."""
     return quality.orphan_keys(_warehouse_frames(spark, tables_dir), quality.REFERENCES)
+
+
+# Whole builds
+
+def build_sales_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds every warehouse table from the current sales load and the plan;
+    returns the stored mart."""
+    tables = warehouse.build_warehouse(
+        _raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"),
+        _specs(spark, tables_dir), TableStore.for_session(spark), _as_of(spark, tables_dir))
+    return tables["mart.daily_plan_fact"]
+
+
+def workbooks_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported workbooks to the published mart: ingest sales and plan sheets
+    through landing CSVs, build the warehouse from those rows as one load,
+    publish the serving copy; returns the stored mart."""
+    store = TableStore.for_session(spark)
+    sheet_rows, specs = read_table(spark, tables_dir, "sheet_rows"), _specs(spark, tables_dir)
+    loaded_at = sheets.export_time(specs, "sales")
+    raw_sales = ingest.load_sales(spark, store, sheet_rows, specs, loaded_at)
+    raw_plan = ingest.load_plan(spark, store, sheet_rows, specs, loaded_at)
+    tables = warehouse.build_warehouse(raw_sales, raw_plan, specs, store, loaded_at,
+                                       current_only=False)
+    mart = tables["mart.daily_plan_fact"]
+    serving.publish_mart(mart, store.path("serving.daily_plan_fact"), loaded_at)
+    return mart
+
+
+def warehouse_schema_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the warehouse, registers the layers and tables in the catalog
+    and lists every column with its type, whether it is required and the
+    table's stored rows."""
+    store = TableStore.for_session(spark)
+    tables = warehouse.build_warehouse(
+        _raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"),
+        _specs(spark, tables_dir), store, _as_of(spark, tables_dir))
+    catalog.create_layers(spark, store, sorted(tables))
+    return catalog.schema_catalog(spark, {n: spark.table(n) for n in sorted(tables)})
+
+
+def _last_sales_month(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.date]:
+    """First day of the last loaded sales month and first day of the month after."""
+    sheets_loaded = _raw_sales(spark, tables_dir).select(F.col("source_sheet").alias("sheet_name"))
+    row = (_specs(spark, tables_dir).where(F.col("sheet_kind") == "sales")
+           .join(sheets_loaded.distinct(), "sheet_name", "left_semi")
+           .agg(F.max(F.col("source_year") * 100 + F.col("source_month")).alias("ym")).first())
+    year, month = divmod(int(row["ym"]), 100)
+    start = dt.date(year, month, 1)
+    return start, dt.date(year + month // 12, month % 12 + 1, 1)
+
+
+def fact_lines_for_date_range(spark: SparkSession, tables_dir: str,
+                              start: dt.date | None = None,
+                              end: dt.date | None = None) -> DataFrame:
+    """The stored line fact for ``start <= accounting_date < end``, reading only
+    the month folders the range touches; by default the last loaded sales month."""
+    if start is None or end is None:
+        default_start, default_end = _last_sales_month(spark, tables_dir)
+        start, end = start or default_start, end or default_end
+    store = TableStore.for_session(spark)
+    stored = store.write(_fact_line(spark, tables_dir), "dwh.fact_receipt_line", by_month=True)
+    return read_date_range(spark, store.path("dwh.fact_receipt_line"), stored.schema, start, end)
+
+
+def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the mart by month as a whole new copy and reports rows, plan days,
+    sales days and date span per stored month."""
+    store = TableStore.for_session(spark)
+    mart = _mart(spark, tables_dir)
+    store.write(mart, "mart.daily_plan_fact", by_month=True)
+    schema = T.StructType([*mart.schema.fields, T.StructField(MONTH, T.StringType())])
+    stored = spark.read.schema(schema).parquet(store.path("mart.daily_plan_fact"))
+    return (stored.groupBy(MONTH)
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count("planned_total_amount").alias("plan_days"),
+                 F.count("fact_amount").alias("sales_days"),
+                 F.min("accounting_date").alias("first_date"),
+                 F.max("accounting_date").alias("last_date")))

@@ -59,6 +59,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def commit(self, tables: list[str]) -> None:
+        """Records this run as complete; ``latest_run`` then returns it."""
+        rows = [(self.run_id, t, self.path(t)) for t in tables]
+        (self.spark.createDataFrame(rows, "run_id string, table_name string, path string")
+         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/_runs/run={self.run_id}"))
+
+    @classmethod
+    def latest_run(cls, spark: SparkSession, root: str) -> TableStore | None:
+        """The store of the newest committed run under ``root``, if any."""
+        try:
+            runs = spark.read.schema("run_id string").json(f"{root.rstrip('/')}/_runs")
+            row = runs.agg(F.max("run_id").alias("run_id")).first()
+        except Exception as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return None
+            raise
+        return None if row is None or row["run_id"] is None else cls(spark, root, row["run_id"])
+
     def read(self, table: str, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:

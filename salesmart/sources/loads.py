@@ -24,12 +24,14 @@ def current_sales_load(raw: DataFrame) -> DataFrame:
 
     The per-sheet latest loads are measured and broadcast when few (the usual
     case: one row per sheet), so selecting the current rows is a map-side
-    filter; the only shuffle is the one removing identical rows, hashed on all
-    columns and so spread evenly however large one sheet is.
+    filter. The only shuffle removes identical rows: it hashes on all columns,
+    so it spreads evenly however large one sheet is, and it is an explicit
+    repartition because copies are rare, so a map-side partial distinct would
+    hash every row for almost no reduction.
     """
     latest = bounded_broadcast(latest_loads(raw))
-    current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi")
-    return current.select(*raw.columns).distinct()
+    current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi").select(*raw.columns)
+    return current.repartition(*raw.columns).distinct()
 
 
 VALUE_COLUMNS = tuple(f.name for f in RAW_SALES.fields if f.name != "loaded_at")
@@ -45,7 +47,7 @@ def sheet_load_changes(raw: DataFrame) -> DataFrame:
     """
     keys = ["source_sheet", "source_row_number", "loaded_at"]
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in VALUE_COLUMNS])), 256)
-    rows = (raw.groupBy(*RAW_SALES.fieldNames())
+    rows = (raw.repartition(*RAW_SALES.fieldNames()).groupBy(*RAW_SALES.fieldNames())
             .agg(F.count(F.lit(1)).alias("copies"))
             .select(*keys, digest.alias("digest"), "copies"))
 
