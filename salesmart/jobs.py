@@ -19,7 +19,10 @@ from pyspark.sql import types as T
 
 from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
 from salesmart.plans import catalog, warehouse
-from salesmart.plans.store import MONTH, TableStore, read_date_range
+from salesmart.plans.store import MONTH, TableStore, new_run_id, read_date_range
+from salesmart.session import checkpoint_dir, warehouse_root
+from salesmart.streaming import current_load
+from salesmart.streaming.results import BatchResults
 from salesmart.plans.validation import require_unique
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.sources import ingest, loads, sheets
@@ -498,3 +501,40 @@ def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count("fact_amount").alias("sales_days"),
                  F.min("accounting_date").alias("first_date"),
                  F.max("accounting_date").alias("last_date")))
+
+
+# Streams
+
+def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> BatchResults:
+    run = new_run_id()
+    results = BatchResults(spark, f"{warehouse_root(spark)}/stream/{name}/run={run}")
+    stream = current_load.read_receipt_lines_stream(spark, tables_dir, "receipt_lines.parquet")
+    query = current_load.maintain_current_load(
+        stream, results, f"{checkpoint_dir(spark)}/salesmart-streams/{name}/run={run}", derived)
+    query.awaitTermination()
+    return results
+
+
+def stream_current_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current sales load maintained from receipt lines read as a stream."""
+    results = _run_stream(spark, tables_dir, "current_sales_load", {})
+    return results.read(current_load.CURRENT, RAW_SALES)
+
+
+def _stream_daily_actuals(current: DataFrame) -> DataFrame:
+    return marts.daily_actuals(star.fact_receipt_line(staging.stg_sales_lines(current)))
+
+
+def stream_daily_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily actuals maintained while receipt lines arrive as a stream."""
+    results = _run_stream(spark, tables_dir, "daily_actuals",
+                          {"daily_actuals": _stream_daily_actuals})
+    return spark.read.parquet(results.latest_paths()["daily_actuals"])
+
+
+def stream_check_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine check counts maintained while receipt lines arrive as a stream."""
+    specs = _specs(spark, tables_dir)
+    results = _run_stream(spark, tables_dir, "check_counts", {
+        "check_counts": lambda current: quality.run_checks(staging.stg_sales_lines(current), specs)})
+    return spark.read.parquet(results.latest_paths()["check_counts"])

@@ -230,6 +230,7 @@ counts AS (
 
 
 CHECK_RESULTS_SQL = _checks_sql([c.name for c in CHECKS], stamped=True)
+CHECK_COUNTS_SQL = _checks_sql([c.name for c in CHECKS], stamped=False)
 CHECK_REPORT_SQL = CHECK_RESULTS_SQL.rstrip() + "\nORDER BY severity, check_name\n"
 SINGLE_CHECK_SQL = {c.name: _checks_sql([c.name], stamped=False) for c in CHECKS}
 

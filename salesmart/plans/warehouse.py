@@ -23,6 +23,14 @@ MONTHLY = {"dwh.fact_receipt_line", "dwh.fact_receipt", "dwh.fact_daily_plan_cha
            "mart.daily_plan_fact"}
 
 
+def daily_mart(raw_sales: DataFrame, raw_plan: DataFrame) -> DataFrame:
+    """The daily plan-versus-actual mart of raw inputs, computed without
+    writing anything (the current sales load is selected first)."""
+    fact_line = star.fact_receipt_line(staging.stg_sales_lines(current_sales_load(raw_sales)))
+    plan_fact = plan.fact_daily_plan_channel(plan.typed_plan_days(raw_plan))
+    return marts.daily_plan_fact(plan.daily_plan_totals(plan_fact), marts.daily_actuals(fact_line))
+
+
 def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
                     store: TableStore, checked_at: dt.datetime,
                     current_only: bool = True) -> dict[str, DataFrame]:
