@@ -76,9 +76,12 @@ def fact_receipt_line(stg: DataFrame, strict: bool = True) -> DataFrame:
     measures, flags and provenance. Fails on a kept line without a date unless
     ``strict`` is off (as when counting violations)."""
     lines = analytic_lines(stg)
-    date = F.col("accounting_date")
     if strict:
-        date = require_value(date, "a kept sales line has no accounting date")
+        # A filter rather than a projection, so no query over the fact can
+        # prune the check away with the date column.
+        lines = lines.where(require_value("accounting_date",
+                                          "a kept sales line has no accounting date").isNotNull())
+    date = F.col("accounting_date")
     category_id = _category_id()
     is_dish = (F.col("line_item_type") == "dish") & (F.col("dish_name") != "")
     is_mod = (F.col("line_item_type") == "modifier") & (F.col("dish_name") != "")
