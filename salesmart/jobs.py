@@ -311,6 +311,12 @@ def dish_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.dish_sales_by_month(star.fact_receipt_line(stg), star.dim_dish(stg))
 
 
+def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category mix of kept sales per month."""
+    stg = _staging(spark, tables_dir)
+    return analytics.category_sales_by_month(star.fact_receipt_line(stg), star.dim_category(stg))
+
+
 def receipt_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts, guests and amount per receipt date."""
     return analytics.receipt_day_summary(star.fact_receipt(_fact_line(spark, tables_dir)))

@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import accounting_month
+from pyspark.sql import Window
+
+from salesmart.functions import accounting_month, round_half_away
 
 # Relative standard deviation of the HyperLogLog++ receipt and dish counters.
 DISTINCT_RSD = 0.01
@@ -60,6 +62,23 @@ def dish_sales_by_month(fact_line: DataFrame, dim_dish: DataFrame) -> DataFrame:
                         "receipts", "lines")
 
 
+def category_sales_by_month(fact_line: DataFrame, dim_category: DataFrame) -> DataFrame:
+    """Category mix: amount, quantity, lines and distinct receipts per month
+    and category of kept lines, with the category's share of the month's
+    amount; lines without a category form their own group."""
+    month = accounting_month().alias("accounting_month")
+    by_cat = (fact_line.groupBy(month, "category_id")
+              .agg(F.sum("net_amount").alias("amount"), F.sum("dish_qty").alias("qty"),
+                   F.count(F.lit(1)).alias("lines"),
+                   F.count_distinct("receipt_id").alias("receipts")))
+    month_total = F.sum("amount").over(Window.partitionBy("accounting_month"))
+    share = F.try_divide(F.col("amount").cast("decimal(20,4)"), month_total)
+    named = by_cat.join(dim_category, "category_id", "left")
+    return named.select("accounting_month", "category_id", "category_name", "amount", "qty",
+                        "lines", "receipts",
+                        round_half_away(share, 6, "decimal(10,6)").alias("amount_share"))
+
+
 def receipt_day_summary(fact_receipt: DataFrame) -> DataFrame:
     """Receipts, guests, amount, lines and zero-guest receipts per receipt date."""
     return (fact_receipt.groupBy("accounting_date")
@@ -101,6 +120,8 @@ def approx_receipt_amount_quantiles(fact_receipt: DataFrame,
 def _star_sql(body: str) -> str:
     from salesmart.operators.star import STAR_CTE
 
+    if body.lstrip().startswith(","):
+        return f"WITH {STAR_CTE}{body.lstrip()}"
     return f"WITH {STAR_CTE}\n{body}"
 
 
@@ -144,3 +165,26 @@ SELECT accounting_date, CAST(count(*) AS BIGINT) AS receipts,
        CAST(count(*) FILTER (WHERE guest_qty = 0) AS BIGINT) AS zero_guest_receipts
 FROM fact_receipt GROUP BY accounting_date
 """)
+
+def _category_sql() -> str:
+    from salesmart.operators.marts import exact_ratio_sql
+
+    share = exact_ratio_sql("amount", "month_amount", 6, "DECIMAL(10,6)")
+    return _star_sql(f"""
+, by_category AS (
+    SELECT strftime(f.accounting_date, '%Y-%m') AS accounting_month, f.category_id,
+           CAST(sum(f.net_amount) AS DECIMAL(24,4)) AS amount,
+           CAST(sum(f.dish_qty) AS DECIMAL(24,4)) AS qty, CAST(count(*) AS BIGINT) AS lines,
+           CAST(count(DISTINCT f.receipt_id) AS BIGINT) AS receipts
+    FROM fact_line f GROUP BY 1, 2
+),
+with_total AS (
+    SELECT *, sum(amount) OVER (PARTITION BY accounting_month) AS month_amount FROM by_category
+)
+SELECT t.accounting_month, t.category_id, c.category_name, t.amount, t.qty, t.lines, t.receipts,
+       {share} AS amount_share
+FROM with_total t LEFT JOIN dim_category c ON c.category_id = t.category_id
+""".replace("\n, by_category", ",\nby_category", 1))
+
+
+CATEGORY_SALES_BY_MONTH_SQL = _category_sql()
