@@ -64,6 +64,20 @@ def lookup_dimension(df: DataFrame, dim: DataFrame, on: str | list[str],
     return df.join(dim, on, how)
 
 
+def lookup_item(lines: DataFrame, dim: DataFrame, item_type: str, id_col: str,
+                name_col: str) -> DataFrame:
+    """Left lookup of a dish or modifier id by name and category id (NULL
+    matching NULL), only for lines of ``item_type``; other lines keep a NULL
+    id. ``lines`` needs ``dish_name``, ``category_id`` and ``line_item_type``.
+    The fact derives the same ids from their hashes; this join form serves
+    checks and ad hoc lookups."""
+    d = dim.select(F.col(id_col), F.col(name_col).alias("_name"),
+                   F.col("category_id").alias("_category"))
+    cond = ((F.col("line_item_type") == item_type) & (F.col("dish_name") == F.col("_name"))
+            & F.col("category_id").eqNullSafe(F.col("_category")))
+    return lines.join(d, cond, "left").drop("_name", "_category")
+
+
 def analytic_lines(stg: DataFrame) -> DataFrame:
     """Kept lines only, with zero and negative amount flags (both kept)."""
     return (stg.where(~F.col("exclude_from_marts"))

@@ -14,6 +14,7 @@ and then broadcast, so turning data rows into raw rows is a map-side select.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -253,3 +254,37 @@ SELECT CAST(row_index AS INTEGER) AS source_row_number, """ + ", ".join(c for _,
     + ", " + ", ".join(f"CAST(NULL AS VARCHAR) AS {c}" for c in PLAN_AVERAGES) + """,
        LOAD_TIME AS loaded_at
 FROM data""")
+
+
+def map_sales_headers(df: DataFrame,
+                      headers: tuple[tuple[str, str], ...] = SALES_HEADERS) -> DataFrame:
+    """A frame read with the sheet's header names (for example a landing CSV
+    in the till's layout) with the twelve sales headers renamed and only
+    those kept. A missing header fails."""
+    missing = [h for h, _ in headers if h not in df.columns]
+    if missing:
+        raise ValidationError(f"sales headers missing: {missing}")
+    return df.select(*[F.col(f"`{h}`").alias(c) for h, c in headers])
+
+
+def map_plan_headers(df: DataFrame,
+                     headers: tuple[tuple[str, str], ...] = PLAN_HEADERS) -> DataFrame:
+    """A plan frame read with the sheet's header names: the eight plan
+    headers renamed, unnamed columns (blank headers) dropped, other columns
+    kept; a missing plan header is left for ``conform_columns`` to pad."""
+    mapping = {h: c for h, c in headers}
+    unnamed = [c for c in df.columns if c.startswith("Unnamed") or re.fullmatch(r"_c\d+", c)]
+    kept = [c for c in df.columns if c not in unnamed]
+    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in kept])
+
+
+def add_provenance(df: DataFrame, sheet: str | None, year: int | None,
+                   position: str, offset: int) -> DataFrame:
+    """Prepends the sheet name, its configured year and the sheet row number:
+    a 0-based data position plus ``offset`` (2 for sales sheets, whose header
+    is row 1; 3 for the plan, whose header is row 2). The plan gets the row
+    number only (``sheet`` and ``year`` None)."""
+    row = (F.col(position) + F.lit(offset)).cast("int").alias("source_row_number")
+    front = [F.lit(sheet).alias("source_sheet"), F.lit(year).cast("int").alias("source_year")] \
+        if sheet is not None else []
+    return df.select(*front, row, *[c for c in df.columns if c != position])

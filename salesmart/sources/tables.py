@@ -32,3 +32,18 @@ SELECT CAST(source_row_number AS INTEGER) AS source_row_number, accounting_date,
        avg_guest_banquet, loaded_at
 FROM plan_days
 """
+
+
+def union_sources(dfs: list[DataFrame]) -> DataFrame:
+    """Appends frames by column name, keeping duplicates; a column missing
+    from one frame is NULL there."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def load_raw(df: DataFrame, schema: T.StructType, loaded_at) -> DataFrame:
+    """Rows ready for a raw table: the schema's columns in order (text kept
+    as text, provenance cast), stamped with the load time."""
+    return conform_columns(df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")), schema)
