@@ -15,7 +15,7 @@ def create_layers(spark: SparkSession, store: TableStore, tables: list[str]) ->
     """Creates the layer databases and registers each stored table of the run
     under its qualified name, with its schema and description."""
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{store.root}/catalog/{layer}.db'")
     for name in tables:
         spec = TABLES[name]
         schema = spec.schema

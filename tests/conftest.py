@@ -14,6 +14,7 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
          .config("salesmart.warehouse.dir", warehouse)
+         .config("spark.sql.warehouse.dir", f"{warehouse}/catalog")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     session.checkpoint_dir(s)
