@@ -23,7 +23,7 @@ from salesmart.plans.store import MONTH, TableStore, new_run_id, read_date_range
 from salesmart.session import checkpoint_dir, warehouse_root
 from salesmart.streaming import current_load
 from salesmart.streaming.results import BatchResults
-from salesmart.plans.validation import require_unique
+from salesmart.plans.validation import ValidationError, require_unique
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.sources import ingest, loads, sheets
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
@@ -475,6 +475,8 @@ def _last_sales_month(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt
     row = (_specs(spark, tables_dir).where(F.col("sheet_kind") == "sales")
            .join(sheets_loaded.distinct(), "sheet_name", "left_semi")
            .agg(F.max(F.col("source_year") * 100 + F.col("source_month")).alias("ym")).first())
+    if row is None or row["ym"] is None:
+        raise ValidationError("no configured sales sheet has been loaded")
     year, month = divmod(int(row["ym"]), 100)
     start = dt.date(year, month, 1)
     return start, dt.date(year + month // 12, month % 12 + 1, 1)
