@@ -1,14 +1,15 @@
 """The current sales load, and tables derived from it, kept up to date from a
 stream of receipt lines.
 
-Each micro-batch is merged into the stored current load: the batch's rows are
-added to the current rows and, per sheet, only the rows of the newest load
-are kept (identical rows once). A later load of a sheet thus replaces its
-earlier rows, and a load older than one already applied changes nothing. The
-derived tables (daily actuals, check counts) are recomputed from the merged
-current load, because a late line can change a receipt's exclusion or a
-sheet's current load; their final state equals the batch jobs on the whole
-input.
+Each micro-batch is merged into the stored current load, sheet by sheet: for
+every sheet the batch touches, the batch's rows are added to that sheet's
+current rows and only the rows of its newest load are kept (identical rows
+once), and only those sheets are rewritten. A later load of a sheet thus
+replaces its earlier rows, and a load older than one already applied changes
+nothing. The derived tables (daily actuals, check counts) are recomputed from
+the whole merged load, because a late line can change the exclusion of a
+receipt that spans sheets; their final state equals the batch jobs on the
+whole input.
 
 Restarts: Spark's checkpoint in the shared checkpoint folder records which
 batches ran; results are versioned by batch id (see ``results``), so a replay
@@ -40,20 +41,29 @@ def read_receipt_lines_stream(spark: SparkSession, folder: str, pattern: str = "
 
 def merge_into_current(results: BatchResults,
                        derived: dict[str, Callable[[DataFrame], DataFrame]]):
-    """The ``foreachBatch`` function merging a batch into the current load and
-    recomputing the derived tables."""
+    """The ``foreachBatch`` function: merges a batch into the current load,
+    rewriting only the sheets the batch touches, then recomputes the derived
+    tables from the whole merged load."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if results.committed(batch_id):
             return
-        previous = results.read(CURRENT, RAW_SALES)
         rows = batch.select(*RAW_SALES.fieldNames())
+        touched = [r[0] for r in rows.select("source_sheet").distinct().collect()]
+        if not touched:
+            return
+        previous = results.read(CURRENT, RAW_SALES, parts=touched)
         combined = rows if previous is None else previous.unionByName(rows)
-        path, current = results.write(CURRENT, current_sales_load(combined), batch_id)
-        paths = {CURRENT: path}
-        for name, derive in derived.items():
-            paths[name], _ = results.write(name, derive(current), batch_id)
-        results.commit(batch_id, paths)
+        written = results.write_parts(CURRENT, current_sales_load(combined), "source_sheet",
+                                      touched, batch_id)
+        entries = [(CURRENT, sheet, path) for sheet, path in written.items()]
+        if derived:
+            folders = {**results.latest(CURRENT), **written}
+            current = results.spark.read.schema(RAW_SALES).parquet(*sorted(folders.values()))
+            for name, derive in derived.items():
+                path, _ = results.write(name, derive(current), batch_id)
+                entries.append((name, None, path))
+        results.commit(batch_id, entries)
 
     return merge
 

@@ -1,26 +1,37 @@
 """Result tables maintained by micro-batches.
 
-Each batch writes its result whole into a new folder and then appends a
-commit record naming it; readers take the folder of the newest committed
-batch. Nothing is overwritten or deleted, so a batch that fails half-way
-leaves the previous result intact, and a batch replayed after a restart (Spark
-re-runs the last batch whose commit it had not recorded) is recognised by its
-commit record and skipped.
+Each batch writes what it changed into new folders and then appends commit
+records naming them; readers take, per result and part, the folder of the
+newest committed batch. A part is a slice that batches replace on its own
+(the current load keeps one part per sheet, so a batch rewrites only the
+sheets it touches); a result without parts is replaced whole.
+
+Nothing is overwritten or deleted, so a batch that fails half-way leaves the
+previous result intact, and a batch replayed after a restart (Spark re-runs
+the last batch whose commit it had not recorded) is recognised by its commit
+records and skipped.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "name string, batch_id long, path string"
+COMMIT_SCHEMA = "name string, part string, batch_id long, path string"
+PART_COLUMN = "part_key"
+
+
+def part_key(value: str) -> str:
+    """Folder-safe key of a part value (16 hex digits of its MD5)."""
+    return hashlib.md5(value.encode("utf-8")).hexdigest()[:16]
 
 
 class BatchResults:
-    """Results named ``names`` under ``root``, versioned by batch id."""
+    """Results under ``root``, versioned by batch id and part."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -39,26 +50,51 @@ class BatchResults:
         return bool(commits is not None
                     and commits.where(F.col("batch_id") == batch_id).limit(1).count())
 
-    def latest_paths(self) -> dict[str, str]:
+    def latest(self, name: str, parts: list[str] | None = None) -> dict[str | None, str]:
+        """Newest committed folder of each part of ``name`` (of ``parts`` only,
+        if given); a result without parts has the single part None."""
         commits = self._commits()
         if commits is None:
             return {}
-        newest = commits.agg(F.max("batch_id").alias("b")).first()["b"]
-        if newest is None:
+        rows = commits.where(F.col("name") == name)
+        if parts is not None:
+            rows = rows.where(F.col("part").isin(*parts))
+        newest = (rows.groupBy("part")
+                  .agg(F.max_by("path", "batch_id").alias("path")).collect())
+        return {r["part"]: r["path"] for r in newest}
+
+    def latest_paths(self) -> dict[str, str]:
+        """Newest folder of every result without parts."""
+        commits = self._commits()
+        if commits is None:
             return {}
-        rows = commits.where(F.col("batch_id") == newest).collect()
-        return {r["name"]: r["path"] for r in rows}
+        newest = (commits.where(F.col("part").isNull()).groupBy("name")
+                  .agg(F.max_by("path", "batch_id").alias("path")).collect())
+        return {r["name"]: r["path"] for r in newest}
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame | None:
-        path = self.latest_paths().get(name)
-        return None if path is None else self.spark.read.schema(schema).parquet(path)
+    def read(self, name: str, schema: T.StructType,
+             parts: list[str] | None = None) -> DataFrame | None:
+        paths = sorted(self.latest(name, parts).values())
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
+        """Writes a whole result; returns its folder and stored rows."""
         path = f"{self.root}/{name}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return path, self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, batch_id: int, paths: dict[str, str]) -> None:
-        rows = [(name, batch_id, path) for name, path in paths.items()]
+    def write_parts(self, name: str, df: DataFrame, by: str, parts: list[str],
+                    batch_id: int) -> dict[str, str]:
+        """Writes the rows of ``parts`` (values of column ``by``), one folder
+        per part, in one job; returns each part's folder."""
+        path = f"{self.root}/{name}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        keys = F.substring(F.md5(F.col(by)), 1, 16)
+        (df.withColumn(PART_COLUMN, keys).write.mode("errorifexists")
+         .partitionBy(PART_COLUMN).parquet(path))
+        return {p: f"{path}/{PART_COLUMN}={part_key(p)}" for p in parts}
+
+    def commit(self, batch_id: int, entries: list[tuple[str, str | None, str]]) -> None:
+        """Records (result, part, folder) entries of a finished batch."""
+        rows = [(name, part, batch_id, path) for name, part, path in entries]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_commits/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"))

@@ -73,9 +73,9 @@ def test_replayed_batch_changes_nothing(spark, arrivals, tmp_path):
     merge = current_load.merge_into_current(results, {})
     batch = spark.read.parquet(str(parts / "part0"))
     merge(batch, 0)
-    first = results.latest_paths()
+    first = results.latest(current_load.CURRENT)
     merge(batch, 0)
-    assert results.latest_paths() == first
+    assert results.latest(current_load.CURRENT) == first
     merge(spark.read.parquet(str(parts / "part1")), 1)
     merge(spark.read.parquet(str(parts / "part0")), 2)
     both = raw.join(batch.select("loaded_at").distinct().unionByName(
