@@ -94,15 +94,19 @@ def _layout(sheet_rows: DataFrame, specs: DataFrame, kind: str,
             sheets: list[str] | None) -> DataFrame:
     """Checked header layout: one row per workbook sheet with the cell position
     of every mapped header (0 when absent). Raises on an unloadable sheet."""
-    report = validate_sheet_headers(sheet_rows, specs, kind).collect()
-    found = {r["sheet"] for r in report}
+    report = validate_sheet_headers(sheet_rows, specs, kind)
+    if sheets is not None:
+        report = report.where(F.col("sheet").isin(*sheets))
+    # Both reads are bounded: sheet names come from the configuration, and
+    # only the first unloadable sheet is fetched.
+    found = {r["sheet"] for r in report.select("sheet").distinct().collect()}
     if sheets is not None:
         absent = sorted(set(sheets) - found)
         if absent:
             raise ValidationError(f"{kind} sheet not found in any workbook: {absent}")
-    if not report:
+    if not found:
         raise ValidationError(f"no configured {kind} sheet found in the workbooks")
-    bad = [r for r in report if not r["loadable"] and (sheets is None or r["sheet"] in sheets)]
+    bad = report.where(~F.col("loadable")).limit(1).collect()
     if bad:
         r = bad[0]
         raise ValidationError(f"{r['workbook']} / {r['sheet']}: header row missing or headers "

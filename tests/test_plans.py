@@ -65,3 +65,24 @@ def test_scan_is_pruned_to_needed_columns(spark, small_tables):
     df = read_table(spark, small_tables, "receipt_lines").select("source_sheet", "loaded_at")
     plan = _plan(df)
     assert "ReadSchema: struct<source_sheet:string,loaded_at:timestamp>" in plan
+
+
+def test_staging_at_scale_joins_versions_by_shuffle_without_windows(spark, small_tables):
+    """With broadcasts off, as when the version table outgrows the threshold,
+    lines meet their version flags in a sort-merge join on (receipt, date),
+    which adaptive execution can split when one receipt is hot; no window
+    partitions by receipt."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = read_table(spark, small_tables, "receipt_lines")
+        stg = staging.stg_sales_lines(raw.join(
+            raw.groupBy("source_sheet").agg({"loaded_at": "max"})
+            .withColumnRenamed("max(loaded_at)", "loaded_at"),
+            ["source_sheet", "loaded_at"], "left_semi").select(*raw.columns).distinct())
+        plan = _plan(stg)
+        assert "SortMergeJoin [receipt_nk" in plan
+        assert "Window" not in plan
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
