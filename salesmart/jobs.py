@@ -317,6 +317,11 @@ def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.category_sales_by_month(star.fact_receipt_line(stg), star.dim_category(stg))
 
 
+def receipt_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year: lines, receipts, numbers, reused numbers and keyless lines."""
+    return analytics.receipt_key_profile(_staging(spark, tables_dir))
+
+
 def receipt_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts, guests and amount per receipt date."""
     return analytics.receipt_day_summary(star.fact_receipt(_fact_line(spark, tables_dir)))

@@ -79,6 +79,29 @@ def category_sales_by_month(fact_line: DataFrame, dim_category: DataFrame) -> Da
                         round_half_away(share, 6, "decimal(10,6)").alias("amount_share"))
 
 
+def receipt_key_profile(stg: DataFrame) -> DataFrame:
+    """How well receipt numbers identify receipts, per source year: lines,
+    receipts (natural keys), distinct numbers, numbers shared by more than one
+    receipt (different opening times), and lines with neither number nor
+    opening time, which all fall into one receipt per year."""
+    keyless = F.col("receipt_number").isNull() & F.col("opened_at").isNull()
+    per_number = (stg.where(F.col("receipt_number").isNotNull())
+                  .groupBy("source_year", "receipt_number")
+                  .agg(F.count_distinct("receipt_nk").alias("nks"))
+                  .groupBy("source_year")
+                  .agg(F.count(F.lit(1)).alias("receipt_numbers"),
+                       F.count_if(F.col("nks") > 1).alias("reused_numbers")))
+    per_year = (stg.groupBy("source_year")
+                .agg(F.count(F.lit(1)).alias("lines"),
+                     F.count_distinct("receipt_nk").alias("receipts"),
+                     F.count_if(keyless).alias("keyless_lines")))
+    return (per_year.join(per_number, "source_year", "left")
+            .select("source_year", "lines", "receipts",
+                    F.coalesce("receipt_numbers", F.lit(0)).alias("receipt_numbers"),
+                    F.coalesce("reused_numbers", F.lit(0)).alias("reused_numbers"),
+                    "keyless_lines"))
+
+
 def receipt_day_summary(fact_receipt: DataFrame) -> DataFrame:
     """Receipts, guests, amount, lines and zero-guest receipts per receipt date."""
     return (fact_receipt.groupBy("accounting_date")
@@ -188,3 +211,31 @@ FROM with_total t LEFT JOIN dim_category c ON c.category_id = t.category_id
 
 
 CATEGORY_SALES_BY_MONTH_SQL = _category_sql()
+
+
+def _key_profile_sql() -> str:
+    from salesmart.operators.staging import STAGING_CTE
+
+    return f"""
+WITH {STAGING_CTE},
+per_number AS (
+    SELECT source_year, CAST(count(*) AS BIGINT) AS receipt_numbers,
+           CAST(count(*) FILTER (WHERE nks > 1) AS BIGINT) AS reused_numbers
+    FROM (SELECT source_year, receipt_number, count(DISTINCT receipt_nk) AS nks
+          FROM staging WHERE receipt_number IS NOT NULL GROUP BY 1, 2)
+    GROUP BY source_year
+),
+per_year AS (
+    SELECT source_year, CAST(count(*) AS BIGINT) AS lines,
+           CAST(count(DISTINCT receipt_nk) AS BIGINT) AS receipts,
+           CAST(count(*) FILTER (WHERE receipt_number IS NULL AND opened_at IS NULL) AS BIGINT)
+               AS keyless_lines
+    FROM staging GROUP BY source_year
+)
+SELECT y.source_year, y.lines, y.receipts, coalesce(n.receipt_numbers, 0) AS receipt_numbers,
+       coalesce(n.reused_numbers, 0) AS reused_numbers, y.keyless_lines
+FROM per_year y LEFT JOIN per_number n USING (source_year)
+"""
+
+
+RECEIPT_KEY_PROFILE_SQL = _key_profile_sql()

@@ -49,3 +49,21 @@ def test_rebuild_leaves_no_stale_month(spark, tmp_path):
     months = {r[0] for r in spark.read.parquet(latest.path("mart.daily_plan_fact"))
               .select("accounting_month").distinct().collect()}
     assert months == {"2026-02"}
+
+
+def test_schema_catalog_lists_every_column(spark, tmp_path):
+    from salesmart.plans import catalog
+    from salesmart.schemas import TABLES
+
+    store = TableStore(spark, str(tmp_path))
+    tables = build_warehouse(fixtures.raw_sales(spark), fixtures.raw_plan(spark),
+                             fixtures.specs(spark), store, T1)
+    catalog.create_layers(spark, store, sorted(tables))
+    listed = catalog.schema_catalog(spark, {n: spark.table(n) for n in sorted(tables)}).collect()
+    assert len(listed) == sum(len(TABLES[n].schema.fields) for n in tables)
+    rows = {(r["layer"], r["table_name"]): r["table_rows"] for r in listed}
+    assert rows[("mart", "daily_plan_fact")] == 5 and rows[("stg", "sales_lines")] == 14
+    required = {(r["table_name"], r["column_name"]) for r in listed if r["required"]}
+    assert ("fact_receipt_line", "accounting_date") in required
+    assert ("fact_receipt_line", "dish_id") not in required
+    assert spark.table("dwh.dim_category").count() == 7
