@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.plans.sizing import bounded_broadcast
+from salesmart.plans.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast
 from salesmart.schemas import RAW_SALES
 
 
@@ -19,18 +19,30 @@ def latest_loads(raw: DataFrame) -> DataFrame:
     return raw.groupBy("source_sheet").agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def current_sales_load(raw: DataFrame) -> DataFrame:
+def _load_key() -> F.Column:
+    return F.concat_ws("\u0001", F.col("source_sheet"), F.col("loaded_at").cast("string"))
+
+
+def current_sales_load(raw: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Rows of the latest load of every sheet, identical rows once.
 
-    The per-sheet latest loads are measured and broadcast when few (the usual
-    case: one row per sheet), so selecting the current rows is a map-side
-    filter. The only shuffle removes identical rows: it hashes on all columns,
-    so it spreads evenly however large one sheet is, and it is an explicit
-    repartition because copies are rare, so a map-side partial distinct would
-    hash every row for almost no reduction.
+    The per-sheet latest loads (one row per sheet) are measured first; when
+    there are at most ``limit`` of them, selecting the current rows is a
+    map-side hash-set filter on (sheet, load time), else a semi join. The only
+    shuffle removes identical rows: it hashes on all columns, so it spreads
+    evenly however large one sheet is, and it is an explicit repartition
+    because copies are rare, so a map-side partial distinct would hash every
+    row for almost no reduction.
     """
-    latest = bounded_broadcast(latest_loads(raw))
-    current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi").select(*raw.columns)
+    latest = latest_loads(raw).where(F.col("source_sheet").isNotNull()
+                                     & F.col("loaded_at").isNotNull())
+    keys = [r[0] for r in latest.select(_load_key()).limit(limit + 1).collect()]
+    if len(keys) <= limit:
+        current = raw.where(_load_key().isin(keys) & F.col("source_sheet").isNotNull()
+                            & F.col("loaded_at").isNotNull())
+    else:
+        current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi")
+    current = current.select(*raw.columns)
     return current.repartition(*raw.columns).distinct()
 
 

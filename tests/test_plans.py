@@ -13,12 +13,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_current_load_is_a_broadcast_filter_and_one_shuffle(spark, small_tables):
-    df = current_sales_load(read_table(spark, small_tables, "receipt_lines"))
-    plan = _plan(df)
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+def test_current_load_is_a_map_side_filter_and_one_shuffle(spark, small_tables):
+    raw = read_table(spark, small_tables, "receipt_lines")
+    plan = _plan(current_sales_load(raw))
+    assert "Join" not in plan
+    assert " IN (" in plan.upper() or "INSET" in plan.upper()
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "SortMergeJoin" not in plan
+    fallback = _plan(current_sales_load(raw, limit=1))
+    assert "LeftSemi" in fallback
 
 
 def test_line_fact_needs_no_dimension_join(spark, small_tables):
