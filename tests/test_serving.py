@@ -67,3 +67,7 @@ def test_schema_catalog_lists_every_column(spark, tmp_path):
     assert ("fact_receipt_line", "accounting_date") in required
     assert ("fact_receipt_line", "dish_id") not in required
     assert spark.table("dwh.dim_category").count() == 7
+
+
+def test_latest_run_of_an_empty_root_is_none(spark, tmp_path):
+    assert TableStore.latest_run(spark, str(tmp_path / "nothing-yet")) is None
