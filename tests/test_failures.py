@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from salesmart.operators import marts, plan, quality, staging, star
@@ -25,6 +26,11 @@ def _one_line(spark, **changes):
     return fixtures.raw_sales(spark, HEADER + "\n" + ",".join(values) + "\n")
 
 
+# A failing job surfaces as a PySparkException, or as a Py4JJavaError when
+# adaptive execution reports failures of several stages at once.
+JOB_FAILED = (PySparkException, Py4JJavaError)
+
+
 def _staging(raw):
     return staging.stg_sales_lines(current_sales_load(raw))
 
@@ -37,7 +43,7 @@ def _staging(raw):
     ("opened_at", "2026-13-01 10:00:00"),
 ])
 def test_invalid_guarded_text_fails(spark, column, value):
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILED, match="CAST_INVALID_INPUT|NUMERIC_VALUE_OUT_OF_RANGE"):
         _staging(_one_line(spark, **{column: value})).collect()
 
 
@@ -45,9 +51,9 @@ def test_invalid_guarded_text_fails(spark, column, value):
 def test_unguarded_date_is_null_and_rejected_by_the_fact(spark, value):
     stg = _staging(_one_line(spark, accounting_date=value))
     assert stg.first()["accounting_date"] is None
-    with pytest.raises(PySparkException, match="no accounting date"):
+    with pytest.raises(JOB_FAILED, match="no accounting date"):
         star.fact_receipt_line(stg).collect()
-    with pytest.raises(PySparkException, match="no accounting date"):
+    with pytest.raises(JOB_FAILED, match="no accounting date"):
         marts.sales_by_line_type(star.fact_receipt_line(stg)).collect()
 
 
@@ -78,7 +84,7 @@ def test_identical_rows_count_once_but_a_changed_copy_repeats_the_line_id(spark,
 
 def test_repeated_plan_date_fails(spark):
     text = fixtures.GOLDEN_PLAN + "7,2026-02-01,5,5,,,,,\n"
-    with pytest.raises(PySparkException, match="plan date repeats"):
+    with pytest.raises(JOB_FAILED, match="plan date repeats"):
         plan.typed_plan_days(fixtures.raw_plan(spark, text)).collect()
     report = quality.duplicate_keys(
         {"fact_daily_plan_channel": plan.fact_daily_plan_channel(
