@@ -8,11 +8,14 @@ A document's set holds its distinct shingles of a few words. The steps:
    odd sketch: many more samples, folded into a bitmap in which every sample
    flips one bit. Two sketches differ in few bits exactly when the sets are alike.
 3. In a bucket, the sketches' XOR gives the likely similarity. Pairs that may
-   reach the limit are candidates. In crowded buckets a class is tied to one hub
-   of each group that is surely alike, instead of to every member.
+   reach the limit are candidates. In crowded buckets a class is first tied to one
+   hub of each group that is surely alike, instead of to every member.
 4. Candidates are confirmed on their full sets, and links joined to components.
 5. Crowded buckets that still hold several components are compared again, every
-   member outside the largest component against all, until no candidate is new.
+   member outside the largest component against all: first with its likeliest
+   partners, then with all that may reach the limit.
+
+Two classes are compared in the first band they share only.
 
 So a large group costs about its own length, and no link between different
 components is left out. With 20 bands of 3 samples, two documents at the limit
@@ -22,6 +25,7 @@ of 0.8 miss each other in every band with a chance of one in a million.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,17 +39,17 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 20, 3
 SAMPLES, SKETCH_BITS = 1024, 2048
-#: A pair is a candidate from so much below the limit on: five standard errors.
-SLACK = 0.065
+#: A pair is a candidate from so much below the limit on: four standard errors.
+SLACK = 0.055
 #: Pairs so much above the limit count as linked when hubs are chosen.
 SURE = 0.04
 #: Buckets up to this size compare all their pairs.
 SMALL = 8
 #: Members of a crowded bucket that one task compares at once.
 BLOCK = 2000
-#: Candidates that a member of a crowded bucket may have at first; each repeat
-#: allows eight times as many, until none is left over.
-PARTNERS = 8
+#: Candidates beside hubs that a member of a crowded bucket has in each repeat;
+#: None: all there are.
+PARTNERS = (0, 16, None)
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -159,20 +163,23 @@ def _signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _sketched(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(node, text, sketch) of the wanted classes, read by their ``doc_id``."""
+    """(node, text, sketch, band keys) of the wanted classes, read by their ``doc_id``."""
     def run(batches):
         for batch in batches:
             sets = [shingle_set(text.as_py(), words) for text in batch["text"]]
             # Of rows that share an id, only those with the class's set count.
             own = [set_key(s) == node.as_py() for s, node in zip(sets, batch["node"])]
             sketch = [odd_sketch(s) if o else None for s, o in zip(sets, own)]
+            keys = [bands(s).tobytes() if o else None for s, o in zip(sets, own)]
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], batch["text"], pa.array(sketch, pa.binary())],
-                names=["node", "text", "sketch"]).filter(pa.array(own, pa.bool_()))
+                [batch["node"], batch["text"], pa.array(sketch, pa.binary()),
+                 pa.array(keys, pa.binary())],
+                names=["node", "text", "sketch", "keys"]).filter(pa.array(own, pa.bool_()))
 
     texts = docs.select("doc_id", "text").join(
         wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"])).select("node", "text")
-    return texts.mapInArrow(run, "node binary, text string, sketch binary").dropDuplicates(["node"])
+    return texts.mapInArrow(
+        run, "node binary, text string, sketch binary, keys binary").dropDuplicates(["node"])
 
 
 def _alike(low: float):
@@ -186,17 +193,19 @@ def _alike(low: float):
     return run
 
 
-def _compare(low: float, sure: float, partners: int):
+def _compare(low: float, sure: float, partners: int | None):
     """Candidates in one block of a crowded bucket: its sources against its targets."""
     def run(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("node", ignore_index=True)
-        sketch, node = _as_words(block["sketch"]), block["node"]
+        sketch, node, band = _as_words(block["sketch"]), block["node"], block["band"][0]
+        keys = np.frombuffer(b"".join(block["keys"]), np.int64).reshape(-1, BANDS)
         label = pd.factorize(block["component"])[0]
         target = block["target"].to_numpy()
         pairs: list[tuple[int, int]] = []
-        open_pairs: list[tuple[int, np.ndarray]] = []
+        waiting: list[tuple[int, np.ndarray]] = []
         for i in np.flatnonzero(block["source"]):
             other = np.flatnonzero(target & (label != label[i]))
+            other = other[(keys[other] == keys[i]).argmax(axis=1) == band]
             alike = likely_similarity(sketch[i], sketch[other])
             order = np.argsort(-alike, kind="stable")[:int((alike >= low).sum())]
             other, alike = other[order], alike[order]
@@ -205,15 +214,11 @@ def _compare(low: float, sure: float, partners: int):
                 groups, first = np.unique(label[hubs], return_index=True)
                 pairs += [(i, j) for j in hubs[first]]
                 label[np.isin(label, groups)] = label[i]
-            open_pairs.append((i, other))
-        left_over = False
-        for i, other in open_pairs:
-            other = other[label[other] != label[i]]
-            left_over |= len(other) > partners
-            pairs += [(i, j) for j in other[:partners]]
-        return pd.DataFrame({"a": [min(node[i], node[j]) for i, j in pairs] + [None],
-                             "b": [max(node[i], node[j]) for i, j in pairs] + [None],
-                             "left_over": left_over})
+            waiting.append((i, other))
+        for i, other in waiting:
+            pairs += [(i, j) for j in other[label[other] != label[i]][:partners]]
+        return pd.DataFrame({"a": [min(node[i], node[j]) for i, j in pairs],
+                             "b": [max(node[i], node[j]) for i, j in pairs]})
 
     return run
 
@@ -231,7 +236,7 @@ def _blocks(members: DataFrame, first: bool) -> DataFrame:
         n = F.ceil(F.col("n") / BLOCK)
         return members.join(sizes, bucket).select(
             *bucket, F.lit(0).cast("long").alias("i"),
-            F.pmod(F.xxhash64("node"), n).alias("j"), "node", "sketch", "component",
+            F.pmod(F.xxhash64("node"), n).alias("j"), "node", "sketch", "keys", "component",
             F.lit(True).alias("source"), F.lit(True).alias("target"))
     by_component = members.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
     sizes = by_component.groupBy(*bucket).agg(
@@ -239,7 +244,7 @@ def _blocks(members: DataFrame, first: bool) -> DataFrame:
     ).where(F.col("top.n") < F.col("n"))
     here, strays = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("top.n")) / BLOCK)
     own = members.join(sizes, bucket).select(
-        *bucket, "node", "sketch", "component", here.alias("blocks"), strays.alias("strays"),
+        *bucket, "node", "sketch", "keys", "component", here.alias("blocks"), strays.alias("strays"),
         (F.col("component") != F.col("top.component")).alias("stray"),
         F.xxhash64("node").alias("h"))
     target = own.select("*", F.explode(F.sequence(F.lit(0), F.col("strays") - 1)).alias("i"),
@@ -250,8 +255,9 @@ def _blocks(members: DataFrame, first: bool) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"),
         F.lit(True).alias("source"), F.lit(False).alias("target"))
     return target.unionByName(source).groupBy(*bucket, "i", "j", "node").agg(
-        F.first("sketch").alias("sketch"), F.first("component").alias("component"),
-        F.max("source").alias("source"), F.max("target").alias("target"))
+        F.first("sketch").alias("sketch"), F.first("keys").alias("keys"),
+        F.first("component").alias("component"), F.max("source").alias("source"),
+        F.max("target").alias("target"))
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -285,7 +291,7 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
                                                              F.col("m").alias("b"))
-                 .where("a != b").distinct())
+                 .where("a != b"))
         below = large.groupBy("a").agg(F.min("b").alias("m"))
         edges = stored(large.join(below, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                        .where("a != b").union(below.select("a", F.col("m").alias("b")))
@@ -319,7 +325,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(rows.join(shared, ["band", "key"]), "buckets")
     texts = stored(_sketched(docs, met.select("node", "doc_id").distinct(), words), "sketches")
-    members = stored(met.drop("doc_id").join(texts.select("node", "sketch"), "node"), "members")
+    members = stored(met.drop("doc_id").join(texts.select("node", "sketch", "keys"), "node"),
+                     "members")
 
     few = members.where(F.col("n") <= SMALL).select("band", "key", "node", "sketch")
     pairs = few.toDF("band", "key", "a", "sketch_a").join(
@@ -327,26 +334,20 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
         "a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(low), "a binary, b binary")
     crowded = members.where(F.col("n") > SMALL).drop("n")
 
-    checked = links = label = None
-    partners = PARTNERS
-    while True:
+    checked = label = None
+    for partners in PARTNERS:
         own = crowded.withColumn("component", F.col("node")) if label is None else (
             crowded.join(label, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-        found = stored(_blocks(own, checked is None).groupBy("band", "key", "i", "j").applyInPandas(
-            _compare(low, sure, partners), "a binary, b binary, left_over boolean"), "candidates")
-        new = found.where(F.col("a").isNotNull()).select("a", "b")
-        new = (new.union(pairs) if checked is None else
-               new.join(checked, ["a", "b"], "left_anti"))
-        new = stored(new.distinct(), "pairs")
-        if not new.isEmpty():
-            more = stored(_confirmed(texts, new, words, percent), "links")
-            links = more if links is None else links.union(more)
-            label = stored(components(links), "components")
-        elif checked is not None and found.where("left_over").isEmpty():
-            break
-        partners *= 1 if checked is None else 8
+        found = _blocks(own, checked is None).groupBy("band", "key", "i", "j").applyInPandas(
+            _compare(low, sure, partners), "a binary, b binary")
+        new = stored((found.union(pairs) if checked is None else
+                      found.join(checked, ["a", "b"], "left_anti")).distinct(), "pairs")
         checked = new if checked is None else checked.union(new)
+        links = stored(_confirmed(texts, new, words, percent), "links")
+        if not links.isEmpty():
+            known = [] if label is None else [label.toDF("a", "b").where("a != b")]
+            label = stored(components(reduce(DataFrame.union, known, links)), "components")
 
     named = classes.select("node", "doc_id")
     if label is not None:
