@@ -11,6 +11,7 @@ return the stored rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
 from salesmart.plans import catalog, warehouse
-from salesmart.plans.store import MONTH, TableStore, new_run_id, read_date_range
+from salesmart.plans.store import MONTH, TableStore, read_date_range
 from salesmart.plans.validation import ValidationError, require_unique
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.session import checkpoint_dir, warehouse_root
@@ -518,11 +519,18 @@ def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams
 
 def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> BatchResults:
-    run = new_run_id()
-    results = BatchResults(spark, f"{warehouse_root(spark)}/stream/{name}/run={run}")
-    stream = current_load.read_receipt_lines_stream(spark, tables_dir, "receipt_lines.parquet")
+    """Processes what has arrived since the last call for this folder.
+
+    Results and progress lie in one place for each query and input folder, so a
+    later call, or one after a failure, goes on from the last committed batch.
+    """
+    place = f"{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+    results = BatchResults(spark, f"{warehouse_root(spark)}/stream/{place}")
+    # As a pattern, the path names a single file as well as a folder of files.
+    stream = spark.readStream.schema(RAW_SALES).parquet(
+        f"{tables_dir.rstrip('/')}/receipt_lines.parque[t]")
     query = current_load.maintain_current_load(
-        stream, results, f"{checkpoint_dir(spark)}/salesmart-streams/{name}/run={run}", derived)
+        stream, results, f"{checkpoint_dir(spark)}/salesmart-streams/{place}", derived)
     query.awaitTermination()
     return results
 

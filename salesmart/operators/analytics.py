@@ -139,103 +139,3 @@ def approx_receipt_amount_quantiles(fact_receipt: DataFrame,
 
 
 # DuckDB statements stating what the exact reports return.
-
-def _star_sql(body: str) -> str:
-    from salesmart.operators.star import STAR_CTE
-
-    if body.lstrip().startswith(","):
-        return f"WITH {STAR_CTE}{body.lstrip()}"
-    return f"WITH {STAR_CTE}\n{body}"
-
-
-DAILY_SALES_BY_ORDER_TYPE_SQL = _star_sql("""
-SELECT f.accounting_date, o.order_type_name, CAST(sum(f.net_amount) AS DECIMAL(24,4)) AS amount,
-       CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT f.receipt_id) AS BIGINT) AS receipts
-FROM fact_line f LEFT JOIN dim_order_type o ON o.order_type_id = f.order_type_id
-GROUP BY f.accounting_date, o.order_type_name
-""")
-
-HOURLY_SALES_PROFILE_SQL = _star_sql("""
-SELECT strftime(accounting_date, '%Y-%m') AS accounting_month,
-       CAST(hour(opened_at) AS INTEGER) AS opened_hour,
-       CAST(sum(net_amount) AS DECIMAL(24,4)) AS amount,
-       CAST(count(DISTINCT receipt_id) AS BIGINT) AS receipts, CAST(count(*) AS BIGINT) AS lines
-FROM fact_line GROUP BY 1, 2
-""")
-
-DAILY_LINE_TYPE_AMOUNTS_SQL = _star_sql("""
-SELECT accounting_date, line_item_type, CAST(count(*) AS BIGINT) AS lines,
-       CAST(sum(net_amount) AS DECIMAL(24,4)) AS amount,
-       CAST(count(*) FILTER (WHERE is_negative_amount) AS BIGINT) AS negative_lines,
-       CAST(count(*) FILTER (WHERE is_zero_amount) AS BIGINT) AS zero_lines
-FROM fact_line GROUP BY 1, 2
-""")
-
-DISH_SALES_BY_MONTH_SQL = _star_sql("""
-SELECT strftime(f.accounting_date, '%Y-%m') AS accounting_month, f.dish_id, d.dish_name,
-       CAST(sum(f.dish_qty) AS DECIMAL(24,4)) AS qty,
-       CAST(sum(f.net_amount) AS DECIMAL(24,4)) AS amount,
-       CAST(count(DISTINCT f.receipt_id) AS BIGINT) AS receipts, CAST(count(*) AS BIGINT) AS lines
-FROM fact_line f JOIN dim_dish d ON d.dish_id = f.dish_id
-GROUP BY 1, 2, 3
-""")
-
-RECEIPT_DAY_SUMMARY_SQL = _star_sql("""
-SELECT accounting_date, CAST(count(*) AS BIGINT) AS receipts,
-       CAST(sum(guest_qty) AS DECIMAL(24,4)) AS guests,
-       CAST(sum(total_net_amount) AS DECIMAL(34,4)) AS amount,
-       CAST(sum(line_count) AS BIGINT) AS lines,
-       CAST(count(*) FILTER (WHERE guest_qty = 0) AS BIGINT) AS zero_guest_receipts
-FROM fact_receipt GROUP BY accounting_date
-""")
-
-def _category_sql() -> str:
-    from salesmart.operators.marts import exact_ratio_sql
-
-    share = exact_ratio_sql("amount", "month_amount", 6, "DECIMAL(10,6)")
-    return _star_sql(f"""
-, by_category AS (
-    SELECT strftime(f.accounting_date, '%Y-%m') AS accounting_month, f.category_id,
-           CAST(sum(f.net_amount) AS DECIMAL(24,4)) AS amount,
-           CAST(sum(f.dish_qty) AS DECIMAL(24,4)) AS qty, CAST(count(*) AS BIGINT) AS lines,
-           CAST(count(DISTINCT f.receipt_id) AS BIGINT) AS receipts
-    FROM fact_line f GROUP BY 1, 2
-),
-with_total AS (
-    SELECT *, sum(amount) OVER (PARTITION BY accounting_month) AS month_amount FROM by_category
-)
-SELECT t.accounting_month, t.category_id, c.category_name, t.amount, t.qty, t.lines, t.receipts,
-       {share} AS amount_share
-FROM with_total t LEFT JOIN dim_category c ON c.category_id = t.category_id
-""".replace("\n, by_category", ",\nby_category", 1))
-
-
-CATEGORY_SALES_BY_MONTH_SQL = _category_sql()
-
-
-def _key_profile_sql() -> str:
-    from salesmart.operators.staging import STAGING_CTE
-
-    return f"""
-WITH {STAGING_CTE},
-per_number AS (
-    SELECT source_year, CAST(count(*) AS BIGINT) AS receipt_numbers,
-           CAST(count(*) FILTER (WHERE nks > 1) AS BIGINT) AS reused_numbers
-    FROM (SELECT source_year, receipt_number, count(DISTINCT receipt_nk) AS nks
-          FROM staging WHERE receipt_number IS NOT NULL GROUP BY 1, 2)
-    GROUP BY source_year
-),
-per_year AS (
-    SELECT source_year, CAST(count(*) AS BIGINT) AS lines,
-           CAST(count(DISTINCT receipt_nk) AS BIGINT) AS receipts,
-           CAST(count(*) FILTER (WHERE receipt_number IS NULL AND opened_at IS NULL) AS BIGINT)
-               AS keyless_lines
-    FROM staging GROUP BY source_year
-)
-SELECT y.source_year, y.lines, y.receipts, coalesce(n.receipt_numbers, 0) AS receipt_numbers,
-       coalesce(n.reused_numbers, 0) AS reused_numbers, y.keyless_lines
-FROM per_year y LEFT JOIN per_number n USING (source_year)
-"""
-
-
-RECEIPT_KEY_PROFILE_SQL = _key_profile_sql()

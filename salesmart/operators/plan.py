@@ -93,67 +93,3 @@ def daily_plan_totals(plan_fact: DataFrame) -> DataFrame:
 
 
 # DuckDB statements stating what the plan queries return.
-
-TYPED_PLAN_CTE = """
-typed_plan AS (
-    SELECT CASE WHEN regexp_matches(accounting_date, '^\\d{4}-\\d{2}-\\d{2}')
-                THEN CAST(CAST(accounting_date AS TIMESTAMP) AS DATE) END AS accounting_date,
-""" + ",\n".join(
-    f"        CAST(CAST(nullif(replace(trim({c}, ' '), ',', '.'), '') AS DECIMAL(38,18))"
-    f" AS DECIMAL(14,4)) AS {c}" for c in PLAN_AMOUNTS) + """
-    FROM plan_days
-),
-plan_days_typed AS (SELECT * FROM typed_plan WHERE accounting_date IS NOT NULL)"""
-
-PLAN_FACT_CTE = TYPED_PLAN_CTE + """,
-plan_fact AS (
-""" + "\n    UNION ALL\n".join(
-    f"    SELECT 'plan_' || substr(md5(CAST(accounting_date AS VARCHAR) || '|{c}'), 1, 16) AS plan_id,"
-    f" accounting_date, '{c}' AS plan_channel, {c} AS planned_amount, planned_total_amount"
-    f" FROM plan_days_typed" for c in PLAN_CHANNELS) + """
-),
-plan_totals AS (
-    SELECT accounting_date, max(planned_total_amount) AS planned_total_amount
-    FROM plan_fact GROUP BY accounting_date
-)"""
-
-TYPED_PLAN_DAYS_SQL = f"""
-WITH {TYPED_PLAN_CTE}
-SELECT * FROM plan_days_typed
-"""
-
-FACT_DAILY_PLAN_CHANNEL_SQL = f"""
-WITH {PLAN_FACT_CTE}
-SELECT * FROM plan_fact
-"""
-
-DAILY_PLAN_TOTALS_SQL = f"""
-WITH {PLAN_FACT_CTE}
-SELECT * FROM plan_totals
-"""
-
-PLAN_CHANNEL_BY_MONTH_SQL = f"""
-WITH {PLAN_FACT_CTE}
-SELECT strftime(accounting_date, '%Y-%m') AS accounting_month, plan_channel,
-       CAST(sum(planned_amount) AS DECIMAL(24,4)) AS planned_amount,
-       CAST(count(*) AS BIGINT) AS days,
-       CAST(count(*) FILTER (WHERE planned_amount IS NULL) AS BIGINT) AS blank_days
-FROM plan_fact GROUP BY ALL
-"""
-
-_CHANNEL_TERMS = " + ".join(f"coalesce({c}, 0)" for c in PLAN_CHANNELS)
-_BLANKS = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in PLAN_CHANNELS)
-
-PLAN_CHANNEL_RECONCILIATION_SQL = f"""
-WITH {TYPED_PLAN_CTE},
-summed AS (
-    SELECT accounting_date, planned_total_amount,
-           CASE WHEN ({_BLANKS}) < 6 THEN CAST({_CHANNEL_TERMS} AS DECIMAL(18,4)) END
-               AS channel_sum,
-           CAST({_BLANKS} AS INTEGER) AS blank_channels
-    FROM plan_days_typed
-)
-SELECT accounting_date, planned_total_amount, channel_sum, blank_channels,
-       CAST(planned_total_amount - channel_sum AS DECIMAL(19,4)) AS difference
-FROM summed
-"""

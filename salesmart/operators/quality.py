@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import receipt_id
-from salesmart.operators.staging import STAGING_CTE
 
 
 @dataclass(frozen=True)
@@ -188,93 +187,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # DuckDB statements stating what the quality queries return.
 
-CHECK_SQL = {
-    "sales_rows_outside_expected_month":
-        "count(*) FILTER (WHERE month(accounting_date) <> expected_month"
-        " OR year(accounting_date) <> source_year)",
-    "multi_accounting_date_receipts":
-        "count(DISTINCT receipt_nk) FILTER (WHERE accounting_dates_count > 1)",
-    "negative_amount_rows": "count(*) FILTER (WHERE net_amount < 0)",
-    "modifier_lines_in_dish_source_field": "count(*) FILTER (WHERE is_modifier)",
-    "classified_non_dish_line_items": "count(*) FILTER (WHERE line_item_type <> 'dish')",
-    "closed_before_opened": "count(*) FILTER (WHERE closed_at < opened_at)",
-    "opened_hour_mismatch": "count(*) FILTER (WHERE opened_hour <> hour(opened_at))",
-    "closed_hour_mismatch": "count(*) FILTER (WHERE closed_hour <> hour(closed_at))",
-    "excluded_zero_versions": "count(*) FILTER (WHERE exclude_from_marts)",
-}
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("'", "''") + "'"
-
-
-def _checks_sql(names: list[str], stamped: bool) -> str:
-    aggregates = ",\n           ".join(f"{CHECK_SQL[n]} AS c{i}" for i, n in enumerate(names))
-    stamp = ", (SELECT max(loaded_at) FROM receipt_lines) AS checked_at" if stamped else ""
-    selects = "\nUNION ALL\n".join(
-        f"SELECT {_sql_text(n)} AS check_name, {_sql_text(CHECKS_BY_NAME[n].severity)} AS severity,"
-        f" CAST(c{i} AS INTEGER) AS failed_rows, {_sql_text(CHECKS_BY_NAME[n].comment)} AS comment"
-        f"{stamp} FROM counts" for i, n in enumerate(names))
-    return f"""
-WITH {STAGING_CTE},
-checked AS (
-    SELECT s.*, sp.source_month AS expected_month
-    FROM staging s LEFT JOIN sheet_specs sp ON sp.sheet_name = s.source_sheet
-),
-counts AS (
-    SELECT {aggregates}
-    FROM checked
-)
-{selects}
-"""
-
-
-CHECK_RESULTS_SQL = _checks_sql([c.name for c in CHECKS], stamped=True)
-CHECK_COUNTS_SQL = _checks_sql([c.name for c in CHECKS], stamped=False)
-CHECK_REPORT_SQL = CHECK_RESULTS_SQL.rstrip() + "\nORDER BY severity, check_name\n"
-SINGLE_CHECK_SQL = {c.name: _checks_sql([c.name], stamped=False) for c in CHECKS}
-
-
-def _detail_sql(where: str, columns: str) -> str:
-    return f"""
-WITH {STAGING_CTE}
-SELECT replace(receipt_nk, 'rnk_', 'receipt_') AS receipt_id, {columns}
-FROM staging WHERE {where}
-"""
-
-
-RECEIPT_MULTI_ACCOUNTING_DATE_SQL = _detail_sql(
-    "accounting_dates_count > 1",
-    "receipt_number, accounting_date, opened_at, closed_at, dish_name, dish_qty, guest_qty, "
-    "net_amount, exclude_from_marts, dq_issue, source_sheet, source_row_number")
-
-MODIFIER_DISH_LINES_SQL = _detail_sql(
-    "is_modifier",
-    "receipt_number, accounting_date, opened_at, dish_name, category_name, dish_qty, "
-    "net_amount, source_sheet, source_row_number")
-
-
-def _dimension_variants_sql() -> str:
-    from salesmart.operators.star import STAR_CTE
-
-    ws = WHITE_SPACE.replace("'", "''")
-    return f"""
-WITH {STAR_CTE},
-names AS (
-    SELECT DISTINCT dimension, name FROM (
-        SELECT 'order_type' AS dimension, order_type_name AS name FROM dim_order_type
-        UNION ALL SELECT 'category', category_name FROM dim_category
-        UNION ALL SELECT 'dish', dish_name FROM dim_dish
-        UNION ALL SELECT 'modifier', modifier_name FROM dim_modifier)
-)
-SELECT dimension, trim(regexp_replace(upper(name), '{ws}', ' ', 'g'), ' ') AS normal_name,
-       CAST(count(*) AS INTEGER) AS variants, list_sort(list(name)) AS names
-FROM names GROUP BY 1, 2 HAVING count(*) > 1
-"""
-
-
-DIMENSION_NAME_VARIANTS_SQL = _dimension_variants_sql()
-
 
 # Warehouse constraints, by the table names the reports use.
 
@@ -314,39 +226,3 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
     ("fact_receipt_line", "order_type_id", "dim_order_type", "order_type_id"),
     ("fact_receipt", "order_type_id", "dim_order_type", "order_type_id"),
 )
-
-# Names of the reference statements' relations for each reported table.
-_SQL_RELATIONS = {
-    "sales_lines_raw": "current_load", "daily_plan_raw": "plan_days",
-    "stg_sales_lines": "staging", "dim_order_type": "dim_order_type",
-    "dim_category": "dim_category", "dim_dish": "dim_dish", "dim_modifier": "dim_modifier",
-    "fact_receipt_line": "fact_line", "fact_receipt": "fact_receipt",
-    "fact_daily_plan_channel": "plan_fact", "daily_plan_fact": "mart",
-}
-
-
-def _constraint_sql() -> tuple[str, str, str]:
-    from salesmart.operators.marts import MART_CTE
-
-    nulls = "\nUNION ALL\n".join(
-        f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
-        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows FROM {_SQL_RELATIONS[t]}"
-        for t, cols in REQUIRED_COLUMNS.items() for c in cols)
-    dups = "\nUNION ALL\n".join(
-        f"SELECT '{t}' AS table_name, '{','.join(k)}' AS key_columns, "
-        f"concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in k)}) AS key_value, "
-        f"CAST(count(*) AS BIGINT) AS occurrences FROM {_SQL_RELATIONS[t]} "
-        f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in k)} "
-        f"GROUP BY {', '.join(k)} HAVING count(*) > 1"
-        for t, keys in UNIQUE_KEYS.items() for k in keys)
-    orphans = "\nUNION ALL\n".join(
-        f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, "
-        f"CAST(count(*) AS BIGINT) AS orphan_rows FROM {_SQL_RELATIONS[child]} c "
-        f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {_SQL_RELATIONS[parent]} p "
-        f"WHERE p.{pid} = c.{col})"
-        for child, col, parent, pid in REFERENCES)
-    return (f"WITH {MART_CTE}\n{nulls}\n", f"WITH {MART_CTE}\n{dups}\n",
-            f"WITH {MART_CTE}\n{orphans}\n")
-
-
-NULL_VIOLATIONS_SQL, DUPLICATE_KEYS_SQL, ORPHAN_KEYS_SQL = _constraint_sql()

@@ -40,27 +40,3 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str = "loaded_a
     order = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last(), *tie)
     return (df.withColumn("_rank", F.row_number().over(order))
             .where(F.col("_rank") == 1).drop("_rank"))
-
-
-def _mart_sql(body: str) -> str:
-    from salesmart.operators.marts import MART_CTE
-
-    return f"WITH {MART_CTE}\n{body}"
-
-
-SERVING_PROJECTION_SQL = _mart_sql("""
-SELECT accounting_date, CAST(planned_total_amount AS DOUBLE) AS planned_total_amount,
-       CAST(fact_amount AS DOUBLE) AS fact_amount, CAST(plan_fact_delta AS DOUBLE) AS plan_fact_delta,
-       CAST(plan_completion_rate AS DOUBLE) AS plan_completion_rate,
-       CAST(receipt_count AS BIGINT) AS receipt_count
-FROM mart ORDER BY accounting_date
-""")
-
-PUBLISH_SERVING_MART_SQL = _mart_sql("""
-SELECT accounting_date, CAST(planned_total_amount AS DOUBLE) AS planned_total_amount,
-       CAST(fact_amount AS DOUBLE) AS fact_amount, CAST(plan_fact_delta AS DOUBLE) AS plan_fact_delta,
-       CAST(plan_completion_rate AS DOUBLE) AS plan_completion_rate,
-       CAST(receipt_count AS BIGINT) AS receipt_count,
-       (SELECT max(loaded_at) FROM receipt_lines) AS loaded_at
-FROM mart ORDER BY accounting_date
-""")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import hash_key, receipt_id, require_value
-from salesmart.operators.staging import STAGING_CTE
 
 
 def _category_id(name: str = "category_name"):
@@ -129,66 +128,3 @@ def fact_receipt(fact_line: DataFrame) -> DataFrame:
 
 
 # DuckDB statements stating what the star-schema queries return.
-
-STAR_CTE = STAGING_CTE + """,
-dim_order_type AS (
-    SELECT 'ot_' || substr(md5(order_type_name), 1, 16) AS order_type_id, order_type_name
-    FROM (SELECT DISTINCT order_type_name FROM staging WHERE order_type_name <> '')
-),
-dim_category AS (
-    SELECT 'cat_' || substr(md5(category_name), 1, 16) AS category_id, category_name
-    FROM (SELECT DISTINCT category_name FROM staging WHERE category_name <> '')
-),
-dish_pairs AS (
-    SELECT DISTINCT s.dish_name, c.category_id
-    FROM staging s LEFT JOIN dim_category c ON c.category_name = s.category_name
-    WHERE s.line_item_type = 'dish' AND s.dish_name <> ''
-),
-dim_dish AS (
-    SELECT 'dish_' || substr(md5(concat_ws('|', dish_name, category_id)), 1, 16) AS dish_id,
-           dish_name, category_id
-    FROM dish_pairs
-),
-modifier_pairs AS (
-    SELECT DISTINCT s.dish_name, c.category_id
-    FROM staging s LEFT JOIN dim_category c ON c.category_name = s.category_name
-    WHERE s.line_item_type = 'modifier' AND s.dish_name <> ''
-),
-dim_modifier AS (
-    SELECT 'mod_' || substr(md5(concat_ws('|', dish_name, category_id)), 1, 16) AS modifier_id,
-           dish_name AS modifier_name, category_id
-    FROM modifier_pairs
-),
-fact_line AS (
-    SELECT s.receipt_line_id, replace(s.receipt_nk, 'rnk_', 'receipt_') AS receipt_id,
-           s.accounting_date, s.opened_at, s.closed_at,
-           CASE WHEN s.line_item_type = 'dish' THEN d.dish_id END AS dish_id,
-           CASE WHEN s.line_item_type = 'modifier' THEN m.modifier_id END AS modifier_id,
-           c.category_id, o.order_type_id, s.dish_qty, s.guest_qty, s.net_amount,
-           s.line_item_type, s.is_modifier, s.net_amount = 0 AS is_zero_amount,
-           s.net_amount < 0 AS is_negative_amount, s.source_sheet, s.source_row_number
-    FROM staging s
-    LEFT JOIN dim_category c ON c.category_name = s.category_name
-    LEFT JOIN dim_order_type o ON o.order_type_name = s.order_type_name
-    LEFT JOIN dim_dish d ON s.line_item_type = 'dish' AND d.dish_name = s.dish_name
-         AND d.category_id IS NOT DISTINCT FROM c.category_id
-    LEFT JOIN dim_modifier m ON s.line_item_type = 'modifier' AND m.modifier_name = s.dish_name
-         AND m.category_id IS NOT DISTINCT FROM c.category_id
-    WHERE NOT s.exclude_from_marts
-),
-fact_receipt AS (
-    SELECT receipt_id, max(accounting_date) AS accounting_date, min(opened_at) AS opened_at,
-           max(closed_at) AS closed_at, min(order_type_id) AS order_type_id,
-           max(guest_qty) AS guest_qty,
-           CAST(sum(dish_qty) AS DECIMAL(24,4)) AS total_dish_qty,
-           CAST(sum(net_amount) AS DECIMAL(24,4)) AS total_net_amount,
-           CAST(count(*) AS INTEGER) AS line_count
-    FROM fact_line GROUP BY receipt_id
-)"""
-
-DIM_ORDER_TYPE_SQL = f"WITH {STAR_CTE}\nSELECT * FROM dim_order_type\n"
-DIM_CATEGORY_SQL = f"WITH {STAR_CTE}\nSELECT * FROM dim_category\n"
-DIM_DISH_SQL = f"WITH {STAR_CTE}\nSELECT * FROM dim_dish\n"
-DIM_MODIFIER_SQL = f"WITH {STAR_CTE}\nSELECT * FROM dim_modifier\n"
-FACT_RECEIPT_LINE_SQL = f"WITH {STAR_CTE}\nSELECT * FROM fact_line\n"
-FACT_RECEIPT_SQL = f"WITH {STAR_CTE}\nSELECT * FROM fact_receipt\n"

@@ -1,25 +1,24 @@
-"""Broadcasting only what is proven small.
+"""Joins against small summaries, planned from their real size.
 
 Spark's static size estimate of an aggregate is the size of its input, so a
 join against a per-sheet or per-workbook summary is planned as a shuffle of
-the big side; adaptive execution switches to a broadcast only after that
-shuffle has been written. ``bounded_broadcast`` measures the small side first
-(one job reading only its columns) and broadcasts it when it has at most
-``limit`` rows; beyond that the frame is returned unchanged and Spark joins by
-shuffle, with adaptive skew splitting.
+the big side. ``measured`` writes the summary to the shared folder and reads it
+back: Spark then knows its size and broadcasts it only if it is small. The
+join and its result are the same whatever the size.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of summary rows (sheets, loads, workbook sheets) sent to every task.
-BROADCAST_ROW_LIMIT = 10_000
+from salesmart.session import checkpoint_dir
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+def measured(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, stored once, with their size known to Spark."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/salesmart-summaries/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.sizing import bounded_broadcast
+from salesmart.plans.sizing import measured
 from salesmart.plans.store import TableStore
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
@@ -21,7 +21,7 @@ from salesmart.sources.sheets import export_time, ingest_plan_sheet, ingest_sale
 
 
 def _landing_names(rows: DataFrame, specs: DataFrame, sheet_col: str | None) -> DataFrame:
-    files = bounded_broadcast(specs.select(F.col("sheet_name").alias("_sheet"),
+    files = measured(specs.select(F.col("sheet_name").alias("_sheet"),
                                            F.col("landing_file").alias("_file")))
     return rows.join(files, rows[sheet_col] == files["_sheet"], "left").drop("_sheet")
 

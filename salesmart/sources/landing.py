@@ -43,16 +43,3 @@ def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
             .option("recursiveFileLookup", "true")
             .csv(path))
     return conform_columns(text, schema)
-
-
-# DuckDB statement stating what the round trip returns: an empty string reads back as NULL.
-LANDING_CSV_ROUNDTRIP_SQL = """
-SELECT source_sheet, source_year, source_row_number,
-       nullif(accounting_date, '') AS accounting_date, nullif(receipt_number, '') AS receipt_number,
-       nullif(opened_at, '') AS opened_at, nullif(opened_hour, '') AS opened_hour,
-       nullif(closed_at, '') AS closed_at, nullif(closed_hour, '') AS closed_hour,
-       nullif(dish_name, '') AS dish_name, nullif(category_name, '') AS category_name,
-       nullif(order_type_name, '') AS order_type_name, nullif(dish_qty, '') AS dish_qty,
-       nullif(guest_qty, '') AS guest_qty, nullif(net_amount, '') AS net_amount, loaded_at
-FROM receipt_lines
-"""

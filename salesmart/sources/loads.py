@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.plans.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast
+from salesmart.plans.sizing import measured
 from salesmart.schemas import RAW_SALES
 
 
@@ -19,31 +19,17 @@ def latest_loads(raw: DataFrame) -> DataFrame:
     return raw.groupBy("source_sheet").agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def _load_key() -> F.Column:
-    return F.concat_ws("\u0001", F.col("source_sheet"), F.col("loaded_at").cast("string"))
-
-
-def current_sales_load(raw: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def current_sales_load(raw: DataFrame) -> DataFrame:
     """Rows of the latest load of every sheet, identical rows once.
 
-    The per-sheet latest loads (one row per sheet) are measured first; when
-    there are at most ``limit`` of them, selecting the current rows is a
-    map-side hash-set filter on (sheet, load time), else a semi join. The only
-    shuffle removes identical rows: it hashes on all columns, so it spreads
-    evenly however large one sheet is, and it is an explicit repartition
-    because copies are rare, so a map-side partial distinct would hash every
-    row for almost no reduction.
+    The latest loads (one row per sheet) are matched on sheet and load time as
+    typed values. The shuffle that removes identical rows hashes on all columns,
+    so it spreads evenly however large one sheet is, and it is an explicit
+    repartition because copies are rare, so a map-side partial distinct would
+    hash every row for almost no reduction.
     """
-    latest = latest_loads(raw).where(F.col("source_sheet").isNotNull()
-                                     & F.col("loaded_at").isNotNull())
-    keys = [r[0] for r in latest.select(_load_key()).limit(limit + 1).collect()]
-    if len(keys) <= limit:
-        current = raw.where(_load_key().isin(keys) & F.col("source_sheet").isNotNull()
-                            & F.col("loaded_at").isNotNull())
-    else:
-        current = raw.join(latest, ["source_sheet", "loaded_at"], "left_semi")
-    current = current.select(*raw.columns)
-    return current.repartition(*raw.columns).distinct()
+    current = raw.join(measured(latest_loads(raw)), ["source_sheet", "loaded_at"], "left_semi")
+    return current.select(*raw.columns).repartition(*raw.columns).distinct()
 
 
 VALUE_COLUMNS = tuple(f.name for f in RAW_SALES.fields if f.name != "loaded_at")
@@ -64,7 +50,7 @@ def sheet_load_changes(raw: DataFrame) -> DataFrame:
             .select(*keys, digest.alias("digest"), "copies"))
 
     by_sheet = Window.partitionBy("source_sheet").orderBy("loaded_at")
-    loads = bounded_broadcast(
+    loads = measured(
         raw.select("source_sheet", "loaded_at").distinct()
         .withColumn("previous_loaded_at", F.lag("loaded_at").over(by_sheet))
         .withColumn("next_loaded_at", F.lead("loaded_at").over(by_sheet)))
@@ -96,61 +82,3 @@ def sheet_load_changes(raw: DataFrame) -> DataFrame:
                     F.coalesce("changed_rows", F.lit(0)).cast("bigint").alias("changed_rows"),
                     F.coalesce("removed_rows", F.lit(0)).cast("bigint").alias("removed_rows"),
                     F.col("next_loaded_at").isNull().alias("is_current")))
-
-
-CURRENT_LOAD_CTE = """
-current_load AS (
-    SELECT DISTINCT r.*
-    FROM receipt_lines r
-    JOIN (SELECT source_sheet, max(loaded_at) AS latest
-          FROM receipt_lines GROUP BY source_sheet) m
-      ON r.source_sheet = m.source_sheet AND r.loaded_at = m.latest
-)"""
-
-CURRENT_SALES_LOAD_SQL = f"""
-WITH {CURRENT_LOAD_CTE}
-SELECT * FROM current_load
-"""
-
-_ROW_VALUES = ", ".join(VALUE_COLUMNS)
-_SAME_VALUES = " AND ".join(f"c.{c} IS NOT DISTINCT FROM p.{c}" for c in VALUE_COLUMNS)
-
-SHEET_LOAD_CHANGES_SQL = f"""
-WITH rows AS (
-    SELECT {_ROW_VALUES}, loaded_at, count(*) AS copies
-    FROM receipt_lines GROUP BY ALL
-),
-loads AS (
-    SELECT source_sheet, loaded_at, count(*) AS n_rows, sum(copies - 1) AS doubled,
-           lag(loaded_at) OVER (PARTITION BY source_sheet ORDER BY loaded_at) AS previous_loaded_at,
-           lead(loaded_at) OVER (PARTITION BY source_sheet ORDER BY loaded_at) AS next_loaded_at
-    FROM rows GROUP BY source_sheet, loaded_at
-),
-cur AS (
-    SELECT r.*, l.previous_loaded_at FROM rows r JOIN loads l USING (source_sheet, loaded_at)
-),
-counts AS (
-    SELECT l.source_sheet, l.loaded_at,
-        (SELECT count(*) FROM cur c WHERE c.source_sheet = l.source_sheet AND c.loaded_at = l.loaded_at
-            AND NOT EXISTS (SELECT 1 FROM rows p WHERE p.source_sheet = c.source_sheet
-                            AND p.source_row_number = c.source_row_number
-                            AND p.loaded_at = l.previous_loaded_at)) AS new_rows,
-        (SELECT count(*) FROM cur c JOIN rows p
-            ON p.source_sheet = c.source_sheet AND p.source_row_number = c.source_row_number
-           AND p.loaded_at = c.previous_loaded_at
-         WHERE c.source_sheet = l.source_sheet AND c.loaded_at = l.loaded_at
-           AND NOT ({_SAME_VALUES})) AS changed_rows,
-        (SELECT count(*) FROM rows p WHERE p.source_sheet = l.source_sheet
-            AND p.loaded_at = l.previous_loaded_at
-            AND NOT EXISTS (SELECT 1 FROM rows c WHERE c.source_sheet = p.source_sheet
-                            AND c.source_row_number = p.source_row_number
-                            AND c.loaded_at = l.loaded_at)) AS removed_rows
-    FROM loads l
-)
-SELECT l.source_sheet, l.loaded_at, l.previous_loaded_at,
-       CAST(l.n_rows AS BIGINT) AS rows, CAST(l.doubled AS BIGINT) AS doubled_rows,
-       CAST(c.new_rows AS BIGINT) AS new_rows, CAST(c.changed_rows AS BIGINT) AS changed_rows,
-       CAST(c.removed_rows AS BIGINT) AS removed_rows,
-       l.next_loaded_at IS NULL AS is_current
-FROM loads l JOIN counts c USING (source_sheet, loaded_at)
-"""

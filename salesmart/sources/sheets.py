@@ -19,7 +19,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.plans.sizing import bounded_broadcast
+from salesmart.plans.sizing import measured
 from salesmart.plans.validation import ValidationError
 from salesmart.schemas import PLAN_AVERAGES, RAW_PLAN, RAW_SALES
 
@@ -117,7 +117,7 @@ def _layout(sheet_rows: DataFrame, specs: DataFrame, kind: str,
         header_rows = header_rows.where(F.col("sheet").isin(*sheets))
     positions = [F.array_position("cells", h).cast("int").alias(f"pos_{col}")
                  for h, col in HEADERS_BY_KIND[kind]]
-    return bounded_broadcast(header_rows.select("workbook", "sheet", "source_year", "header_row",
+    return measured(header_rows.select("workbook", "sheet", "source_year", "header_row",
                                                 *positions))
 
 
@@ -184,81 +184,6 @@ def export_time(specs: DataFrame, kind: str) -> dt.datetime:
 
 # DuckDB statements stating what the sheet queries return.
 
-def _sql_list(values) -> str:
-    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
-
-
-_SALES_LIST = _sql_list(h for h, _ in SALES_HEADERS)
-_PLAN_LIST = _sql_list(h for h, _ in PLAN_HEADERS)
-
-VALIDATE_SHEET_HEADERS_SQL = f"""
-WITH rows AS (
-    SELECT r.workbook, r.sheet, r.row_index, r.cells, s.sheet_kind, s.header_row
-    FROM sheet_rows r JOIN sheet_specs s ON s.sheet_name = r.sheet
-),
-per_sheet AS (
-    SELECT workbook, sheet, sheet_kind,
-           max(CASE WHEN row_index = header_row THEN cells END) AS header,
-           bool_or(row_index = header_row) AS header_found
-    FROM rows GROUP BY workbook, sheet, sheet_kind
-),
-expected AS (
-    SELECT *, coalesce(header, CAST([] AS VARCHAR[])) AS h,
-           CASE WHEN sheet_kind = 'sales' THEN {_SALES_LIST}
-                WHEN sheet_kind = 'plan' THEN {_PLAN_LIST} END AS e
-    FROM per_sheet
-),
-checked AS (
-    SELECT workbook, sheet, sheet_kind, header_found,
-           list_filter(e, lambda x: list_position(h, x) IS NULL) AS missing_headers,
-           list_filter(h, lambda x, i: x IS NOT NULL
-                       AND (list_position(e, x) IS NULL OR list_position(h, x) <> i))
-               AS extra_headers
-    FROM expected
-)
-SELECT *, header_found AND (len(missing_headers) = 0 OR sheet_kind = 'plan') AS loadable
-FROM checked
-"""
-
-
-def _export_time_sql(kind: str) -> str:
-    ym = f"(SELECT max(source_year * 100 + source_month) FROM sheet_specs WHERE sheet_kind = '{kind}')"
-    return (f"make_timestamptz(CAST(CASE WHEN {ym} % 100 = 12 THEN {ym} // 100 + 1 "
-            f"ELSE {ym} // 100 END AS BIGINT), CAST(CASE WHEN {ym} % 100 = 12 THEN 1 "
-            f"ELSE {ym} % 100 + 1 END AS BIGINT), 1, 0, 0, 0, 'UTC')")
-
-
-def _ingest_sql(kind: str, headers, select_tail: str) -> str:
-    cells = ",\n       ".join(
-        f"r.cells[list_position(h.header, '{header}')] AS {col}" for header, col in headers)
-    return f"""
-WITH header_rows AS (
-    SELECT r.workbook, r.sheet, s.source_year, s.header_row, r.cells AS header
-    FROM sheet_rows r JOIN sheet_specs s ON s.sheet_name = r.sheet
-    WHERE s.sheet_kind = '{kind}' AND r.row_index = s.header_row
-),
-data AS (
-    SELECT h.sheet, h.source_year, r.row_index,
-       {cells}
-    FROM sheet_rows r JOIN header_rows h ON h.workbook = r.workbook AND h.sheet = r.sheet
-    WHERE r.row_index > h.header_row AND list_bool_or(list_transform(r.cells, lambda c: c IS NOT NULL))
-)
-{select_tail.replace('LOAD_TIME', _export_time_sql(kind))}
-"""
-
-
-INGEST_SALES_SHEETS_SQL = _ingest_sql("sales", SALES_HEADERS, """
-SELECT sheet AS source_sheet, CAST(source_year AS INTEGER) AS source_year,
-       CAST(row_index AS INTEGER) AS source_row_number, """ + ", ".join(c for _, c in SALES_HEADERS)
-    + """, LOAD_TIME AS loaded_at
-FROM data""")
-
-INGEST_PLAN_SHEET_SQL = _ingest_sql("plan", PLAN_HEADERS, """
-SELECT CAST(row_index AS INTEGER) AS source_row_number, """ + ", ".join(c for _, c in PLAN_HEADERS)
-    + ", " + ", ".join(f"CAST(NULL AS VARCHAR) AS {c}" for c in PLAN_AVERAGES) + """,
-       LOAD_TIME AS loaded_at
-FROM data""")
-
 
 def map_sales_headers(df: DataFrame,
                       headers: tuple[tuple[str, str], ...] = SALES_HEADERS) -> DataFrame:

@@ -24,16 +24,6 @@ def conform_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-# DuckDB statement stating what conforming the raw plan rows returns.
-CONFORM_PLAN_COLUMNS_SQL = """
-SELECT CAST(source_row_number AS INTEGER) AS source_row_number, accounting_date,
-       planned_total_amount, restaurant, banquet_own, banquet_cb, aggregator, pickup, delivery,
-       avg_check_restaurant, avg_check_delivery, avg_guest_restaurant, avg_guest_delivery,
-       avg_guest_banquet, loaded_at
-FROM plan_days
-"""
-
-
 def union_sources(dfs: list[DataFrame]) -> DataFrame:
     """Appends frames by column name, keeping duplicates; a column missing
     from one frame is NULL there."""

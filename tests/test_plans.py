@@ -13,14 +13,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_current_load_is_a_map_side_filter_and_one_shuffle(spark, small_tables):
+def test_current_load_is_one_join_and_one_shuffle(spark, small_tables):
     raw = read_table(spark, small_tables, "receipt_lines")
     plan = _plan(current_sales_load(raw))
-    assert "Join" not in plan
-    assert " IN (" in plan.upper() or "INSET" in plan.upper()
+    assert plan.count("LeftSemi") == 1 and "BroadcastHashJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 1
-    fallback = _plan(current_sales_load(raw, limit=1))
-    assert "LeftSemi" in fallback
 
 
 def test_line_fact_needs_no_dimension_join(spark, small_tables):
