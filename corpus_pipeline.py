@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, language, near_duplicates, packing, secret_scan
-from salesmart.llm.shared import read_table, stored
+from salesmart.llm.shared import read_table, small_batches, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that ``lang`` names somewhere; a null ``lang`` is filled in.
 
     Texts without letters and texts unlike every known language go."""
+    small_batches(spark)
     return language.keep_known(docs, language.learn_languages(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
+    small_batches(spark)
     groups = near_duplicates.near_duplicates(docs)
     copies = stored(groups.where(~F.col("kept")).select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -30,18 +32,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of benchmark items."""
+    small_batches(spark)
     clean = decontamination.decontaminate(docs, read_table(spark, folder, "benchmark"))
     return _counted(clean)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with secrets masked."""
+    small_batches(spark)
     return _counted(secret_scan.redact(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents in training sequences."""
-    return packing.pack_documents(docs)
+    small_batches(spark)
+    # The same workers have run the stages before, so they keep fewer words.
+    return packing.pack_documents(docs, most_words=300_000)
 
 
 def _counted(docs: DataFrame) -> DataFrame:

@@ -150,28 +150,30 @@ def item_blocks(items: DataFrame, window: int = WINDOW, most: int = BLOCK_CHARAC
         yield ItemAutomaton([tuple(r) for r in share.collect()], window)
 
 
-def with_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+def with_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, then=None) -> DataFrame:
     """``docs`` with ``hits``: a struct of the number of words (``n_words``), the hit
     spans of words (``spans``, each [start, end)) and the sorted ``items`` found.
 
     A null text or one without words has no hits, and items without words are
     never found. Rows that repeat an ``item_id`` count as parts of one item.
-    A column of ``docs`` that is named ``hits`` is replaced.
+    A column of ``docs`` that is named ``hits`` is replaced. ``then`` alters each
+    record batch once its hits are complete, in the same pass.
     """
     kind = "struct<n_words: bigint, spans: array<array<bigint>>, items: array<string>>"
     out = docs.withColumn("hits", F.lit(None).cast(kind))
     automatons = item_blocks(items, window)
     current = next(automatons)
     while current is not None:
+        following = next(automatons, None)
         shared = docs.sparkSession.sparkContext.broadcast(current)
-        out = out.mapInArrow(_matched(shared), out.schema)
-        current = next(automatons, None)
-        if current is not None:
+        out = out.mapInArrow(_matched(shared, None if following else then), out.schema)
+        if following:
             out = stored(out, "hits")
+        current = following
     return out
 
 
-def _matched(shared):
+def _matched(shared, then):
     def run(batches):
         for batch in batches:
             found = []
@@ -183,7 +185,8 @@ def _matched(shared):
                     names |= set(before["items"])
                 found.append({"n_words": len(own), "spans": spans, "items": sorted(names)})
             at = batch.schema.get_field_index("hits")
-            yield batch.set_column(at, "hits", pa.array(found, batch.schema.field(at).type))
+            batch = batch.set_column(at, "hits", pa.array(found, batch.schema.field(at).type))
+            yield then(batch) if then else batch
 
     return run
 
@@ -221,17 +224,16 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     Words of hit spans are cut out of ``text`` with what stands between them. A
     document goes altogether when more than ``most_covered`` of its words are hit.
     """
-    def run(batches):
-        for batch in batches:
-            texts = [_without(t.as_py(), h["spans"]) if h["spans"] else t.as_py()
-                     for t, h in zip(batch["text"], batch["hits"].to_pylist())]
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type))
-
-    found = with_hits(docs, items, window)
-    covered = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
-    return (found.where(covered <= F.lit(most_covered) * F.col("hits.n_words"))
-            .mapInArrow(run, found.schema).select(*docs.columns))
+    def cut(batch):
+        hits = batch["hits"].to_pylist()
+        kept = [sum(b - a for a, b in h["spans"]) <= most_covered * h["n_words"] for h in hits]
+        texts = [_without(t.as_py(), h["spans"]) if k and h["spans"] else t.as_py()
+                 for t, h, k in zip(batch["text"], hits, kept)]
+        at = batch.schema.get_field_index("text")
+        return batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).filter(
+            pa.array(kept, pa.bool_()))
+
+    return with_hits(docs, items, window, cut).select(*docs.columns)
 
 
 def _without(text: str, spans: list[list[int]]) -> str:

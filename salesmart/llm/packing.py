@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from salesmart.llm.tokens import encoder
+from salesmart.llm.tokens import MOST_WORDS, encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -94,7 +94,8 @@ def pack(pieces: Iterator[tuple[int, int, int]], capacity: int
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None,
-                   capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+                   capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
+                   most_words: int = MOST_WORDS) -> DataFrame:
     """One row for each piece of a document in a sequence.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. A null or
@@ -103,13 +104,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None,
     is a ``tokenizers`` file, by default the 49k word vocabulary in the folder
     that TOKENIZER_DIR names where the task runs. ``ids_crc32`` covers the
     piece's ids as little-endian 32-bit integers; ``sequence_id`` holds the task
-    in its upper bits, so sequences of different tasks never meet.
+    in its upper bits, so sequences of different tasks never meet. ``most_words``
+    bounds the words whose ids a worker keeps: fewer take less memory and more time.
     """
     schema = pa.schema([pa.field(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
 
     def run(batches):
         task = TaskContext.get().partitionId() << 33
-        tokens = encoder(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+        tokens = encoder(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json",
+                         most_words)
         ids: dict[int, tuple[int | None, np.ndarray, int]] = {}
 
         def documents():

@@ -33,6 +33,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Lets Spark hand Python at most so many rows at once, from now on.
+
+    Whole texts are long: the usual 10,000 rows are copied several times on their
+    way to Python and would take much of an executor's memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def remainder(column: str, parts: int) -> Column:
     """crc32 of a column's text, modulo ``parts``: a split that never changes."""
     return F.crc32(F.col(column).cast("string")) % parts

@@ -22,6 +22,8 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: A space that is not followed by a word's first character.
 LOOSE_SPACE = re.compile(r" (?!\S)")
 WORD_START = re.compile(r"(?= \S)")
+#: Words whose ids a worker keeps: some 250 MB.
+MOST_WORDS = 1_500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -47,7 +49,7 @@ class Words(dict):
 class WordEncoder:
     """Ids of texts, with what is known of words kept between texts."""
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = MOST_WORDS):
         """``most_words``: when so many words are kept, all are forgotten."""
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
@@ -103,6 +105,6 @@ def _spaced(text: str) -> list[str]:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, most_words: int = MOST_WORDS) -> WordEncoder:
     """One encoder for each file and worker process."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
