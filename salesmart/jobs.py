@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from pyspark.sql import types as T
 
 from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
 from salesmart.plans import catalog, warehouse
+from salesmart.plans.sizing import measured
 from salesmart.plans.store import MONTH, TableStore, read_date_range
 from salesmart.plans.validation import ValidationError, require_unique
-from salesmart.schemas import RAW_PLAN, RAW_SALES
+from salesmart.schemas import RAW_PLAN, RAW_SALES, TABLES
 from salesmart.session import checkpoint_dir, warehouse_root
 from salesmart.sources import ingest, loads, sheets
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
@@ -29,6 +31,9 @@ from salesmart.sources.tables import conform_columns, read_table
 from salesmart.streaming import current_load
 from salesmart.streaming.results import BatchResults
 
+log = logging.getLogger(__name__)
+SERVING = "serving.daily_plan_fact"
+
 
 def _raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "receipt_lines")
@@ -42,6 +47,11 @@ def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stg_sales_lines(_current(spark, tables_dir))
 
 
+def _stored_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging computed once, for jobs that read it several times."""
+    return measured(_staging(spark, tables_dir))
+
+
 def _typed_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.typed_plan_days(read_table(spark, tables_dir, "plan_days"))
 
@@ -113,13 +123,15 @@ def receipt_date_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zero_version_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exclusion flag of every receipt version."""
     versions = staging.receipt_versions(staging.keyed_lines(_current(spark, tables_dir)))
-    return staging.zero_version_flags(versions, staging.receipt_date_stats(versions))
+    return staging.zero_version_flags(versions)
 
 
 def staging_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging table, written whole; fails on a repeated line id."""
-    stored = TableStore.for_session(spark).write(_staging(spark, tables_dir), "stg.sales_lines")
+    store = TableStore.for_session(spark)
+    stored = store.write(_staging(spark, tables_dir), "stg.sales_lines")
     require_unique(stored, ["receipt_line_id"], "stg.sales_lines")
+    store.commit(["stg.sales_lines"])
     return stored
 
 
@@ -137,7 +149,7 @@ def typed_plan_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_daily_plan_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plan fact, written by month."""
-    return TableStore.for_session(spark).write(_plan_fact(spark, tables_dir),
+    return TableStore.for_session(spark).replace(_plan_fact(spark, tables_dir),
                                                "dwh.fact_daily_plan_channel", by_month=True)
 
 
@@ -159,7 +171,7 @@ def plan_channel_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star schema
 
 def _write_dim(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return TableStore.for_session(spark).write(df, table)
+    return TableStore.for_session(spark).replace(df, table)
 
 
 def dim_order_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,13 +196,13 @@ def dim_modifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_receipt_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The line fact, written by month; fails on a kept line without a date."""
-    return TableStore.for_session(spark).write(_fact_line(spark, tables_dir),
+    return TableStore.for_session(spark).replace(_fact_line(spark, tables_dir),
                                                "dwh.fact_receipt_line", by_month=True)
 
 
 def fact_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receipt fact, written by month."""
-    return TableStore.for_session(spark).write(star.fact_receipt(_fact_line(spark, tables_dir)),
+    return TableStore.for_session(spark).replace(star.fact_receipt(_fact_line(spark, tables_dir)),
                                                "dwh.fact_receipt", by_month=True)
 
 
@@ -203,7 +215,7 @@ def daily_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_plan_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily plan-versus-actual mart, written by month."""
-    return TableStore.for_session(spark).write(_mart(spark, tables_dir), "mart.daily_plan_fact",
+    return TableStore.for_session(spark).replace(_mart(spark, tables_dir), "mart.daily_plan_fact",
                                                by_month=True)
 
 
@@ -233,7 +245,7 @@ def check_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine checks stamped with the input's as-of time, written whole."""
     results = quality.check_results(_staging(spark, tables_dir), _specs(spark, tables_dir),
                                     _as_of(spark, tables_dir))
-    return TableStore.for_session(spark).write(results, "dq.check_results")
+    return TableStore.for_session(spark).replace(results, "dq.check_results")
 
 
 def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +257,9 @@ def check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _single_check(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return quality.run_checks(_staging(spark, tables_dir), _specs(spark, tables_dir),
+        by_month = name == "sales_rows_outside_expected_month"
+        return quality.run_checks(_staging(spark, tables_dir),
+                                  _specs(spark, tables_dir) if by_month else None,
                                   (quality.CHECKS_BY_NAME[name],))
     job.__name__ = f"check_{name}"
     job.__doc__ = f"The {name} check: one row, failed lines counted on staging."
@@ -266,18 +280,18 @@ check_excluded_zero_versions = _single_check("excluded_zero_versions")
 def receipt_multi_accounting_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of receipts spanning several dates, written whole."""
     detail = quality.receipt_multi_accounting_date(_staging(spark, tables_dir))
-    return TableStore.for_session(spark).write(detail, "dq.receipt_multi_accounting_date")
+    return TableStore.for_session(spark).replace(detail, "dq.receipt_multi_accounting_date")
 
 
 def modifier_dish_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose dish field holds a modifier, written whole."""
     detail = quality.modifier_dish_lines(_staging(spark, tables_dir))
-    return TableStore.for_session(spark).write(detail, "dq.modifier_dish_lines")
+    return TableStore.for_session(spark).replace(detail, "dq.modifier_dish_lines")
 
 
 def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension members differing only by case or white space."""
-    stg = _staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir)
     return quality.dimension_name_variants({
         "order_type": (star.dim_order_type(stg), "order_type_name"),
         "category": (star.dim_category(stg), "category_name"),
@@ -290,7 +304,7 @@ def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sales_by_order_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, lines and receipts per date and order type."""
-    stg = _staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir)
     return analytics.daily_sales_by_order_type(star.fact_receipt_line(stg),
                                                star.dim_order_type(stg))
 
@@ -307,19 +321,19 @@ def daily_line_type_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dish_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu performance per dish and month."""
-    stg = _staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir)
     return analytics.dish_sales_by_month(star.fact_receipt_line(stg), star.dim_dish(stg))
 
 
 def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category mix of kept sales per month."""
-    stg = _staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir)
     return analytics.category_sales_by_month(star.fact_receipt_line(stg), star.dim_category(stg))
 
 
 def receipt_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: lines, receipts, numbers, reused numbers and keyless lines."""
-    return analytics.receipt_key_profile(_staging(spark, tables_dir))
+    return analytics.receipt_key_profile(_stored_staging(spark, tables_dir))
 
 
 def receipt_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,13 +364,21 @@ def serving_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.serving_projection(_mart(spark, tables_dir))
 
 
+def _publish(spark: SparkSession, store: TableStore, mart: DataFrame, published_at) -> DataFrame:
+    """Makes ``mart`` the content of the catalog's table ``serving.daily_plan_fact``.
+    The number of rows written is logged and kept in the commit record."""
+    stored, written = serving.publish_mart(mart, store.path(SERVING), published_at)
+    store.commit([SERVING], written)
+    catalog.create_layers(spark, store, [SERVING])
+    log.info("%s: %d rows written", SERVING, written)
+    return stored
+
+
 def publish_serving_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publishes the mart as a new serving copy stamped with the input's as-of
-    time and returns the published rows in date order."""
-    store = TableStore.for_session(spark)
-    stored, _ = serving.publish_mart(_mart(spark, tables_dir), store.path("serving.daily_plan_fact"),
-                                     _as_of(spark, tables_dir))
-    return stored.orderBy("accounting_date")
+    """Replaces the serving table by the mart, stamped with the input's as-of
+    time, and returns the published rows in date order."""
+    return _publish(spark, TableStore.for_session(spark), _mart(spark, tables_dir),
+                    _as_of(spark, tables_dir)).orderBy("accounting_date")
 
 
 # Ingest and landing files
@@ -390,8 +412,8 @@ def landing_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sales rows written as landing CSV (one folder per sheet) and read back."""
     store = TableStore.for_session(spark)
     path = store.path("landing.sales_lines")
-    write_landing_csv(_raw_sales(spark, tables_dir), path, by="source_sheet")
-    return read_landing_csv(spark, path, RAW_SALES)
+    columns = write_landing_csv(_raw_sales(spark, tables_dir), path, by="source_sheet")
+    return read_landing_csv(spark, path, RAW_SALES, columns)
 
 
 # Constraint reports
@@ -399,8 +421,8 @@ def landing_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _warehouse_frames(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Every table the build derives, lazily and without build-stopping
     assertions, keyed by the names the constraint reports use."""
-    current = _current(spark, tables_dir)
-    stg = staging.stg_sales_lines(current)
+    current = measured(_current(spark, tables_dir))
+    stg = measured(staging.stg_sales_lines(current))
     typed_plan = plan.typed_plan_days(read_table(spark, tables_dir, "plan_days"), strict=False)
     plan_fact = plan.fact_daily_plan_channel(typed_plan)
     fact_line = star.fact_receipt_line(stg, strict=False)
@@ -458,7 +480,7 @@ def workbooks_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = warehouse.build_warehouse(raw_sales, raw_plan, specs, store, loaded_at,
                                        current_only=False)
     mart = tables["mart.daily_plan_fact"]
-    serving.publish_mart(mart, store.path("serving.daily_plan_fact"), loaded_at)
+    _publish(spark, store, mart, loaded_at)
     return mart
 
 
@@ -470,8 +492,8 @@ def warehouse_schema_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = warehouse.build_warehouse(
         _raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"),
         _specs(spark, tables_dir), store, _as_of(spark, tables_dir))
-    catalog.create_layers(spark, store, sorted(tables))
-    return catalog.schema_catalog(spark, {n: spark.table(n) for n in sorted(tables)})
+    catalog.register_all(spark, store, sorted(tables))
+    return catalog.schema_catalog(spark, {n: spark.table(n) for n in sorted(TABLES)})
 
 
 def _last_sales_month(spark: SparkSession, tables_dir: str) -> tuple[dt.date, dt.date]:
@@ -496,7 +518,7 @@ def fact_lines_for_date_range(spark: SparkSession, tables_dir: str,
         default_start, default_end = _last_sales_month(spark, tables_dir)
         start, end = start or default_start, end or default_end
     store = TableStore.for_session(spark)
-    stored = store.write(_fact_line(spark, tables_dir), "dwh.fact_receipt_line", by_month=True)
+    stored = store.replace(_fact_line(spark, tables_dir), "dwh.fact_receipt_line", by_month=True)
     return read_date_range(spark, store.path("dwh.fact_receipt_line"), stored.schema, start, end)
 
 
@@ -505,7 +527,7 @@ def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales days and date span per stored month."""
     store = TableStore.for_session(spark)
     mart = _mart(spark, tables_dir)
-    store.write(mart, "mart.daily_plan_fact", by_month=True)
+    store.replace(mart, "mart.daily_plan_fact", by_month=True)
     schema = T.StructType([*mart.schema.fields, T.StructField(MONTH, T.StringType())])
     stored = spark.read.schema(schema).parquet(store.path("mart.daily_plan_fact"))
     return (stored.groupBy(MONTH)

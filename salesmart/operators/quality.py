@@ -79,10 +79,11 @@ def with_expected_month(stg: DataFrame, specs: DataFrame) -> DataFrame:
     return stg.join(months, "source_sheet", "left")
 
 
-def run_checks(stg: DataFrame, specs: DataFrame,
+def run_checks(stg: DataFrame, specs: DataFrame | None,
                checks: tuple[Check, ...] = CHECKS) -> DataFrame:
-    """One row per check: ``check_name``, ``severity``, ``failed_rows``, ``comment``."""
-    counts = with_expected_month(stg, specs).agg(
+    """One row per check: ``check_name``, ``severity``, ``failed_rows``, ``comment``.
+    Only the check of the expected month needs ``specs``."""
+    counts = (stg if specs is None else with_expected_month(stg, specs)).agg(
         *[c.count().alias(f"c{i}") for i, c in enumerate(checks)])
     rows = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
                               F.lit(c.severity).alias("severity"),
@@ -145,13 +146,15 @@ def duplicate_keys(tables: dict[str, DataFrame],
 def orphan_keys(tables: dict[str, DataFrame],
                 references: tuple[tuple[str, str, str, str], ...]) -> DataFrame:
     """One row per reference (child table, column, parent table, parent id):
-    child rows whose non-NULL value has no parent row; NULL passes."""
+    child rows whose non-NULL value has no parent row; NULL passes.
+    Rows are counted per value first, so a value that most rows share joins once."""
     parts = []
     for child, column, parent, parent_id in references:
         ids = tables[parent].select(F.col(parent_id).alias(column))
-        orphans = (tables[child].select(column).where(F.col(column).isNotNull())
+        orphans = (tables[child].where(F.col(column).isNotNull())
+                   .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
                    .join(ids, column, "left_anti"))
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+        parts.append(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows")).select(
             F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
             F.lit(parent).alias("parent_table"), "orphan_rows"))
     return _union(parts)
@@ -185,9 +188,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-# DuckDB statements stating what the quality queries return.
-
-
 # Warehouse constraints, by the table names the reports use.
 
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {

@@ -26,15 +26,27 @@ def create_layers(spark: SparkSession, store: TableStore, tables: list[str]) ->
                                   schema=schema, description=spec.description)
 
 
+def register_all(spark: SparkSession, store: TableStore, built: list[str]) -> None:
+    """Registers every warehouse table: the ``built`` ones of this run, the others
+    in their newest copy, or empty where they have none yet."""
+    create_layers(spark, store, built)
+    for name in sorted(set(TABLES) - set(built)):
+        newest = TableStore.latest_run(spark, store.root, name)
+        if newest is None:
+            store.write(spark.createDataFrame([], TABLES[name].schema), name)
+        create_layers(spark, newest or store, [name])
+
+
 def schema_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per column of every registered table: layer, table, position,
-    column, type, whether it is required, the table's description and rows."""
+    """One row per column of every registered table as the catalog has it: layer,
+    table, position, column, type, whether it is required, description and rows."""
     meta = []
     for name in tables:
-        spec = TABLES[name]
-        for pos, f in enumerate(spec.schema.fields, start=1):
+        spec, description = TABLES[name], spark.catalog.getTable(name).description
+        own = [f for f in spark.table(name).schema.fields if f.name != MONTH]
+        for pos, f in enumerate(own, start=1):
             meta.append((spec.layer, spec.name, pos, f.name, f.dataType.simpleString(),
-                         f.name in spec.required, spec.description))
+                         f.name in spec.required, description))
     columns = spark.createDataFrame(meta, "layer string, table_name string, position int, "
                                           "column_name string, data_type string, "
                                           "required boolean, description string")

@@ -7,6 +7,11 @@ complete copy, a stopped run leaves the previous copy untouched, and no month
 of an earlier run can survive into a later one. Removing old runs is a retention
 decision left to the operator of the storage.
 
+A table's copy counts once it is committed: a whole build commits its tables
+together at its end, a job that writes one table commits that one.
+``latest_run`` finds the newest copy, ``every_run`` the rows of all of them, for
+a table that accumulates loads.
+
 Facts and the mart are laid out by ``accounting_month`` (``YYYY-MM``), and
 ``read_date_range`` adds the month predicate so a date range reads only the
 month folders it touches (a filter on the date alone prunes no folder).
@@ -17,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +31,7 @@ from salesmart.functions import accounting_month
 from salesmart.session import warehouse_root
 
 MONTH = "accounting_month"
+COMMITS = "run_id string, table_name string, path string, written long"
 
 
 def new_run_id() -> str:
@@ -59,23 +66,49 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def commit(self, tables: list[str]) -> None:
-        """Records this run as complete; ``latest_run`` then returns it."""
-        rows = [(self.run_id, t, self.path(t)) for t in tables]
-        (self.spark.createDataFrame(rows, "run_id string, table_name string, path string")
-         .coalesce(1).write.mode("errorifexists").json(f"{self.root}/_runs/run={self.run_id}"))
-
-    @classmethod
-    def latest_run(cls, spark: SparkSession, root: str) -> TableStore | None:
-        """The store of the newest committed run under ``root``, if any."""
+    def replace(self, df: DataFrame, table: str, by_month: bool = False) -> DataFrame:
+        """Writes ``df`` as ``table`` and commits it as the newest copy."""
+        stored = self.write(df, table, by_month)
+        self.commit([table])
+        return stored
+
+    def commit(self, tables: list[str], written: int | None = None) -> None:
+        """Records this run's copies of ``tables`` as complete, and how many rows
+        were written where that is known."""
+        rows = [(self.run_id, t, self.path(t), written) for t in tables]
+        (self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("errorifexists")
+         .json(f"{self.root}/_runs/run={self.run_id}-{uuid.uuid4().hex[:8]}"))
+
+    @staticmethod
+    def commits(spark: SparkSession, root: str) -> DataFrame:
+        """One row for each committed copy of a table under ``root``."""
         try:
-            runs = spark.read.schema("run_id string").json(f"{root.rstrip('/')}/_runs")
-            row = runs.agg(F.max("run_id").alias("run_id")).first()
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return None
+            return (spark.read.schema(COMMITS).option("recursiveFileLookup", "true")
+                    .json(f"{root.rstrip('/')}/_runs"))
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return spark.createDataFrame([], COMMITS)
             raise
-        return None if row is None or row["run_id"] is None else cls(spark, root, row["run_id"])
+
+    @classmethod
+    def latest_run(cls, spark: SparkSession, root: str, table: str | None = None
+                   ) -> TableStore | None:
+        """The store of the newest run that committed ``table`` (by default: any
+        table) under ``root``, if there is one."""
+        runs = cls.commits(spark, root)
+        if table is not None:
+            runs = runs.where(F.col("table_name") == table)
+        newest = runs.agg(F.max("run_id")).first()[0]
+        return None if newest is None else cls(spark, root, newest)
+
+    @classmethod
+    def every_run(cls, spark: SparkSession, root: str, table: str, schema: T.StructType
+                  ) -> DataFrame:
+        """The rows of all committed copies of ``table``, one copy for each load."""
+        own = cls.commits(spark, root).where(F.col("table_name") == table)
+        paths = [r["path"] for r in own.select("path").distinct().collect()]
+        return (spark.read.schema(schema).parquet(*paths) if paths
+                else spark.createDataFrame([], schema))
 
     def read(self, table: str, schema=None) -> DataFrame:
         reader = self.spark.read
@@ -87,9 +120,9 @@ class TableStore:
 def write_by_month(df: DataFrame, path: str) -> None:
     """Writes rows into one folder per accounting month of a new path.
 
-    No repartition by month: each task writes the months it holds, so a busy
-    month is spread over many files and tasks instead of one."""
-    (df.withColumn(MONTH, accounting_month("accounting_date"))
+    Rows are gathered by month first, so a month has few files however many tasks
+    made its rows; adaptive execution splits a busy month over several tasks."""
+    (df.withColumn(MONTH, accounting_month("accounting_date")).hint("rebalance", F.col(MONTH))
      .write.mode("errorifexists").partitionBy(MONTH).parquet(path))
 
 

@@ -3,7 +3,8 @@
 Sheets become landing CSVs (one folder per configured landing file), which are
 read back by header as text and written to the raw tables: sales rows are
 appended (the raw sales table accumulates loads, each run adding its own
-folder), the raw plan table is replaced by this run's rows.
+folder, and ``TableStore.every_run`` reads them all), the raw plan table is
+replaced by this run's rows.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ def load_sales(spark: SparkSession, store: TableStore, sheet_rows: DataFrame, sp
     loaded_at = loaded_at or export_time(specs, "sales")
     rows = ingest_sales_sheets(sheet_rows, specs, loaded_at)
     landing = store.path("landing.sales")
-    write_landing_csv(_landing_names(rows, specs, "source_sheet"), landing, by="_file")
-    raw = read_landing_csv(spark, landing, RAW_SALES)
-    return store.write(raw, "raw.sales_lines")
+    columns = write_landing_csv(_landing_names(rows, specs, "source_sheet"), landing, by="_file")
+    raw = read_landing_csv(spark, landing, RAW_SALES, columns)
+    return store.replace(raw, "raw.sales_lines")
 
 
 def load_plan(spark: SparkSession, store: TableStore, sheet_rows: DataFrame, specs: DataFrame,
@@ -45,6 +46,6 @@ def load_plan(spark: SparkSession, store: TableStore, sheet_rows: DataFrame, spe
     loaded_at = loaded_at or export_time(specs, "plan")
     rows = ingest_plan_sheet(sheet_rows, specs, loaded_at, keep_sheet=True)
     landing = store.path("landing.plan")
-    write_landing_csv(_landing_names(rows, specs, "source_sheet"), landing, by="_file")
-    raw = read_landing_csv(spark, landing, RAW_PLAN)
-    return store.write(raw, "raw.daily_plan")
+    columns = write_landing_csv(_landing_names(rows, specs, "source_sheet"), landing, by="_file")
+    raw = read_landing_csv(spark, landing, RAW_PLAN, columns)
+    return store.replace(raw, "raw.daily_plan")

@@ -22,9 +22,10 @@ _CSV = {
 }
 
 
-def write_landing_csv(df: DataFrame, path: str, by: str | None = None) -> None:
+def write_landing_csv(df: DataFrame, path: str, by: str | None = None) -> list[str]:
     """Writes ``df`` as headed CSV into the new folder ``path``; with ``by``,
-    one CSV folder per value of that column (the column stays in the files)."""
+    one CSV folder per value of that column (the column stays in the files).
+    Returns the columns of the files, in order."""
     writer = df
     if by is not None:
         writer = df.withColumn("landing_file", df[by])
@@ -33,13 +34,18 @@ def write_landing_csv(df: DataFrame, path: str, by: str | None = None) -> None:
     if by is not None:
         w = w.partitionBy("landing_file")
     w.csv(path)
+    return df.columns
 
 
-def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType,
+                     columns: list[str] | None = None) -> DataFrame:
     """Reads landing CSV files by header name, every column as text, and
-    conforms them to ``schema`` (missing columns NULL, extras dropped, types cast)."""
-    text = (spark.read.options(**_CSV).option("multiLine", "true")
-            .option("inferSchema", "false")
-            .option("recursiveFileLookup", "true")
-            .csv(path))
-    return conform_columns(text, schema)
+    conforms them to ``schema`` (missing columns NULL, extras dropped, types cast).
+
+    ``columns`` are those that ``write_landing_csv`` returned. They must be given
+    where there may be no rows, as Spark then writes no file to take a header from."""
+    reader = (spark.read.options(**_CSV).option("multiLine", "true")
+              .option("recursiveFileLookup", "true"))
+    if columns is not None:
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return conform_columns(reader.csv(path), schema)

@@ -40,14 +40,13 @@ def sheet_load_changes(raw: DataFrame) -> DataFrame:
     removed row numbers against the sheet's previous load.
 
     Rows are compared through a SHA-256 digest of all their values (NULL and
-    ``''`` digest differently), so the full outer join between consecutive
-    loads moves one narrow record per row.
+    ``''`` digest differently), taken where the row is read, so every shuffle
+    moves one narrow record per row.
     """
     keys = ["source_sheet", "source_row_number", "loaded_at"]
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in VALUE_COLUMNS])), 256)
-    rows = (raw.repartition(*RAW_SALES.fieldNames()).groupBy(*RAW_SALES.fieldNames())
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .select(*keys, digest.alias("digest"), "copies"))
+    rows = (raw.select(*keys, digest.alias("digest")).groupBy(*keys, "digest")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
     by_sheet = Window.partitionBy("source_sheet").orderBy("loaded_at")
     loads = measured(

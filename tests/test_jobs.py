@@ -6,8 +6,14 @@ import time
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from salesmart import jobs
-from salesmart.schemas import RAW_SALES
+from salesmart.operators.quality import orphan_keys
+from salesmart.plans.store import TableStore, write_by_month
+from salesmart.schemas import RAW_PLAN, RAW_SALES
+from salesmart.session import warehouse_root
+from salesmart.sources.landing import read_landing_csv, write_landing_csv
 from salesmart.sources.loads import current_sales_load, sheet_load_changes
 
 UTC = dt.timezone.utc
@@ -59,3 +65,67 @@ def test_streams_read_folders_and_resume(spark, tmp_path):
         found = jobs.stream_current_sales_load(spark, str(tmp_path)).collect()
         assert [r["net_amount"] for r in found] == ["11"]
     assert [r["fact_amount"] for r in jobs.stream_daily_actuals(spark, str(tmp_path)).collect()] == [11]
+
+
+def newest(spark, table):
+    return TableStore.latest_run(spark, warehouse_root(spark), table)
+
+
+def test_a_written_table_is_its_newest_copy(spark, small_tables):
+    rows = jobs.dim_category(spark, small_tables)
+    found = newest(spark, "dwh.dim_category").read("dwh.dim_category")
+    assert found.count() == rows.count() > 0 and found.exceptAll(rows).count() == 0
+
+
+def test_sales_loads_accumulate_and_the_plan_is_replaced(spark, small_tables, tmp_path):
+    before, root = warehouse_root(spark), str(tmp_path)
+    spark.conf.set("salesmart.warehouse.dir", root)
+    try:
+        assert newest(spark, "raw.sales_lines") is None
+        assert TableStore.every_run(spark, root, "raw.sales_lines", RAW_SALES).count() == 0
+        for _ in range(2):
+            sales = jobs.ingest_sales_sheets(spark, small_tables).count()
+            plan = jobs.ingest_plan_sheet(spark, small_tables).count()
+        loads = TableStore.every_run(spark, root, "raw.sales_lines", RAW_SALES)
+        assert loads.count() == 2 * sales > 0
+        assert newest(spark, "raw.daily_plan").read("raw.daily_plan", RAW_PLAN).count() == plan > 0
+    finally:
+        spark.conf.set("salesmart.warehouse.dir", before)
+
+
+def test_publishing_replaces_the_serving_table(spark, small_tables):
+    for _ in range(2):
+        rows = jobs.publish_serving_mart(spark, small_tables).count()
+    assert spark.table("serving.daily_plan_fact").count() == rows > 0
+    commits = TableStore.commits(spark, warehouse_root(spark)).where("written is not null")
+    assert {r["written"] for r in commits.collect()} == {rows}
+
+
+def test_catalog_has_every_layer(spark, small_tables):
+    listed = jobs.warehouse_schema_catalog(spark, small_tables).collect()
+    assert {r["layer"] for r in listed} == {"raw", "stg", "dwh", "dq", "mart", "serving"}
+    raw = [r for r in listed if (r["layer"], r["table_name"]) == ("raw", "sales_lines")]
+    assert len(raw) == len(RAW_SALES.fields) and raw[0]["description"].startswith("Receipt lines")
+
+
+def test_a_sheet_without_rows_lands_as_no_rows(spark, tmp_path):
+    columns = write_landing_csv(lines(spark).withColumn("file", F.lit("x")), str(tmp_path / "csv"),
+                                by="file")
+    assert read_landing_csv(spark, str(tmp_path / "csv"), RAW_SALES, columns).count() == 0
+
+
+def test_orphans_are_counted_by_line(spark):
+    tables = {"line": spark.createDataFrame([("a",)] * 5 + [("b",)] * 3 + [("c",), (None,)], "k string"),
+              "dim": spark.createDataFrame([("a",)], "id string"),
+              "all": spark.createDataFrame([("a",), ("b",), ("c",)], "id string")}
+    found = orphan_keys(tables, (("line", "k", "dim", "id"), ("line", "k", "all", "id"))).collect()
+    assert [r["orphan_rows"] for r in found] == [4, 0]
+
+
+def test_a_month_has_few_files(spark, tmp_path):
+    days = spark.range(2000, numPartitions=20).select(
+        F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 59).cast("int")).alias("accounting_date"))
+    write_by_month(days, str(tmp_path / "days"))
+    for month in ("2025-01", "2025-02"):
+        files = os.listdir(tmp_path / "days" / f"accounting_month={month}")
+        assert sum(f.endswith(".parquet") for f in files) == 1

@@ -66,11 +66,11 @@ def test_scan_is_pruned_to_needed_columns(spark, small_tables):
     assert "ReadSchema: struct<source_sheet:string,loaded_at:timestamp>" in plan
 
 
-def test_staging_at_scale_joins_versions_by_shuffle_without_windows(spark, small_tables):
+def test_staging_at_scale_joins_versions_by_shuffle_without_windows_over_lines(spark, small_tables):
     """With broadcasts off, as when the version table outgrows the threshold,
     lines meet their version flags in a sort-merge join on (receipt, date),
-    which adaptive execution can split when one receipt is hot; no window
-    partitions by receipt."""
+    which adaptive execution can split when one receipt is hot. Windows see
+    versions (one row per receipt and date) only, never lines."""
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -81,7 +81,9 @@ def test_staging_at_scale_joins_versions_by_shuffle_without_windows(spark, small
             ["source_sheet", "loaded_at"], "left_semi").select(*raw.columns).distinct())
         plan = _plan(stg)
         assert "SortMergeJoin [receipt_nk" in plan
-        assert "Window" not in plan
+        assert plan.count("SortMergeJoin [receipt_nk") == 1
+        windows, versions = plan.split("Window [", 1)[1].split("Aggregate(keys=[receipt_nk", 1)
+        assert "dish_name" not in windows and "Window" not in versions
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
