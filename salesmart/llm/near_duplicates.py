@@ -13,7 +13,8 @@ A document's set holds its distinct shingles of a few words. The steps:
 4. Candidates are confirmed on their full sets, and links joined to components.
 5. Crowded buckets that still hold several components are compared again, every
    member outside the largest component against all: first with its likeliest
-   partners, then with all that may reach the limit.
+   partners, then with all that may reach the limit. By then only confirmed links
+   join groups, as a hub that seemed alike may have failed on the full sets.
 
 Two classes are compared in the first band they share only.
 
@@ -41,15 +42,15 @@ BANDS, ROWS = 20, 3
 SAMPLES, SKETCH_BITS = 1024, 2048
 #: A pair is a candidate from so much below the limit on: four standard errors.
 SLACK = 0.055
-#: Pairs so much above the limit count as linked when hubs are chosen.
+#: Pairs so much above the limit count as linked while hubs are chosen.
 SURE = 0.04
 #: Buckets up to this size compare all their pairs.
 SMALL = 8
 #: Members of a crowded bucket that one task compares at once.
 BLOCK = 2000
-#: Candidates beside hubs that a member of a crowded bucket has in each repeat;
-#: None: all there are.
-PARTNERS = (0, 16, None)
+#: For each repeat over crowded buckets: whether hubs are chosen, and how many other
+#: candidates a member has (None: all there are). The last one must leave none out.
+REPEATS = ((True, 0), (True, 16), (False, 16), (False, None))
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -335,12 +336,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     crowded = members.where(F.col("n") > SMALL).drop("n")
 
     checked = label = None
-    for partners in PARTNERS:
+    for hubs, partners in REPEATS:
         own = crowded.withColumn("component", F.col("node")) if label is None else (
             crowded.join(label, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
         found = _blocks(own, checked is None).groupBy("band", "key", "i", "j").applyInPandas(
-            _compare(low, sure, partners), "a binary, b binary")
+            _compare(low, sure if hubs else np.inf, partners), "a binary, b binary")
         new = stored((found.union(pairs) if checked is None else
                       found.join(checked, ["a", "b"], "left_anti")).distinct(), "pairs")
         checked = new if checked is None else checked.union(new)

@@ -5,6 +5,7 @@ import re
 import string
 
 import numpy as np
+import pandas as pd
 
 from salesmart.llm import near_duplicates as nd
 
@@ -47,6 +48,23 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == expected(rows, 4)
 
 
+def test_last_repeat_leaves_out_no_pair_of_different_components():
+    rng = np.random.default_rng(7)
+    base = rng.integers(0, 1 << 63, 1000, dtype=np.uint64)
+    sets = [np.unique(np.concatenate((base, rng.integers(0, 1 << 63, 20, dtype=np.uint64))))
+            for _ in range(10)]
+    keys = np.arange(nd.BANDS, dtype=np.int64).tobytes()
+    block = pd.DataFrame({
+        "band": 0, "node": [bytes([i]) for i in range(10)], "sketch": map(nd.odd_sketch, sets),
+        "keys": [keys] * 10, "component": [bytes([i // 5]) for i in range(10)],
+        "source": [i < 5 for i in range(10)], "target": True})
+    hubs, partners = nd.REPEATS[-1]
+    found = nd._compare(0.8 - nd.SLACK, 0.8 + nd.SURE if hubs else np.inf, partners)(block)
+    # Every pair seems surely alike, and none is confirmed yet.
+    assert set(zip(found["a"], found["b"])) == {
+        (bytes([i]), bytes([j])) for i in range(5) for j in range(5, 10)}
+
+
 def test_odd_rows(odd_documents, no_documents):
     found = nd.near_duplicates(odd_documents).collect()
     assert len(found) == odd_documents.count()
