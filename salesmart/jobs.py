@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import logging
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from salesmart.plans.sizing import measured
 from salesmart.plans.store import MONTH, TableStore, read_date_range
 from salesmart.plans.validation import ValidationError, require_unique
 from salesmart.schemas import RAW_PLAN, RAW_SALES, TABLES
-from salesmart.session import checkpoint_dir, warehouse_root
+from salesmart.session import warehouse_root
 from salesmart.sources import ingest, loads, sheets
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
 from salesmart.sources.tables import conform_columns, read_table
@@ -540,19 +542,45 @@ def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams
 
+def _replaced_files(spark: SparkSession, progress: str, table: str) -> bool:
+    """Whether a file that the stream has read was written anew under its name.
+
+    A stream reads each name once; its source log has the time of the file it read."""
+    try:
+        log = spark.read.text(f"{progress}/sources/0")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    entry = F.from_json("value", "path string, timestamp long")
+    read = log.select(entry.alias("e")).where("e.path is not null").select(
+        F.element_at(F.split("e.path", "/"), -1).alias("name"), "e.timestamp")
+    now = spark.read.format("binaryFile").load(table).select(
+        F.element_at(F.split("_metadata.file_path", "/"), -1).alias("name"),
+        F.unix_millis("_metadata.file_modification_time").alias("changed"))
+    return not read.groupBy("name").agg(F.max("timestamp").alias("timestamp")).join(
+        now, "name").where("changed != timestamp").isEmpty()
+
+
 def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> BatchResults:
     """Processes what has arrived since the last call for this folder.
 
-    Results and progress lie in one place for each query and input folder, so a
-    later call, or one after a failure, goes on from the last committed batch.
+    Results and progress lie in one folder for each query and input folder, so they
+    are kept or lost together, and a later call, or one after a failure, goes on from
+    the last committed batch. After a file was replaced, all are read into a new folder.
     """
-    place = f"{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
-    results = BatchResults(spark, f"{warehouse_root(spark)}/stream/{place}")
     # As a pattern, the path names a single file as well as a folder of files.
-    stream = spark.readStream.schema(RAW_SALES).parquet(
-        f"{tables_dir.rstrip('/')}/receipt_lines.parque[t]")
-    query = current_load.maintain_current_load(
-        stream, results, f"{checkpoint_dir(spark)}/salesmart-streams/{place}", derived)
+    table = f"{tables_dir.rstrip('/')}/receipt_lines.parque[t]"
+    place = f"{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
+    runs = BatchResults(spark, f"{warehouse_root(spark)}/streams/{place}")
+    root = runs.latest_paths().get("run")
+    if root is None or _replaced_files(spark, f"{root}/progress", table):
+        started = time.time_ns()
+        root = f"{runs.root}/run={started}"
+        runs.commit(started, [("run", None, root)])
+    results = BatchResults(spark, f"{root}/results")
+    stream = spark.readStream.schema(RAW_SALES).parquet(table)
+    query = current_load.maintain_current_load(stream, results, f"{root}/progress", derived)
     query.awaitTermination()
     return results
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import time
 
 import pytest
@@ -67,6 +68,33 @@ def test_streams_read_folders_and_resume(spark, tmp_path):
     assert [r["fact_amount"] for r in jobs.stream_daily_actuals(spark, str(tmp_path)).collect()] == [11]
 
 
+def test_streams_miss_no_lines_after_cleared_checkpoints_or_replaced_files(
+        spark, tmp_path, monkeypatch):
+    table = tmp_path / "my tables" / "receipt_lines.parquet"
+
+    def put(name, *rows):
+        (part,) = lines_file(spark, tmp_path / f"new-{name}-{len(rows)}", *rows)
+        table.mkdir(parents=True, exist_ok=True)
+        shutil.copy(part, table / name)
+
+    def amounts():
+        return sorted(r["net_amount"] for r in jobs.stream_current_sales_load(
+            spark, str(table.parent)).collect())
+
+    put("a.parquet", (2, "10", FIRST))
+    assert amounts() == ["10"]
+    monkeypatch.setattr(jobs, "checkpoint_dir", lambda _: str(tmp_path / "new"), raising=False)
+    put("b.parquet", (3, "20", FIRST))
+    assert amounts() == ["10", "20"]
+    put("a.parquet", (2, "12", FIRST), (4, "30", FIRST))
+    assert amounts() == amounts() == ["12", "20", "30"]
+
+
+def lines_file(spark, folder, *rows):
+    lines(spark, *rows).coalesce(1).write.parquet(str(folder))
+    return folder.glob("*.parquet")
+
+
 def newest(spark, table):
     return TableStore.latest_run(spark, warehouse_root(spark), table)
 
