@@ -23,11 +23,19 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
+    """One row of each group of near-duplicates: one with the group's least ``doc_id``.
+
+    Rows may repeat an id or have none, so each gets a number of its own, which is
+    stored with it: numbers given anew on each reading could differ."""
     small_batches(spark)
-    groups = near_duplicates.near_duplicates(docs)
-    copies = stored(groups.where(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    own = stored(groups.select(F.col("doc_id").alias("row"), "component_id")
+                 .join(rows.select("row", "doc_id"), "row"), "groups")
+    first = own.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    copies = stored(own.join(first, "row", "left_anti").select("row"), "copies")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,3 +32,13 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert all(r["n_chars"] == len(r["text"]) for r in kept.values())
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in pieces.select("doc_id").collect()} == set(kept)
+
+
+def test_repeated_and_missing_ids_lose_copies_only(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(rng.choice(WORDS) for _ in range(40)) for _ in range(4))
+    # Made up: a row loaded twice, an id with two texts, and copies without an id.
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (3, d)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
