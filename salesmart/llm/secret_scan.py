@@ -3,14 +3,15 @@
 Known forms are assignments to names such as ``password``, access key ids and
 long hexadecimal strings. Beyond them, a window slides over every long string
 without white space, and its Shannon entropy is kept up to date from character
-counts. A string counts as a secret where the entropy reaches the limit of its
-character class, unless the allow-list names it as harmless.
+counts. A whole string counts as a secret once a window comes near the entropy of
+random characters of the kinds in it, unless the allow-list names it as harmless.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,8 +27,9 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Least entropy in bits a character of a window, by the string's characters.
-LIMITS = {"hexadecimal": 3.0, "letters and digits": 3.7, "base64": 3.9}
+#: Bits a character that a window may lie below what is expected of a random one.
+#: At most 1 in 40 random windows lies lower.
+SLACK = 0.4
 #: Strings that look random and are not secret: words and paths without digits,
 #: numbers, UUIDs, and names joined by hyphens, underscores or slashes.
 ALLOWED = re.compile(r"[A-Za-z+/_=-]+|[0-9+/_=-]+|"
@@ -39,10 +41,22 @@ _CANDIDATE_BYTES = bytes(b if CANDIDATE.match(chr(b) * 20) else 32 for b in rang
 _HEX_BYTES = bytes(48 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 
 
-def character_class(string: str) -> str:
-    if re.fullmatch("[0-9a-f]+|[0-9A-F]+", string):
-        return "hexadecimal"
-    return "letters and digits" if string.isalnum() else "base64"
+def alphabet_size(string: str) -> int:
+    """Number of characters of the kinds in a string. Marks join parts of any kind, so
+    they count only where nothing else is there."""
+    kinds = (("[0-9]", 10), ("[g-z]", 20), ("[a-z]", 6), ("[G-Z]", 20), ("[A-Z]", 6))
+    return sum(n for kind, n in kinds if re.search(kind, string)) or 5
+
+
+@cache
+def entropy_limit(size: int) -> float:
+    """Least entropy of a window that counts as random, for an alphabet of ``size``.
+
+    A character's count in a random window follows the binomial distribution."""
+    p = 1 / size
+    total = size * sum(math.comb(WINDOW, n) * p ** n * (1 - p) ** (WINDOW - n) * _PLOGP[n]
+                       for n in range(1, WINDOW + 1))
+    return math.log2(WINDOW) - total / WINDOW - SLACK
 
 
 def random_part(string: str, limit: float) -> tuple[int, int] | None:
@@ -83,9 +97,8 @@ def secret_spans(text: str | None, allowed: re.Pattern = ALLOWED) -> list[tuple[
         for m in CANDIDATE.finditer(text):
             known = any(start < m.end() and end > m.start() for _, start, end in found)
             if not known and not allowed.fullmatch(m[0]):
-                part = random_part(m[0], LIMITS[character_class(m[0])])
-                if part:
-                    random.append(("entropy", m.start() + part[0], m.start() + part[1]))
+                if random_part(m[0], entropy_limit(alphabet_size(m[0]))):
+                    random.append(("entropy", *m.span()))
     return sorted(found + random, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
