@@ -18,12 +18,17 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 8
 KINDS = ("email", "card", "phone", "ip", "date")
-FOUND = re.compile(
-    r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?P<date>(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-]|\.\d))"
-    r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d))")
+#: Surer forms come first; later ones are looked for in what these leave. A card
+#: number is in the usual groups at first, then in any.
+FORMS = [(kind, re.compile(form)) for kind, form in (
+    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+    ("date", r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-]|\.\d)"),
+    ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"),
+    ("card", r"(?<!\d)(?=[3-6]|2[2-7])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?"
+             r"|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{13,19})(?!\d)"),
+    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"))]
+_DIGITS = re.compile(r"\d+")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049
 _DATE_FORMS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%d/%m/%Y"}
 
@@ -104,18 +109,49 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return f"{permuted_text(name, own)}@{domain}"
 
 
+def _shorter(kind: str, value: str):
+    """The value, then for a card number what is left without its last groups of digits:
+    a security code or expiry date may follow the number."""
+    yield value
+    while kind == "card" and (cut := re.search(r"[ -]\d+$", value)):
+        value = value[:cut.start()]
+        if len(re.sub(r"\D", "", value)) < 13:
+            return
+        yield value
+
+
 def pseudonymised(text: str | None, key: bytes) -> tuple[str | None, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind were replaced."""
     counts = dict.fromkeys(KINDS, 0)
-    if not text or not ("@" in text or any(map(text.__contains__, "0123456789"))):
+    if not text:
         return text, counts
-
-    def replaced(m: re.Match) -> str:
-        new = pseudonym(m.lastgroup, m[0], key)
-        counts[m.lastgroup] += new is not None
-        return m[0] if new is None else new
-
-    return FOUND.sub(replaced, text), counts
+    mail, digits = "@" in text, _DIGITS.search(text)
+    free, done = [(0, len(text))], []
+    for kind, form in FORMS:
+        if not (mail if kind == "email" else digits):
+            continue
+        left = []
+        for start, end in free:
+            at = start
+            while m := form.search(text, at, end):
+                for value in _shorter(kind, m[0]):
+                    new = pseudonym(kind, value, key)
+                    if new is not None:
+                        left.append((start, m.start()))
+                        start = at = m.start() + len(value)
+                        done.append((m.start(), start, new))
+                        counts[kind] += 1
+                        break
+                else:
+                    # Another value may start at the next group of digits.
+                    at = _DIGITS.search(text, m.start()).end()
+            left.append((start, end))
+        free = left
+    out, at = [], 0
+    for start, end, new in sorted(done):
+        out += [text[at:start], new]
+        at = end
+    return "".join([*out, text[at:]]), counts
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
