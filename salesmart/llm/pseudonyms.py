@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 
 ROUNDS = 8
 KINDS = ("email", "card", "phone", "ip", "date")
-#: Surer forms come first; later ones are looked for in what these leave. A card
-#: number is in the usual groups at first, then in any.
+#: Surer forms come first; later ones are looked for in what these leave. Card
+#: and phone numbers are in the usual groups at first, then in any.
 FORMS = [(kind, re.compile(form)) for kind, form in (
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
     ("date", r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-]|\.\d)"),
@@ -27,6 +27,7 @@ FORMS = [(kind, re.compile(form)) for kind, form in (
     ("card", r"(?<!\d)(?=[3-6]|2[2-7])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?"
              r"|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{13,19})(?!\d)"),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    ("phone", r"(?<![\w+])\+\d(?:(?:[ ./-]?\(?|\)[ ./-]?)\d){7,14}(?!\d)"),
     ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"))]
 _DIGITS = re.compile(r"\d+")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049
