@@ -11,8 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (decontamination, language, near_duplicates, packing, pseudonyms, quality,
-                           secret_scan, token_files, top_k, url_filter)
+from salesmart.llm import (decontamination, language, lexical_search, licenses, near_duplicates, packing,
+                           pseudonyms, quality, secret_scan, token_files, top_k, url_filter, vector_codes)
 from salesmart.llm.shared import read_table, remainder, shared_path
 
 
@@ -79,3 +79,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_scan.secret_report(read_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short codes for all vectors, with their errors."""
+    return vector_codes.vector_codes(read_table(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states."""
+    return licenses.license_report(read_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.ranked_documents(read_table(spark, folder, "documents"),
+                                           read_table(spark, folder, "benchmark"))
