@@ -135,10 +135,9 @@ def rare_word_index(spark: SparkSession, notices: tuple[Notice, ...], scan: Data
         F.lit(w).alias("word"), F.lit(p).alias("place"))
         for i, n in enumerate(notices) for p, w in enumerate(n.text.split())])
     held = scan.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("docs"))
-    weight = F.log((F.col("total") + 1) / (F.coalesce("docs", F.lit(0)) + 0.5))
+    weight = F.log((scan.count() + 1) / (F.coalesce("docs", F.lit(0)) + 0.5))
     rarest = W.partitionBy("notice").orderBy(F.desc("weight"), "word")
     return (spark.range(1).select(F.inline(words)).join(held, "word", "left")
-            .crossJoin(scan.agg(F.count("*").alias("total")))
             .withColumn("weight", weight).withColumn("rank", F.dense_rank().over(rarest))
             .where(F.col("rank") <= RARE_WORDS)
             .select("word", "notice", "label", "key", "place", "weight"))
