@@ -51,6 +51,24 @@ def parse_decimal(col: Column | str, default: int | None = 0) -> Column:
     return F.coalesce(value, F.lit(default).cast("decimal(38,18)"))
 
 
+def unreadable_time(col: Column | str) -> Column:
+    """Whether ``parse_date`` and ``parse_timestamp`` fail on a text."""
+    c = F.coalesce(_c(col), F.lit(""))
+    return c.rlike(DATE_PREFIX) & c.try_cast("timestamp_ntz").isNull()
+
+
+def unreadable_integer(col: Column | str, dtype: str = "int") -> Column:
+    """Whether ``parse_integer`` fails on a text."""
+    text = F.trim(F.coalesce(_c(col), F.lit("")))
+    return (text != "") & text.try_cast(dtype).isNull()
+
+
+def unreadable_measure(col: Column | str) -> Column:
+    """Whether a text is no number, or one too large to be stored as a measure."""
+    text = F.replace(F.trim(F.coalesce(_c(col), F.lit(""))), F.lit(","), F.lit("."))
+    return (text != "") & text.try_cast("decimal(38,18)").try_cast("decimal(14,4)").isNull()
+
+
 def to_measure(col: Column | str) -> Column:
     """Stored measure: rounded half away from zero to 4 places; over 10 integer
     digits raises."""

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators import analytics, marts, plan, quality, serving, staging, star
+from salesmart.operators import analytics, blocking, marts, plan, quality, serving, staging, star
 from salesmart.plans import catalog, warehouse
 from salesmart.plans.sizing import measured
-from salesmart.plans.store import MONTH, TableStore, read_date_range
+from salesmart.plans.store import TableStore, input_state, read_date_range
 from salesmart.plans.validation import ValidationError, require_unique
-from salesmart.schemas import RAW_PLAN, RAW_SALES, TABLES
+from salesmart.schemas import MONTH, RAW_PLAN, RAW_SALES, TABLES
 from salesmart.session import warehouse_root
 from salesmart.sources import ingest, loads, sheets
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
@@ -371,7 +371,6 @@ def _publish(spark: SparkSession, store: TableStore, mart: DataFrame, published_
     The number of rows written is logged and kept in the commit record."""
     stored, written = serving.publish_mart(mart, store.path(SERVING), published_at)
     store.commit([SERVING], written)
-    catalog.create_layers(spark, store, [SERVING])
     log.info("%s: %d rows written", SERVING, written)
     return stored
 
@@ -459,15 +458,45 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.orphan_keys(_warehouse_frames(spark, tables_dir), quality.REFERENCES)
 
 
+def build_blocking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sales and plan row that would stop the build, with the cell to mend."""
+    current = measured(_current(spark, tables_dir))
+    return blocking.findings(blocking.blocked_sales(current),
+                             blocking.blocked_plan(read_table(spark, tables_dir, "plan_days")))
+
+
 # Whole builds
 
+RAW_TABLES = ("raw.sales_lines", "raw.daily_plan")
+BUILD_INPUTS = ("receipt_lines", "plan_days", "sheet_specs")
+
+
+def _build(spark: SparkSession, tables_dir: str, store: TableStore) -> dict[str, DataFrame]:
+    """The whole build over a folder. The raw tables' names then stand for its files, which
+    are not copied."""
+    inputs = input_state(spark, tables_dir, *BUILD_INPUTS)
+    tables = warehouse.build_warehouse(
+        _raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"),
+        _specs(spark, tables_dir), store, _as_of(spark, tables_dir), inputs=inputs)
+    folder = tables_dir.rstrip("/")
+    catalog.point_names(spark, store.root, {"raw.sales_lines": [f"{folder}/receipt_lines.parquet"],
+                                            "raw.daily_plan": [f"{folder}/plan_days.parquet"]})
+    return tables
+
+
 def build_sales_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds every warehouse table from the current sales load and the plan;
     returns the stored mart."""
-    tables = warehouse.build_warehouse(
-        _raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"),
-        _specs(spark, tables_dir), TableStore.for_session(spark), _as_of(spark, tables_dir))
-    return tables["mart.daily_plan_fact"]
+    return _build(spark, tables_dir, TableStore.for_session(spark))["mart.daily_plan_fact"]
+
+
+def warehouse_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds and publishes the warehouse, then shows rows and sales amount of every table
+    as later jobs find it by name, so a loss between layers is seen."""
+    store = TableStore.for_session(spark)
+    tables = _build(spark, tables_dir, store)
+    _publish(spark, store, tables["mart.daily_plan_fact"], _as_of(spark, tables_dir))
+    return catalog.control_totals(spark, list(TABLES))
 
 
 def workbooks_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -477,24 +506,49 @@ def workbooks_to_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore.for_session(spark)
     sheet_rows, specs = read_table(spark, tables_dir, "sheet_rows"), _specs(spark, tables_dir)
     loaded_at = sheets.export_time(specs, "sales")
-    raw_sales = ingest.load_sales(spark, store, sheet_rows, specs, loaded_at)
-    raw_plan = ingest.load_plan(spark, store, sheet_rows, specs, loaded_at)
+    raw_sales = ingest.load_sales(spark, store, sheet_rows, specs, loaded_at, commit=False)
+    raw_plan = ingest.load_plan(spark, store, sheet_rows, specs, loaded_at, commit=False)
     tables = warehouse.build_warehouse(raw_sales, raw_plan, specs, store, loaded_at,
-                                       current_only=False)
+                                       current_only=False, loaded=RAW_TABLES)
+    mart = tables["mart.daily_plan_fact"]
+    _publish(spark, store, mart, loaded_at)
+    return mart
+
+
+def load_exports_into_warehouse(spark: SparkSession, tables_dir: str,
+                                loaded_at: dt.datetime | None = None) -> DataFrame:
+    """The monthly load: adds exported sheets to the sales and plan history of the folder,
+    builds the warehouse over both and publishes the mart; returns the stored mart.
+
+    A sheet exported again replaces its earlier loads, a planned day its earlier plan.
+    ``loaded_at`` has to be later than every stored load; by default it is the day after the
+    last configured month. No name moves to the new rows before the build has succeeded."""
+    store = TableStore.for_session(spark)
+    sheet_rows, specs = read_table(spark, tables_dir, "sheet_rows"), _specs(spark, tables_dir)
+    loaded_at = loaded_at or sheets.export_time(specs, "sales")
+    history = _raw_sales(spark, tables_dir)
+    if not history.where(F.col("loaded_at") >= F.lit(loaded_at)).isEmpty():
+        raise ValidationError(f"stored sales were loaded at {loaded_at} or later")
+    new = ingest.load_sales(spark, store, sheet_rows, specs, loaded_at, commit=False)
+    plan_days = ingest.load_plan(spark, store, sheet_rows, specs, loaded_at, commit=False,
+                                 history=read_table(spark, tables_dir, "plan_days"))
+    tables = warehouse.build_warehouse(conform_columns(history, RAW_SALES).unionByName(new), plan_days,
+                                       specs, store, loaded_at, loaded=RAW_TABLES)
+    catalog.point_names(spark, store.root, {"raw.sales_lines": [
+        f"{tables_dir.rstrip('/')}/receipt_lines.parquet", store.path("raw.sales_lines")]})
     mart = tables["mart.daily_plan_fact"]
     _publish(spark, store, mart, loaded_at)
     return mart
 
 
 def warehouse_schema_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Builds the warehouse, registers the layers and tables in the catalog
-    and lists every column with its type, whether it is required and the
-    table's stored rows."""
+    """Registers the layers and every table in the catalog and lists each column with its
+    type, whether it is required and the table's stored rows. The warehouse is built first
+    unless its newest build was made from these input files."""
     store = TableStore.for_session(spark)
-    tables = warehouse.build_warehouse(
-        _raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"),
-        _specs(spark, tables_dir), store, _as_of(spark, tables_dir))
-    catalog.register_all(spark, store, sorted(tables))
+    if store.made_from("mart.daily_plan_fact", input_state(spark, tables_dir, *BUILD_INPUTS)) is None:
+        _build(spark, tables_dir, store)
+    catalog.register_all(spark, store)
     return catalog.schema_catalog(spark, {n: spark.table(n) for n in sorted(TABLES)})
 
 
@@ -515,13 +569,17 @@ def fact_lines_for_date_range(spark: SparkSession, tables_dir: str,
                               start: dt.date | None = None,
                               end: dt.date | None = None) -> DataFrame:
     """The stored line fact for ``start <= accounting_date < end``, reading only
-    the month folders the range touches; by default the last loaded sales month."""
+    the month folders the range touches; by default the last loaded sales month.
+    The fact is built only if no stored copy was made from the same sales files."""
     if start is None or end is None:
         default_start, default_end = _last_sales_month(spark, tables_dir)
         start, end = start or default_start, end or default_end
-    store = TableStore.for_session(spark)
-    stored = store.replace(_fact_line(spark, tables_dir), "dwh.fact_receipt_line", by_month=True)
-    return read_date_range(spark, store.path("dwh.fact_receipt_line"), stored.schema, start, end)
+    table, store = "dwh.fact_receipt_line", TableStore.for_session(spark)
+    inputs = input_state(spark, tables_dir, "receipt_lines")
+    made = store.made_from(table, inputs)
+    if made is None:
+        store.replace(_fact_line(spark, tables_dir), table, by_month=True, inputs=inputs)
+    return read_date_range(spark, (made or store).path(table), TABLES[table].schema, start, end)
 
 
 def mart_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,6 +640,8 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> Bat
     stream = spark.readStream.schema(RAW_SALES).parquet(table)
     query = current_load.maintain_current_load(stream, results, f"{root}/progress", derived)
     query.awaitTermination()
+    if not results.latest(current_load.CURRENT):
+        current_load.commit_empty_load(results, derived)
     return results
 
 

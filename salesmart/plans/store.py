@@ -8,9 +8,11 @@ of an earlier run can survive into a later one. Removing old runs is a retention
 decision left to the operator of the storage.
 
 A table's copy counts once it is committed: a whole build commits its tables
-together at its end, a job that writes one table commits that one.
-``latest_run`` finds the newest copy, ``every_run`` the rows of all of them, for
-a table that accumulates loads.
+together at its end, a job that writes one table commits that one. With the commit the
+tables' names in the catalog move to the new copies. ``latest_run`` finds the newest copy,
+``every_run`` the rows of all of them, for a table that accumulates loads. A commit also
+records which input its tables were made from (``input_state``), so a job that only reads a
+table can tell whether the stored copy still holds (``made_from``).
 
 Facts and the mart are laid out by ``accounting_month`` (``YYYY-MM``), and
 ``read_date_range`` adds the month predicate so a date range reads only the
@@ -27,11 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart import __version__
 from salesmart.functions import accounting_month
+from salesmart.plans import catalog
+from salesmart.schemas import MONTH, TABLES
 from salesmart.session import warehouse_root
 
-MONTH = "accounting_month"
-COMMITS = "run_id string, table_name string, path string, written long"
+COMMITS = "run_id string, table_name string, path string, written long, inputs string"
 
 
 def new_run_id() -> str:
@@ -66,18 +70,31 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def replace(self, df: DataFrame, table: str, by_month: bool = False) -> DataFrame:
+    def replace(self, df: DataFrame, table: str, by_month: bool = False,
+                inputs: str | None = None) -> DataFrame:
         """Writes ``df`` as ``table`` and commits it as the newest copy."""
         stored = self.write(df, table, by_month)
-        self.commit([table])
+        self.commit([table], inputs=inputs)
         return stored
 
-    def commit(self, tables: list[str], written: int | None = None) -> None:
-        """Records this run's copies of ``tables`` as complete, and how many rows
-        were written where that is known."""
-        rows = [(self.run_id, t, self.path(t), written) for t in tables]
+    def commit(self, tables: list[str], written: int | None = None,
+               inputs: str | None = None) -> None:
+        """Records this run's copies of ``tables`` as complete, with the number of rows
+        written and the state of the input where they are known; then moves their names."""
+        rows = [(self.run_id, t, self.path(t), written, inputs) for t in tables]
         (self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_runs/run={self.run_id}-{uuid.uuid4().hex[:8]}"))
+        paths = {t: [self.path(t)] for t in tables if t in TABLES}
+        for table in set(paths) & set(catalog.ACCUMULATING):
+            paths[table] = self.copies(self.spark, self.root, table)
+        catalog.point_names(self.spark, self.root, paths)
+
+    def made_from(self, table: str, inputs: str) -> TableStore | None:
+        """The store of the newest run whose copy of ``table`` was made from input in this state."""
+        runs = self.commits(self.spark, self.root).where(
+            (F.col("table_name") == table) & F.contains("inputs", F.lit(inputs)))
+        newest = runs.agg(F.max("run_id")).first()[0]
+        return newest and TableStore(self.spark, self.root, newest)
 
     @staticmethod
     def commits(spark: SparkSession, root: str) -> DataFrame:
@@ -101,12 +118,24 @@ class TableStore:
         newest = runs.agg(F.max("run_id")).first()[0]
         return None if newest is None else cls(spark, root, newest)
 
+    @classmethod
+    def copies(cls, spark: SparkSession, root: str, table: str) -> list[str]:
+        """The folders of all committed copies of ``table``, oldest first."""
+        own = cls.commits(spark, root).where(F.col("table_name") == table)
+        return sorted(r["path"] for r in own.select("path").distinct().collect())
+
+    @classmethod
+    def current_paths(cls, spark: SparkSession, root: str) -> dict[str, list[str]]:
+        """For each table with a committed copy, the folders its name stands for."""
+        newest = cls.commits(spark, root).groupBy("table_name").agg(F.max_by("path", "run_id"))
+        return {table: cls.copies(spark, root, table) if table in catalog.ACCUMULATING else [path]
+                for table, path in newest.collect() if table in TABLES}
+
     @classmethod
     def every_run(cls, spark: SparkSession, root: str, table: str, schema: T.StructType
                   ) -> DataFrame:
         """The rows of all committed copies of ``table``, one copy for each load."""
-        own = cls.commits(spark, root).where(F.col("table_name") == table)
-        paths = [r["path"] for r in own.select("path").distinct().collect()]
+        paths = cls.copies(spark, root, table)
         return (spark.read.schema(schema).parquet(*paths) if paths
                 else spark.createDataFrame([], schema))
 
@@ -117,6 +146,19 @@ class TableStore:
         return reader.parquet(self.path(table))
 
 
+def input_state(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that changes when a file of these input tables, or this library, does.
+
+    Only the files' names, sizes and times are read."""
+    states = []
+    for name in names:
+        files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{name}.parquet").select(
+            F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file"))
+        n, total = files.agg(F.count("*"), F.sum("file")).first()
+        states.append(f"{name}={__version__}:{n}:{total or 0};")
+    return "".join(states)
+
+
 def write_by_month(df: DataFrame, path: str) -> None:
     """Writes rows into one folder per accounting month of a new path.
 

@@ -33,11 +33,13 @@ def daily_mart(raw_sales: DataFrame, raw_plan: DataFrame) -> DataFrame:
 
 def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
                     store: TableStore, checked_at: dt.datetime,
-                    current_only: bool = True) -> dict[str, DataFrame]:
+                    current_only: bool = True, inputs: str | None = None,
+                    loaded: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """Builds and writes every warehouse table of one run; returns the stored
     tables by qualified name. ``raw_sales`` holds accumulated loads (the
     current one is selected) unless ``current_only`` is off, in which case all
-    of its rows form one load."""
+    of its rows form one load. ``inputs`` is the state of the input, where it is known.
+    ``loaded`` names raw tables that this run wrote; they are committed with the others."""
     current = current_sales_load(raw_sales) if current_only else raw_sales.distinct()
     out: dict[str, DataFrame] = {}
 
@@ -81,5 +83,5 @@ def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
     mart = write("mart.daily_plan_fact", mart)
     if mart.where(mart["accounting_date"].isNull()).limit(1).count():
         raise ValidationError("mart.daily_plan_fact: accounting_date is NULL")
-    store.commit(sorted(out))
+    store.commit(sorted([*out, *loaded]), inputs=inputs)
     return out

@@ -191,4 +191,7 @@ TABLES: dict[str, TableSpec] = {t.qualified: t for t in (
               required=("accounting_date", "loaded_at"), keys=(("accounting_date",),)),
 )}
 
+#: Month folders of tables laid out by month.
+MONTH = "accounting_month"
+
 LAYERS = ("raw", "stg", "dwh", "dq", "mart", "serving")

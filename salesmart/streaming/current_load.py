@@ -68,6 +68,14 @@ def merge_into_current(results: BatchResults,
     return merge
 
 
+def commit_empty_load(results: BatchResults,
+                      derived: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Results of a stream that has brought no rows yet. Any batch takes their place."""
+    empty = results.spark.createDataFrame([], RAW_SALES)
+    tables = {CURRENT: empty} | {name: derive(empty) for name, derive in derived.items()}
+    results.commit(-1, [(name, None, results.write(name, df, -1)[0]) for name, df in tables.items()])
+
+
 def maintain_current_load(stream: DataFrame, results: BatchResults, checkpoint: str,
                           derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
                           available_now: bool = True) -> StreamingQuery:

@@ -58,7 +58,6 @@ def test_schema_catalog_lists_every_column(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     tables = build_warehouse(fixtures.raw_sales(spark), fixtures.raw_plan(spark),
                              fixtures.specs(spark), store, T1)
-    catalog.create_layers(spark, store, sorted(tables))
     listed = catalog.schema_catalog(spark, {n: spark.table(n) for n in sorted(tables)}).collect()
     assert len(listed) == sum(len(TABLES[n].schema.fields) for n in tables)
     rows = {(r["layer"], r["table_name"]): r["table_rows"] for r in listed}
