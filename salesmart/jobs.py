@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators import analytics, blocking, marts, plan, quality, serving, staging, star
+from salesmart.operators import analytics, baskets, blocking, comparisons, marts, plan, quality, serving, staging, star
 from salesmart.plans import catalog, warehouse
 from salesmart.plans.sizing import measured
 from salesmart.plans.store import TableStore, input_state, read_date_range
@@ -359,6 +359,29 @@ def approx_receipt_amount_quantiles(spark: SparkSession, tables_dir: str) -> Dat
         star.fact_receipt(_fact_line(spark, tables_dir)))
 
 
+def dishes_sold_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of dishes in one receipt, against chance."""
+    return baskets.sold_together(baskets.dishes_in_receipts(_staging(spark, tables_dir)))
+
+
+def late_line_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What later loads of the sheets changed in each day's sales."""
+    return comparisons.late_line_impact(_raw_sales(spark, tables_dir))
+
+
+def monthly_sales_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales against the same days a year earlier."""
+    return comparisons.monthly_year_over_year(
+        measured(marts.daily_actuals(_fact_line(spark, tables_dir))))
+
+
+def plan_vs_actual_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan and sales per date and sales channel."""
+    stg = _stored_staging(spark, tables_dir)
+    return comparisons.plan_vs_actual_by_channel(
+        star.fact_receipt_line(stg), measured(star.dim_order_type(stg)), _plan_fact(spark, tables_dir))
+
+
 # Serving
 
 def serving_projection(spark: SparkSession, tables_dir: str) -> DataFrame:

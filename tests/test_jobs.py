@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators.quality import orphan_keys
 from salesmart.plans.store import TableStore, write_by_month
+from salesmart.plans.validation import ValidationError
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.session import warehouse_root
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
@@ -157,3 +158,25 @@ def test_a_month_has_few_files(spark, tmp_path):
     for month in ("2025-01", "2025-02"):
         files = os.listdir(tmp_path / "days" / f"accounting_month={month}")
         assert sum(f.endswith(".parquet") for f in files) == 1
+
+
+def test_exports_join_the_stored_history(spark, small_tables):
+    sales = spark.read.parquet(f"{small_tables}/receipt_lines.parquet").count()
+    before = {r["accounting_date"]: r for r in jobs.build_sales_warehouse(spark, small_tables).collect()}
+    exported = jobs.workbooks_to_mart(spark, small_tables)
+    new = {r["accounting_date"]: r for r in exported.collect()}
+    mart = jobs.load_exports_into_warehouse(spark, small_tables)
+    found = {r["accounting_date"]: r for r in mart.collect()}
+    assert set(found) == set(before) | set(new)
+    planned = {d: r["planned_total_amount"] for d, r in found.items()}
+    assert planned == {d: new.get(d, r)["planned_total_amount"] if d in new and
+                       new[d]["planned_total_amount"] is not None else before.get(d, r)["planned_total_amount"]
+                       for d, r in found.items()}
+    assert sum(r["fact_amount"] or 0 for r in found.values()) == sum(
+        r["fact_amount"] or 0 for rows in (before, new) for r in rows.values())
+    assert spark.table("serving.daily_plan_fact").count() == len(found)
+    assert spark.table("raw.sales_lines").count() > sales
+    again = jobs.load_exports_into_warehouse(spark, small_tables, dt.datetime(2030, 1, 1, tzinfo=UTC))
+    assert again.exceptAll(mart).count() == mart.exceptAll(again).count() == 0
+    with pytest.raises(ValidationError, match="or later"):
+        jobs.load_exports_into_warehouse(spark, small_tables, FIRST)
