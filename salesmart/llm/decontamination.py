@@ -8,6 +8,8 @@ are hit. Items shorter than a window count when they occur whole.
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from itertools import repeat
 
 import numpy as np
@@ -15,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import stored
+from salesmart.llm.shared import stored, unused
 
 WINDOW = 10
 #: Characters of items that one automaton holds; more items take more passes.
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 2_000_000
 
 #: Digits, letters and bytes of other characters stand, A-Z as a-z; the rest is space.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -45,21 +47,32 @@ class ItemAutomaton:
             last = 0
             for w in ids:
                 last = self._extend(last, w)
-        #: Items whose windows a state stands for, and the length of those windows.
-        self.items: dict[int, set[str]] = {}
-        self.shortest = min((min(len(ids), window) for _, ids in own), default=window)
-        for name, ids in own:
-            n, state = min(len(ids), window), 0
+        #: Each item's name and the length of its windows.
+        self.items = [(name, min(len(ids), window)) for name, ids in own]
+        self.shortest = min((n for _, n in self.items), default=window)
+        windows = set()
+        for item, (_, ids) in enumerate(own):
+            n, state = self.items[item][1], 0
             for i, w in enumerate(ids):
                 state = self.next[state][w]
                 while self.length[self.link[state]] >= n:
                     state = self.link[state]
                 if i + 1 >= n:
-                    self.items.setdefault(state, set()).add((name, n))
+                    windows.add((state, item))
+        #: The states that stand for windows, ascending, each with the item of the window.
+        self.window_state = array("i", [state for state, _ in sorted(windows)])
+        self.window_item = array("i", [item for _, item in sorted(windows)])
         #: The nearest state at or above each one that stands for a window.
-        self.found = [-1] * len(self.length)
+        self.found = array("i", [-1]) * len(self.length)
+        ends = set(self.window_state)
         for state in sorted(range(1, len(self.length)), key=self.length.__getitem__):
-            self.found[state] = state if state in self.items else self.found[self.link[state]]
+            self.found[state] = state if state in ends else self.found[self.link[state]]
+        # Flat arrays take a tenth of the memory of a dictionary for each state.
+        steps = sorted((state * len(self.ids) + w, to) for state, nexts in enumerate(self.next)
+                       for w, to in nexts.items())
+        self.step_key, self.step_to = array("q", [k for k, _ in steps]), array("i", [to for _, to in steps])
+        self.link, self.length = array("i", self.link), array("i", self.length)
+        del self.next
         known = [a * len(self.ids) + b for _, ids in own for a, b in zip(ids, ids[1:])]
         self.pairs = np.unique(np.array(known, np.int64))
         self.pair_bits = np.zeros(1 << 22, bool)
@@ -96,6 +109,18 @@ class ItemAutomaton:
             at = self.link[at]
         return copy
 
+    def _step(self, state: int, w: int) -> int:
+        """The state behind a word; 0 if no item goes on so."""
+        key = state * len(self.ids) + w
+        at = bisect_left(self.step_key, key)
+        return self.step_to[at] if at < len(self.step_key) and self.step_key[at] == key else 0
+
+    def _windows(self, state: int) -> list[tuple[str, int]]:
+        """(item, length) of the windows that a state stands for."""
+        first = bisect_left(self.window_state, state)
+        last = bisect_right(self.window_state, state, first)
+        return [self.items[i] for i in self.window_item[first:last]]
+
     @staticmethod
     def _slot(pairs: np.ndarray) -> np.ndarray:
         return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
@@ -119,15 +144,17 @@ class ItemAutomaton:
         for start, end in self._stretches(ids):
             state = run = 0
             for i, w in enumerate(ids[start:end].tolist(), start + 1):
-                while state and w not in self.next[state]:
+                to = self._step(state, w)
+                while state and not to:
                     state = self.link[state]
                     run = self.length[state]
-                state = self.next[state].get(w, 0)
+                    to = self._step(state, w)
+                state = to
                 run = run + 1 if state else 0
                 # A state stands for runs of several lengths; take one that fits in.
                 at = self.found[state] if state else -1
                 while at > 0:
-                    fits = [(name, n) for name, n in self.items[at] if n <= run]
+                    fits = [(name, n) for name, n in self._windows(at) if n <= run]
                     names.update(name for name, _ in fits)
                     longest = max((n for _, n in fits), default=0)
                     if longest:
@@ -150,42 +177,42 @@ def item_blocks(items: DataFrame, window: int = WINDOW, most: int = BLOCK_CHARAC
         yield ItemAutomaton([tuple(r) for r in share.collect()], window)
 
 
-def with_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, then=None) -> DataFrame:
-    """``docs`` with ``hits``: a struct of the number of words (``n_words``), the hit
+def with_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, then=None,
+              name: str = "hits") -> DataFrame:
+    """``docs`` with a column ``name``: a struct of the number of words (``n_words``), the hit
     spans of words (``spans``, each [start, end)) and the sorted ``items`` found.
 
     A null text or one without words has no hits, and items without words are
     never found. Rows that repeat an ``item_id`` count as parts of one item.
-    A column of ``docs`` that is named ``hits`` is replaced. ``then`` alters each
-    record batch once its hits are complete, in the same pass.
+    ``then`` alters each record batch once its hits are complete, in the same pass.
     """
     kind = "struct<n_words: bigint, spans: array<array<bigint>>, items: array<string>>"
-    out = docs.withColumn("hits", F.lit(None).cast(kind))
+    out = docs.withColumn(name, F.lit(None).cast(kind))
     automatons = item_blocks(items, window)
     current = next(automatons)
     while current is not None:
         following = next(automatons, None)
         shared = docs.sparkSession.sparkContext.broadcast(current)
-        out = out.mapInArrow(_matched(shared, None if following else then), out.schema)
+        out = out.mapInArrow(_matched(shared, name, None if following else then), out.schema)
         if following:
             out = stored(out, "hits")
         current = following
     return out
 
 
-def _matched(shared, then):
+def _matched(shared, name: str, then):
     def run(batches):
         for batch in batches:
             found = []
-            for text, before in zip(batch["text"], batch["hits"].to_pylist()):
+            for text, before in zip(batch["text"], batch[name].to_pylist()):
                 own = words(text.as_py())
                 spans, names = shared.value.hits(own)
                 if before:
                     spans = joined(spans + [tuple(s) for s in before["spans"]])
                     names |= set(before["items"])
                 found.append({"n_words": len(own), "spans": spans, "items": sorted(names)})
-            at = batch.schema.get_field_index("hits")
-            batch = batch.set_column(at, "hits", pa.array(found, batch.schema.field(at).type))
+            at = batch.schema.get_field_index(name)
+            batch = batch.set_column(at, name, pa.array(found, batch.schema.field(at).type))
             yield then(batch) if then else batch
 
     return run
@@ -224,8 +251,10 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     Words of hit spans are cut out of ``text`` with what stands between them. A
     document goes altogether when more than ``most_covered`` of its words are hit.
     """
+    name = unused("hits", docs.columns)
+
     def cut(batch):
-        hits = batch["hits"].to_pylist()
+        hits = batch[name].to_pylist()
         kept = [sum(b - a for a, b in h["spans"]) <= most_covered * h["n_words"] for h in hits]
         texts = [_without(t.as_py(), h["spans"]) if k and h["spans"] else t.as_py()
                  for t, h, k in zip(batch["text"], hits, kept)]
@@ -233,7 +262,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         return batch.set_column(at, "text", pa.array(texts, batch.schema.field(at).type)).filter(
             pa.array(kept, pa.bool_()))
 
-    return with_hits(docs, items, window, cut).select(*docs.columns)
+    return with_hits(docs, items, window, cut, name).select(*docs.columns)
 
 
 def _without(text: str, spans: list[list[int]]) -> str:

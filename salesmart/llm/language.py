@@ -19,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 BUCKETS = 1 << 16
-#: Labelled texts a language is learned from, at most about.
+#: Labelled texts a language is learned from, at most.
 TEXTS_A_LANGUAGE = 600
 UNKNOWN = "und"
 PREDICTIONS = "doc_id long, lang_pred string, score double, rejected boolean"
@@ -144,17 +145,20 @@ def train(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int
 
 def learn_languages(docs: DataFrame, usable: Column | None = None,
                     most: int = TEXTS_A_LANGUAGE) -> LanguageModel:
-    """Trains on about ``most`` texts of each ``lang`` among the usable rows,
-    chosen by a hash of the text, so the sample is the same in every run."""
+    """Trains on ``most`` texts at most of each ``lang`` among the usable rows, chosen by a hash
+    of id and text, so the sample is the same in every run and has few copies of one text."""
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     if usable is not None:
         rows = rows.where(usable)
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     chance = F.lit(0.0)
-    for lang, n in counts.items():
-        chance = F.when(F.col("lang") == lang, F.lit(min(1.0, most / n))).otherwise(chance)
-    own = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < chance * (1 << 20)
-    sample = rows.where(own).select("text", "lang").orderBy("lang", F.xxhash64("text")).toPandas()
+    for lang, n in counts.items():  # somewhat more than needed; the window below takes the first
+        chance = F.when(F.col("lang") == lang, F.lit(min(1.0, 1.2 * most / n))).otherwise(chance)
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
+    drawn = rows.select("text", "lang", place.alias("place")).where(F.col("place") < chance * (1 << 20))
+    first = F.row_number().over(W.partitionBy("lang").orderBy("place", "text"))
+    sample = (drawn.withColumn("nth", first).where(F.col("nth") <= most)
+              .orderBy("lang", "nth").select("text", "lang").toPandas())
     return train(sample["text"].tolist(), sample["lang"].tolist())
 
 

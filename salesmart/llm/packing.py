@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from salesmart.llm.tokens import MOST_WORDS, encoder
+from salesmart.llm.tokens import MOST_BYTES, encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -44,11 +44,13 @@ class SumOfSquares:
     def place(self, length: int) -> tuple[int, int]:
         """(sequence, offset) for a piece of this length."""
         n, c = self.capacity, self.counts
-        # A sequence at fill f moves to f + length; a full one no longer counts.
-        growth = np.where(c[1:n - length + 1] > 0, c[length + 1:n + 1] - c[1:n - length + 1] + 1,
-                          np.iinfo(np.int64).max)
+        # A sequence at fill f moves to f + length: (c + 1)^2 - c^2 there, (c - 1)^2 - c^2 here.
+        before, after = c[1:n - length + 1], c[length + 1:n + 1]
+        growth = np.where(before > 0, 2 * (after - before + 1), np.iinfo(np.int64).max)
+        if len(growth) and before[-1]:
+            growth[-1] -= 1  # a full one no longer counts
         fill = int(growth.argmin()) + 1 if len(growth) else 0
-        if fill and growth[fill - 1] <= c[length]:
+        if fill and growth[fill - 1] <= 2 * c[length] + 1:
             sequence = self.open[fill].pop()
             c[fill] -= 1
         else:
@@ -95,7 +97,7 @@ def pack(pieces: Iterator[tuple[int, int, int]], capacity: int
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None,
                    capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,
-                   most_words: int = MOST_WORDS) -> DataFrame:
+                   most_bytes: int = MOST_BYTES) -> DataFrame:
     """One row for each piece of a document in a sequence.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read. A null or
@@ -104,15 +106,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None,
     is a ``tokenizers`` file, by default the 49k word vocabulary in the folder
     that TOKENIZER_DIR names where the task runs. ``ids_crc32`` covers the
     piece's ids as little-endian 32-bit integers; ``sequence_id`` holds the task
-    in its upper bits, so sequences of different tasks never meet. ``most_words``
-    bounds the words whose ids a worker keeps: fewer take less memory and more time.
+    in its upper bits, so sequences of different tasks never meet. ``most_bytes``
+    bounds the memory for words whose ids a worker keeps: less memory takes more time.
     """
     schema = pa.schema([pa.field(c.split()[0], pa.int64()) for c in PIECES.split(", ")])
 
     def run(batches):
         task = TaskContext.get().partitionId() << 33
         tokens = encoder(tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json",
-                         most_words)
+                         most_bytes)
         ids: dict[int, tuple[int | None, np.ndarray, int]] = {}
 
         def documents():

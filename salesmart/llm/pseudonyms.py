@@ -22,16 +22,20 @@ KINDS = ("email", "card", "phone", "ip", "date")
 #: and phone numbers are in the usual groups at first, then in any.
 FORMS = [(kind, re.compile(form)) for kind, form in (
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    ("date", r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?![\d-]|\.\d)"),
+    ("date", r"(?<![\d./-])(?:\d{4}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{4})(?![\d/-]|\.\d)"),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"),
     ("card", r"(?<!\d)(?=[3-6]|2[2-7])(?:\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{1,3})?"
              r"|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{13,19})(?!\d)"),
-    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"),
+    # Ten digits in a row may be anything; a country code, brackets or groups make them a phone.
+    ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{3})[ .-]?|\(\d{2,4}\)[ .-]?|\d{3}[ .-])"
+              r"\d{3}[ .-]?\d{4}(?!\d)"),
+    ("phone", r"(?<![\w+])\(?0\d{1,4}\)?(?:[ /-]\d{2,4}){2,3}(?!\d)"),
     ("phone", r"(?<![\w+])\+\d(?:(?:[ ./-]?\(?|\)[ ./-]?)\d){7,14}(?!\d)"),
     ("card", r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"))]
 _DIGITS = re.compile(r"\d+")
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73_049
-_DATE_FORMS = {"-": "%Y-%m-%d", ".": "%d.%m.%Y", "/": "%d/%m/%Y"}
+#: Orders in which dates are read; the first that gives a day counts.
+_ORDERS = ("ymd", "dmy", "mdy")
 
 
 def permuted(value: int, size: int, key: bytes) -> int:
@@ -78,6 +82,32 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _moved_date(value: str, key: bytes) -> str | None:
+    """Another date in the same order, with the same marks and leading zeros."""
+    parts = re.split(r"(\D)", value)
+    for order in _ORDERS:
+        at = dict(zip(order, (0, 2, 4)))
+        if len(parts[at["y"]]) != 4:
+            continue
+        try:
+            day = dt.date(*(int(parts[at[c]]) for c in "ymd")).toordinal() - FIRST_DAY
+        except ValueError:
+            continue
+        if not 0 <= day < DAYS:
+            return None
+        while True:
+            day = permuted(day, DAYS, key)
+            new = dt.date.fromordinal(FIRST_DAY + day)
+            # A month comes first only where the day cannot be a month; that holds for both.
+            if order != "mdy" or new.day > 12:
+                break
+        padded = all(len(parts[at[c]]) == 2 for c in "md")
+        for c, n in zip("ymd", (new.year, new.month, new.day)):
+            parts[at[c]] = f"{n:02}" if padded else str(n)
+        return "".join(parts)
+    return None
+
+
 def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     """Another value of the same form; None if this is no valid one."""
     own = hashlib.blake2b(kind.encode(), key=key, digest_size=32).digest()
@@ -89,14 +119,7 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         new = iter(body + check_digit(body))
         return re.sub(r"\d", lambda _: next(new), value)
     if kind == "date":
-        form = _DATE_FORMS[re.search(r"\D", value)[0]]
-        try:
-            day = dt.datetime.strptime(value, form).toordinal() - FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= day < DAYS:
-            return None
-        return dt.date.fromordinal(FIRST_DAY + permuted(day, DAYS, own)).strftime(form)
+        return _moved_date(value, own)
     if kind == "ip":
         parts = [int(p) for p in value.split(".")]
         if max(parts) > 255:

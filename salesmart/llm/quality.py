@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import stored
+from salesmart.llm.shared import remainder, stored
 
 STATISTICS = ("size", "word_length", "letters", "capitals", "digits", "marks", "other_bytes",
               "byte_entropy", "compressed", "distinct_words", "distinct_lines", "word_spread")
 GOOD = 0.7
+#: Shares of the common covariance and of the sphere that are tried.
+SETTINGS = [(pooled, sphere) for pooled in (0.1, 0.3, 0.5, 0.8) for sphere in (0.01, 0.05, 0.2)]
 
 _B = np.arange(256)
 _UPPER, _LOWER, _DIGIT = (np.isin(_B, [*map(ord, s)]) for s in (
@@ -106,21 +108,46 @@ def described(docs: DataFrame) -> DataFrame:
     return own.mapInArrow(run, ", ".join([f"doc_id {kind}", *(f"{s} double" for s in STATISTICS)]))
 
 
+def _losses(rows: DataFrame, models: list[Discriminant]) -> list[float]:
+    """Summed log loss of each model over rows with a ``quality``."""
+    def run(batches):
+        total = np.zeros(len(models))
+        for batch in batches:
+            x = np.column_stack([batch[s].to_numpy() for s in STATISTICS])
+            good = batch["quality"].to_numpy() == 1
+            for i, model in enumerate(models):
+                p = np.clip(model.scores(x), 1e-6, 1 - 1e-6)
+                total[i] -= np.log(np.where(good, p, 1 - p)).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(models)), pa.int64()), pa.array(total)],
+                                         names=["model", "loss"])
+
+    sums = rows.mapInArrow(run, "model long, loss double").groupBy("model").agg(F.sum("loss")).collect()
+    return [loss for _, loss in sorted(sums)]
+
+
 def learn_quality(rows: DataFrame) -> Discriminant:
     """Fits on every row of statistics with a ``quality`` of 0 or 1.
 
     Spark sums the products of all pairs of statistics for each label; only those
-    sums reach this process."""
+    sums reach this process. How much the covariances are drawn together is chosen on every
+    fifth of these rows, by a fit on the others."""
     names = [F.lit(1.0), *map(F.col, STATISTICS)]
     at = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
-    sums = rows.where(F.col("quality").isin(0, 1)).groupBy("quality").agg(
+    rows = rows.where(F.col("quality").isin(0, 1)).withColumn("tuning", remainder("doc_id", 5) == 0)
+    sums = rows.groupBy("quality", "tuning").agg(
         *[F.sum(names[i] * names[j]).alias(f"s_{i}_{j}") for i, j in at]).collect()
-    moments = {}
+    parts: dict[bool, dict[int, np.ndarray]] = {True: {}, False: {}}
     for r in sums:
-        m = moments[r["quality"]] = np.zeros((len(names), len(names)))
+        m = parts[bool(r["tuning"])][r["quality"]] = np.zeros((len(names), len(names)))
         for i, j in at:
             m[i, j] = m[j, i] = r[f"s_{i}_{j}"]
-    return fit(moments)
+    best = 0.5, 0.05
+    if len(parts[False]) == len(parts[True]) == 2:
+        losses = _losses(rows.where("tuning").select("quality", *STATISTICS),
+                         [fit(parts[False], *s) for s in SETTINGS])
+        best = SETTINGS[int(np.argmin(losses))]
+    labels = set(parts[True]) | set(parts[False])
+    return fit({label: sum(p[label] for p in parts.values() if label in p) for label in labels}, *best)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None,

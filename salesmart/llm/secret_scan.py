@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.decontamination import joined
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -79,10 +82,24 @@ def random_part(string: str, limit: float) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def _between(known: list[tuple[int, int]], strings: Iterator[tuple[int, int]]
+             ) -> Iterator[tuple[int, int]]:
+    """What known spans leave of strings; both are in order, so one walk is enough."""
+    at = 0
+    for start, end in strings:
+        while at < len(known) and known[at][0] < end:
+            yield start, known[at][0]
+            start = max(start, known[at][1])
+            if start >= end:
+                break
+            at += 1
+        yield start, end
+
+
 def secret_spans(text: str | None, allowed: re.Pattern = ALLOWED) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by position, in characters.
 
-    Strings that hold a known form are not judged by entropy as well."""
+    Known forms are not judged by entropy, but what they leave of a string is."""
     if not text:
         return []
     raw, found, random = text.encode("utf-8", "replace"), [], []
@@ -94,11 +111,12 @@ def secret_spans(text: str | None, allowed: re.Pattern = ALLOWED) -> list[tuple[
     if b"0" * 32 in raw.translate(_HEX_BYTES):
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if max(map(len, raw.translate(_CANDIDATE_BYTES).split()), default=0) >= WINDOW:
-        for m in CANDIDATE.finditer(text):
-            known = any(start < m.end() and end > m.start() for _, start, end in found)
-            if not known and not allowed.fullmatch(m[0]):
-                if random_part(m[0], entropy_limit(alphabet_size(m[0]))):
-                    random.append(("entropy", *m.span()))
+        known = joined([(start, end) for _, start, end in found])
+        for start, end in _between(known, (m.span() for m in CANDIDATE.finditer(text))):
+            string = text[start:end]
+            if len(string) >= WINDOW and not allowed.fullmatch(string):
+                if random_part(string, entropy_limit(alphabet_size(string))):
+                    random.append(("entropy", start, end))
     return sorted(found + random, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -22,8 +22,12 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: A space that is not followed by a word's first character.
 LOOSE_SPACE = re.compile(r" (?!\S)")
 WORD_START = re.compile(r"(?= \S)")
-#: Words whose ids a worker keeps: some 250 MB.
-MOST_WORDS = 1_500_000
+#: Memory for the words whose ids a worker keeps.
+MOST_BYTES = 250_000_000
+#: Longer words are met again too seldom to be kept: texts without spaces are one word.
+LONG_WORD = 50
+#: What a kept word takes beside its characters and ids.
+_ENTRY = 180
 
 
 def byte_letters() -> dict[int, str]:
@@ -35,22 +39,29 @@ def byte_letters() -> dict[int, str]:
 
 
 class Words(dict):
-    """Ids of each word met so far, as little-endian bytes."""
+    """Ids of each word met so far, as little-endian bytes; ``size`` estimates their memory."""
 
     def __init__(self, ids_of):
         super().__init__()
-        self.ids_of = ids_of
+        self.ids_of, self.size = ids_of, 0
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.ids_of(word)
+        ids = self.ids_of(word)
+        if len(word) <= LONG_WORD:
+            self[word] = ids
+            self.size += _ENTRY + 2 * len(word) + len(ids)
         return ids
 
+    def clear(self) -> None:
+        super().clear()
+        self.size = 0
+
 
 class WordEncoder:
     """Ids of texts, with what is known of words kept between texts."""
 
-    def __init__(self, path: str, most_words: int = MOST_WORDS):
-        """``most_words``: when so many words are kept, all are forgotten."""
+    def __init__(self, path: str, most_bytes: int = MOST_BYTES):
+        """``most_bytes``: when the words kept take more, all are forgotten."""
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -65,7 +76,7 @@ class WordEncoder:
         self.normalizer = self.tokenizer.normalizer
         self.letters = byte_letters()
         self.tokenize = self.tokenizer.model.tokenize
-        self.most_words = most_words
+        self.most_bytes = most_bytes
         self.words = Words(self._new)
 
     def _new(self, word: str) -> bytes:
@@ -94,7 +105,7 @@ class WordEncoder:
             words = WORD_START.split(text) if LOOSE_SPACE.search(text) else _spaced(text)
         else:
             words = text.split(" ")
-        if len(self.words) > self.most_words:
+        if self.words.size > self.most_bytes:
             self.words.clear()
         return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.dtype)
 
@@ -105,6 +116,6 @@ def _spaced(text: str) -> list[str]:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str, most_words: int = MOST_WORDS) -> WordEncoder:
+def encoder(path: str, most_bytes: int = MOST_BYTES) -> WordEncoder:
     """One encoder for each file and worker process."""
-    return WordEncoder(path, most_words)
+    return WordEncoder(path, most_bytes)

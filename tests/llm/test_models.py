@@ -36,6 +36,17 @@ def test_languages_of_held_out_texts(spark, odd_documents, no_documents):
     assert {r["lang_pred"] for r in language.identify(odd_documents, none).collect()} == {"und"}
 
 
+def test_one_text_repeated_does_not_fill_the_sample(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language, "train", lambda t, lang: learned.append(list(zip(t, lang))))
+    docs = spark.range(30_000).selectExpr(
+        "id doc_id", "if(id % 10 = 0, concat('own text ', id), 'copy') text", "if(id % 3 = 0, 'en', 'de') lang")
+    for rows in (docs, docs.withColumn("doc_id", F.lit(1))):
+        language.learn_languages(rows, most=50)
+        assert max(sum(lang == own for _, lang in learned[-1]) for own in ("en", "de")) <= 50
+    assert len(set(learned[0])) > 5
+
+
 def test_quality_of_held_out_texts(spark, odd_documents, no_documents):
     good = texts(WORDS, 120, 1, 200)
     bad = [" ".join([w.upper() + "!!"] * 30) for w in texts(WORDS, 60, 2, 4)]

@@ -38,7 +38,7 @@ def test_repeated_and_missing_ids_lose_copies_only(spark):
     rng = random.Random(6)
     a, b, c, d = (" ".join(rng.choice(WORDS) for _ in range(40)) for _ in range(4))
     # Made up: a row loaded twice, an id with two texts, and copies without an id.
-    docs = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (3, d)],
-                                 "doc_id long, text string")
+    docs = spark.createDataFrame([(1, a, 5), (1, a, 5), (2, a, 6), (2, b, 77), (None, c, 8), (None, c, 8),
+                                  (None, d, 9), (3, d, 78)], "doc_id long, text string, row long")
     kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
-    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a, 5), (2, b, 77), (None, c, 8), (3, d, 78)], key=str)

@@ -2,8 +2,9 @@
 
 import os
 import random
+import sys
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ def library_ids(name, text):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_librarys(name):
-    own = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), most_words=300)
+    own = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name), most_bytes=60_000)
     rng = random.Random(3)
     letters = "ab  \n\t'sé.1\xa0\x1c\0<|>Σİ"
     texts = ["a  b", " \n x", "don't", "<|endoftext|> a", "日本語 x", "İi", "ΑΣ Σ", "x\u0301 e\u0301"]
@@ -30,6 +31,17 @@ def test_ids_equal_the_librarys(name):
         assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_kept_words_take_bounded_memory():
+    """Made-up texts without spaces, each a word of its own."""
+    own = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), most_bytes=100_000)
+    rng = random.Random(4)
+    for n in (2000, 30):
+        for _ in range(400):
+            own.encode("".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(n)))
+            kept = sum(sys.getsizeof(w) + sys.getsizeof(ids) for w, ids in own.words.items())
+            assert kept < 150_000
+
+
 @pytest.mark.parametrize("bits", [1, 5, 8, 13, 16, 17, 32])
 def test_packed_ids_come_back_from_any_place(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 301, dtype=np.uint32)
@@ -72,6 +84,28 @@ def test_sum_of_squares_rule():
     assert levels.place(3) == (0, 6)
 
 
+def test_levels_are_those_with_the_least_sum_of_squares():
+    rng, capacity = random.Random(2), 12
+    levels, open_at = packing.SumOfSquares(capacity), {}
+
+    def squares(fills):
+        return sum(n * n for level, n in Counter(fills).items() if level < capacity)
+
+    for _ in range(3000):
+        length = rng.randint(1, capacity - 1)
+        fills = list(open_at.values())
+        sums = [squares([*fills, length])]
+        for i, fill in enumerate(fills):
+            if fill + length <= capacity:
+                sums.append(squares([*fills[:i], fill + length, *fills[i + 1:]]))
+        sequence, offset = levels.place(length)
+        assert open_at.get(sequence, 0) == offset
+        open_at[sequence] = offset + length
+        assert squares(open_at.values()) == min(sums)
+        if open_at[sequence] == capacity:
+            del open_at[sequence]
+
+
 def test_pieces_cover_every_token_once(odd_documents):
     found = packing.pack_documents(odd_documents, capacity=256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
