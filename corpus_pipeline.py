@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, language, near_duplicates, packing, secret_scan
-from salesmart.llm.shared import read_table, small_batches, stored
+from salesmart.llm.shared import read_table, small_batches, stored, unused
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,14 +28,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Rows may repeat an id or have none, so each gets a number of its own, which is
     stored with it: numbers given anew on each reading could differ."""
     small_batches(spark)
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    row = unused("row", docs.columns)
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"))
     own = stored(groups.select(F.col("doc_id").alias("row"), "component_id")
-                 .join(rows.select("row", "doc_id"), "row"), "groups")
+                 .join(rows.select(F.col(row).alias("row"), "doc_id"), "row"), "groups")
     first = own.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
-    copies = stored(own.join(first, "row", "left_anti").select("row"), "copies")
-    return rows.join(copies, "row", "left_anti").select(*docs.columns)
+    copies = stored(own.join(first, "row", "left_anti").select(F.col("row").alias(row)), "copies")
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents in training sequences."""
     small_batches(spark)
     # The same workers have run the stages before, so they keep fewer words.
-    return packing.pack_documents(docs, most_words=300_000)
+    return packing.pack_documents(docs, most_bytes=50_000_000)
 
 
 def _counted(docs: DataFrame) -> DataFrame:
