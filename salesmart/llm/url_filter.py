@@ -1,8 +1,8 @@
 """Judges URLs by rules, and where no rule fits by gradient-boosted trees.
 
 The trees see only the URL itself: lengths, depth, shares of digits and marks,
-entropy, parameters, and how often URLs under the same host suffix were labelled
-as unwanted.
+entropy, parameters, and how often URLs of other sites under the same host suffix were
+labelled as unwanted. A site's own labels are no feature of its URLs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from salesmart.llm.shared import stored
 #: (verdict, host, start of the path)
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
-#: Words in a host name that label a URL as unwanted in training.
+#: Words in a host name that label a URL as unwanted in training, where no labels are given.
 UNWANTED = ("adult", "porn", "sex", "casino", "bets", "poker", "pills", "viagra", "spam", "track",
             "malware", "warez")
 FEATURES = ("url_length", "host_length", "path_length", "depth", "host_parts", "digits", "marks",
@@ -67,36 +67,43 @@ def _lexical(urls: DataFrame) -> DataFrame:
         (count("[^0-9]") / n).alias("digits"), (count("[A-Za-z0-9]") / n).alias("marks"),
         count("[^-]", F.col("host")).alias("hyphens"), count("[^=&]").alias("parameters"),
         entropy.alias("entropy"),
-        F.substring_index("host", ".", -3).alias("suffix"))
+        F.substring_index("host", ".", -2).alias("suffix"), F.substring_index("host", ".", -3).alias("site"))
 
 
-def judge_urls(pages: DataFrame, rules=RULES, unwanted=UNWANTED, trees: int = 12, depth: int = 3,
-               most_labelled: int = 200_000) -> DataFrame:
+def judge_urls(pages: DataFrame, rules=RULES, unwanted: Column | None = None, trees: int = 12,
+               depth: int = 3, most_labelled: int = 200_000, usable: Column | None = None) -> DataFrame:
     """One row for each page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``chance``.
 
-    ``pages`` has ``page_id`` and ``url``; other columns are not read. URLs are labelled
-    for training by the ``unwanted`` words in their host; about ``most_labelled`` of
-    them, chosen by a hash of the URL, train the trees. Null URLs and those without
+    ``pages`` has ``page_id`` and ``url``; other columns are read only by ``unwanted``, a boolean
+    that labels URLs for training (null: no label). By default the words ``UNWANTED`` in their host
+    do. About ``most_labelled`` URLs, chosen by a hash, train the trees; ``usable``, over ``host``,
+    leaves URLs out of training. Null URLs and those without
     ``://`` have an empty host and path, and are judged like any other. Repeated rows
     are judged each on its own. If only one label occurs, nothing can be learned:
     every URL that no rule fits is allowed, or blocked if all are unwanted.
     """
     host, path = host_and_path()
-    own = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    label = F.col("host").rlike("|".join(unwanted)).cast("double")
-    rows = _lexical(own).withColumn("label", label)
-    # The rate is smoothed towards all URLs' by two imagined ones.
-    rates = rows.groupBy("suffix").agg(F.sum("label").alias("bad"), F.count("*").alias("n"))
-    total = rates.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
+    by_words = host.rlike("|".join(UNWANTED))
+    label = (by_words if unwanted is None else unwanted).cast("double")
+    own = pages.select("page_id", "url", label.alias("label"), host.alias("host"), path.alias("path"))
+    if usable is not None:
+        own = own.withColumn("label", F.when(usable, F.col("label")))
+    rows = _lexical(own)
+    sites = stored(rows.groupBy("suffix", "site").agg(
+        F.coalesce(F.sum("label"), F.lit(0.0)).alias("bad"), F.count("label").alias("n")), "sites")
+    total = sites.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     overall = (total["bad"] or 0.0) / (total["n"] or 1)
-    rates = stored(rates.select("suffix", ((F.col("bad") + 2 * overall) / (F.col("n") + 2)).alias(
-        "suffix_rate"), F.log1p("n").alias("suffix_seen")), "suffixes")
+    suffixes = sites.groupBy("suffix").agg(F.sum("bad").alias("all_bad"), F.sum("n").alias("all_n"))
+    others = F.col("all_n") - F.col("n")
+    # The rate is smoothed towards all URLs' by two imagined ones.
+    rate = (F.col("all_bad") - F.col("bad") + 2 * overall) / (others + 2)
+    rates = stored(sites.join(suffixes, "suffix").select(
+        "site", rate.alias("suffix_rate"), F.log1p(others).alias("suffix_seen")), "suffixes")
     rows = stored(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        rows.join(rates, "suffix")).select("page_id", "url", "host", "path", "label", "features"),
-        "urls")
+        rows.join(rates, "site")).select("page_id", "url", "host", "path", "label", "features"), "urls")
     if 0 < overall < 1:
         share = min(1.0, most_labelled / total["n"])
-        sample = rows.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20))
+        sample = rows.where(F.col("label").isNotNull() & (F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < share * (1 << 20)))
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(sample)
         judged = model.transform(rows).withColumn(
             "chance", vector_to_array("probability")[1])

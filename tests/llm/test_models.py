@@ -63,6 +63,18 @@ def test_quality_of_held_out_texts(spark, odd_documents, no_documents):
     assert {round(r["score"], 6) for r in unlabelled} == {0.5}
 
 
+def test_urls_of_hosts_never_labelled(spark):
+    """Made-up sites: those with long numbers in their paths are labelled unwanted."""
+    rng = random.Random(2)
+    rows = [(i, f"https://{rng.choice(WORDS)}{i % 90}.example/{rng.getrandbits(40) if i % 90 % 4 == 0 else 'page'}"
+                f"/{rng.choice(WORDS)}", i % 90 % 4 == 0) for i in range(900)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    known = F.pmod(F.xxhash64("host"), F.lit(3)) > 0
+    judged = url_filter.judge_urls(pages, rules=[], unwanted=F.col("bad"), usable=known)
+    held = judged.where(~known).join(pages.select("page_id", "bad"), "page_id")
+    assert held.where(F.col("bad") == (F.col("verdict") == "block")).count() >= 0.95 * held.count() > 100
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://a.NET/x?q=1", "https://b.example.net/en/1#top", "http://example.net/en", "//none",
             "http://www.example.com/de/1", "http://z.org/fr/", "http://net", "http://planet/x", None, ""]
