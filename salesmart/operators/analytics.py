@@ -136,6 +136,3 @@ def approx_receipt_amount_quantiles(fact_receipt: DataFrame,
     return monthly.select("accounting_month", "receipts",
                           F.col("q")[0].cast("double").alias("p50"),
                           F.col("q")[1].cast("double").alias("p90"))
-
-
-# DuckDB statements stating what the exact reports return.

@@ -90,6 +90,3 @@ def daily_plan_totals(plan_fact: DataFrame) -> DataFrame:
     """The day's total once: the largest of its repeated channel-row totals."""
     return (plan_fact.groupBy("accounting_date")
             .agg(F.max("planned_total_amount").alias("planned_total_amount")))
-
-
-# DuckDB statements stating what the plan queries return.

@@ -125,6 +125,3 @@ def fact_receipt(fact_line: DataFrame) -> DataFrame:
                  F.sum("dish_qty").alias("total_dish_qty"),
                  F.sum("net_amount").alias("total_net_amount"),
                  F.count(F.lit(1)).cast("int").alias("line_count")))
-
-
-# DuckDB statements stating what the star-schema queries return.

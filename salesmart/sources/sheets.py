@@ -182,9 +182,6 @@ def export_time(specs: DataFrame, kind: str) -> dt.datetime:
     return dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
 
 
-# DuckDB statements stating what the sheet queries return.
-
-
 def map_sales_headers(df: DataFrame,
                       headers: tuple[tuple[str, str], ...] = SALES_HEADERS) -> DataFrame:
     """A frame read with the sheet's header names (for example a landing CSV
