@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.operators import analytics, baskets, blocking, comparisons, marts, plan, quality, serving, staging, star
+from salesmart.operators import (analytics, baskets, blocking, comparisons, marts, occupancy, outlook, plan,
+                                 quality, reversals, serving, staging, star)
 from salesmart.plans import catalog, warehouse
 from salesmart.plans.sizing import measured
 from salesmart.plans.store import TableStore, input_state, read_date_range
 from salesmart.plans.validation import ValidationError, require_unique
-from salesmart.schemas import MONTH, RAW_PLAN, RAW_SALES, TABLES
+from salesmart.schemas import MONTH, QUARANTINE, RAW_PLAN, RAW_SALES, TABLES
 from salesmart.session import warehouse_root
 from salesmart.sources import ingest, loads, sheets
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
@@ -375,6 +376,32 @@ def monthly_sales_year_over_year(spark: SparkSession, tables_dir: str) -> DataFr
         measured(marts.daily_actuals(_fact_line(spark, tables_dir))))
 
 
+def match_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every negative sales line with the sale it cancels, if there is one."""
+    return reversals.match_reversals(_stored_staging(spark, tables_dir))
+
+
+def hall_peak_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most receipts and guests in the hall at once, per day."""
+    stg = _stored_staging(spark, tables_dir)
+    lines = star.fact_receipt_line(stg)
+    return occupancy.peak_by_day(measured(occupancy.hall_receipts(
+        lines, star.fact_receipt(lines), star.dim_order_type(stg))))
+
+
+def sales_outlook_for_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected sales of the planned days after the last loaded month, tested on that month."""
+    return outlook.sales_outlook(measured(marts.daily_actuals(_fact_line(spark, tables_dir))),
+                                 measured(plan.daily_plan_totals(_plan_fact(spark, tables_dir))),
+                                 *_last_sales_month(spark, tables_dir))
+
+
+def plan_miss_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How receipts and average checks made a channel miss or beat its daily plan."""
+    return comparisons.plan_miss_drivers(plan_vs_actual_by_channel(spark, tables_dir),
+                                         read_table(spark, tables_dir, "plan_days"))
+
+
 def plan_vs_actual_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan and sales per date and sales channel."""
     stg = _stored_staging(spark, tables_dir)
@@ -513,6 +540,18 @@ def build_sales_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _build(spark, tables_dir, TableStore.for_session(spark))["mart.daily_plan_fact"]
 
 
+def build_warehouse_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds every warehouse table although some rows cannot be used. Those go to the quarantine
+    table; the result is the mart with the number of rows that each date lacks."""
+    store, folder = TableStore.for_session(spark), tables_dir.rstrip("/")
+    tables = warehouse.build_with_quarantine(
+        _current(spark, tables_dir), read_table(spark, tables_dir, "plan_days"), _specs(spark, tables_dir),
+        store, _as_of(spark, tables_dir))
+    catalog.point_names(spark, store.root, {"raw.sales_lines": [f"{folder}/receipt_lines.parquet"],
+                                            "raw.daily_plan": [f"{folder}/plan_days.parquet"]})
+    return blocking.with_rows_set_aside(tables["mart.daily_plan_fact"], tables[QUARANTINE.qualified])
+
+
 def warehouse_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds and publishes the warehouse, then shows rows and sales amount of every table
     as later jobs find it by name, so a loss between layers is seen."""

@@ -83,3 +83,28 @@ def findings(sales: DataFrame, plan_days: DataFrame) -> DataFrame:
         parts.append(rows.withColumn("column_name", F.explode("cells")).select(
             F.lit(table).alias("source_table"), *ROW, "column_name", "reason", value.alias("value")))
     return parts[0].unionByName(parts[1])
+
+
+def set_aside(sales: DataFrame, plan_days: DataFrame) -> DataFrame:
+    """Blocked rows as the quarantine table keeps them: one row each, with its reason, the columns
+    to mend, all cells as they stand, and the accounting date if that can be read."""
+    parts = []
+    date = F.when(F.col("accounting_date").rlike(DATE_PREFIX),
+                  F.col("accounting_date").try_cast("timestamp_ntz").cast("date"))
+    for table, rows in (("receipt_lines", sales), ("plan_days", plan_days.withColumns(
+            {"source_sheet": F.lit(None).cast("string"), "source_year": F.lit(None).cast("int")}))):
+        texts = [f.name for f in rows.schema if f.dataType.simpleString() == "string"
+                 and f.name not in ("source_sheet", "reason")]
+        cells = F.map_from_arrays(F.array(*map(F.lit, texts)), F.array(*texts))
+        parts.append(rows.select(F.lit(table).alias("source_table"), "source_sheet", "source_year",
+                                 "source_row_number", "loaded_at", date.alias("accounting_date"), "reason",
+                                 F.col("cells").alias("columns_to_mend"), cells.alias("cells")))
+    return parts[0].unionByName(parts[1])
+
+
+def with_rows_set_aside(mart: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The mart with the number of rows missing from each date; dates that only such rows have are added."""
+    missing = quarantine.where(F.col("accounting_date").isNotNull()).groupBy("accounting_date").agg(
+        F.count(F.lit(1)).alias("quarantined_rows"))
+    return mart.join(missing, "accounting_date", "full").withColumn(
+        "quarantined_rows", F.coalesce("quarantined_rows", F.lit(0).cast("long")))

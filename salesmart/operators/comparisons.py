@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import (accounting_month, plan_completion_rate, plan_fact_delta,
-                                 require_value, round_half_away)
+from salesmart.functions import (accounting_month, parse_date, parse_decimal, plan_completion_rate,
+                                 plan_fact_delta, require_value, round_half_away, to_measure)
 from salesmart.operators import staging
 from salesmart.plans.sizing import measured
 
@@ -96,3 +96,22 @@ def plan_vs_actual_by_channel(fact_line: DataFrame, dim_order_type: DataFrame,
         plan_fact_delta("fact_amount", "planned_amount").alias("plan_fact_delta"),
         plan_completion_rate("fact_amount", "planned_amount").alias("plan_completion_rate"),
         "receipt_count")
+
+
+#: Channels with a planned average check, and its column in the plan.
+AVERAGE_CHECKS = {"restaurant": "avg_check_restaurant", "delivery": "avg_check_delivery"}
+
+
+def plan_miss_drivers(by_channel: DataFrame, raw_plan: DataFrame) -> DataFrame:
+    """Splits the difference between sales and plan into two parts: more or fewer receipts than
+    planned, and larger or smaller checks. ``by_channel`` is what ``plan_vs_actual_by_channel`` gives."""
+    dated = raw_plan.where(parse_date("accounting_date").isNotNull())
+    checks = dated.select(parse_date("accounting_date").alias("accounting_date"), F.inline(F.array(*[
+        F.struct(F.lit(channel).alias("channel"),
+                 to_measure(parse_decimal(column, default=None)).alias("planned_average_check"))
+        for channel, column in AVERAGE_CHECKS.items()])))
+    at_planned_check = F.col("receipt_count") * F.col("planned_average_check")
+    return checks.join(by_channel, ["accounting_date", "channel"], "left").select(
+        "accounting_date", "channel", "planned_amount", "fact_amount", "receipt_count", "planned_average_check",
+        (at_planned_check - F.col("planned_amount")).cast("decimal(38,4)").alias("receipts_effect"),
+        (F.col("fact_amount") - at_planned_check).cast("decimal(38,4)").alias("check_effect"))

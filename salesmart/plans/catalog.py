@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.schemas import LAYERS, MONTH, TABLES
+from salesmart.schemas import LAYERS, MONTH, NAMED_TABLES, TABLES
 
 if TYPE_CHECKING:
     from salesmart.plans.store import TableStore
@@ -37,7 +37,7 @@ def point_names(spark: SparkSession, root: str, paths: dict[str, list[str]]) ->
     """Makes each table's name stand for the rows stored in its folders."""
     create_layers(spark, root, tuple(sorted({name.partition(".")[0] for name in paths})))
     for name, folders in paths.items():
-        spec = TABLES[name]
+        spec = NAMED_TABLES[name]
         if name in ACCUMULATING:
             columns = ", ".join(spec.schema.fieldNames())
             rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{f.replace('`', '``')}`"

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from salesmart import __version__
 from salesmart.functions import accounting_month
 from salesmart.plans import catalog
-from salesmart.schemas import MONTH, TABLES
+from salesmart.schemas import MONTH, NAMED_TABLES, TABLES
 from salesmart.session import warehouse_root
 
 COMMITS = "run_id string, table_name string, path string, written long, inputs string"
@@ -84,7 +84,7 @@ class TableStore:
         rows = [(self.run_id, t, self.path(t), written, inputs) for t in tables]
         (self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_runs/run={self.run_id}-{uuid.uuid4().hex[:8]}"))
-        paths = {t: [self.path(t)] for t in tables if t in TABLES}
+        paths = {t: [self.path(t)] for t in tables if t in NAMED_TABLES}
         for table in set(paths) & set(catalog.ACCUMULATING):
             paths[table] = self.copies(self.spark, self.root, table)
         catalog.point_names(self.spark, self.root, paths)

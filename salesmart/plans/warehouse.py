@@ -13,10 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesmart.operators import marts, plan, quality, staging, star
+from salesmart.operators import blocking, marts, plan, quality, staging, star
+from salesmart.plans.sizing import measured
 from salesmart.plans.store import TableStore
 from salesmart.plans.validation import ValidationError, require_empty, require_unique
+from salesmart.schemas import QUARANTINE
 from salesmart.sources.loads import current_sales_load
 
 MONTHLY = {"dwh.fact_receipt_line", "dwh.fact_receipt", "dwh.fact_daily_plan_channel",
@@ -85,3 +88,19 @@ def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
         raise ValidationError("mart.daily_plan_fact: accounting_date is NULL")
     store.commit(sorted([*out, *loaded]), inputs=inputs)
     return out
+
+
+def build_with_quarantine(current: DataFrame, raw_plan: DataFrame, specs: DataFrame, store: TableStore,
+                          checked_at: dt.datetime) -> dict[str, DataFrame]:
+    """``build_warehouse`` over the rows of a current sales load and plan that can be used, and the
+    quarantine table with all others. The tables are committed together.
+
+    Rows get a number, stored with them, so that those to leave out are found by one narrow join.
+    The others are stored before they are typed: Spark would move that step before the join."""
+    numbered = [measured(rows.withColumn("_row", F.monotonically_increasing_id())) for rows in (current, raw_plan)]
+    blocked = [measured(find(rows)) for find, rows in zip((blocking.blocked_sales, blocking.blocked_plan), numbered)]
+    quarantine = store.write(blocking.set_aside(*blocked), QUARANTINE.qualified)
+    sales, plan_days = (measured(rows.join(out.select("_row"), "_row", "left_anti").drop("_row"))
+                        for rows, out in zip(numbered, blocked))
+    return build_warehouse(sales, plan_days, specs, store, checked_at, current_only=False,
+                           loaded=(QUARANTINE.qualified,)) | {QUARANTINE.qualified: quarantine}

@@ -110,6 +110,13 @@ SERVING_DAILY_PLAN_FACT = _schema(
 )
 
 
+QUARANTINED_ROWS = _schema(
+    ("source_table", S), ("source_sheet", S), ("source_year", I), ("source_row_number", I),
+    ("loaded_at", TS), ("accounting_date", D), ("reason", S), ("columns_to_mend", T.ArrayType(S)),
+    ("cells", T.MapType(S, S)),
+)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """One warehouse table: where it lives, its columns and its constraints."""
@@ -191,6 +198,13 @@ TABLES: dict[str, TableSpec] = {t.qualified: t for t in (
               required=("accounting_date", "loaded_at"), keys=(("accounting_date",),)),
 )}
 
+QUARANTINE = TableSpec("dq", "quarantined_rows", QUARANTINED_ROWS,
+                       "Raw rows that the build left out, with the columns to mend.",
+                       required=("source_table", "reason"))
+
+#: All tables that can be read by name. Only builds that set rows aside have the quarantine.
+NAMED_TABLES = TABLES | {QUARANTINE.qualified: QUARANTINE}
+
 #: Month folders of tables laid out by month.
 MONTH = "accounting_month"
 

@@ -6,7 +6,7 @@ import pytest
 
 from salesmart.operators import blocking
 from salesmart.plans.store import TableStore
-from salesmart.plans.warehouse import build_warehouse
+from salesmart.plans.warehouse import build_warehouse, build_with_quarantine
 from tests import fixtures
 
 # Made-up lines: a normal one, bad cells of every kind, and undated lines.
@@ -71,3 +71,24 @@ def test_the_build_stops_exactly_where_rows_are_found(spark, tmp_path):
     for row in (3, 10):
         with pytest.raises(Exception, match="CAST_INVALID_INPUT|required column NULL"):
             build(good_sales.unionByName(sales.where(f"source_row_number = {row}")), good_plan, f"bad-{row}")
+
+
+def test_unusable_rows_go_to_quarantine(spark, tmp_path):
+    sales, plan_days = fixtures.raw_sales(spark, SALES), fixtures.raw_plan(spark, PLAN)
+    good_sales = sales.where("source_row_number not in (3, 4, 5, 6, 10, 12)")
+    good_plan = plan_days.where("source_row_number in (6, 8, 9)")
+    plain = build_warehouse(good_sales, good_plan, fixtures.specs(spark),
+                            TableStore(spark, str(tmp_path / "plain")), fixtures.LOADED_AT)
+    built = build_with_quarantine(sales, plan_days, fixtures.specs(spark),
+                                  TableStore(spark, str(tmp_path / "whole")), fixtures.LOADED_AT)
+    for name, table in plain.items():
+        assert table.exceptAll(built[name]).count() == built[name].exceptAll(table).count() == 0, name
+    out = spark.table("dq.quarantined_rows")
+    assert sorted((r["source_table"], r["source_row_number"], len(r["columns_to_mend"])) for r in out.collect()) == [
+        ("plan_days", 3, 1), ("plan_days", 4, 1), ("plan_days", 5, 1), ("plan_days", 7, 1), ("receipt_lines", 3, 1),
+        ("receipt_lines", 4, 4), ("receipt_lines", 5, 1), ("receipt_lines", 6, 1), ("receipt_lines", 10, 1),
+        ("receipt_lines", 12, 1)]
+    assert out.where("source_row_number = 12").first()["cells"]["net_amount"] == "oops"
+    days = blocking.with_rows_set_aside(built["mart.daily_plan_fact"], out)
+    assert {str(r["accounting_date"]): r["quarantined_rows"] for r in days.collect()} == {
+        "2026-02-01": 4, "2026-02-02": 2, "2026-02-03": 0}
