@@ -60,7 +60,7 @@ def register_all(spark: SparkSession, store: TableStore) -> None:
     for name in sorted(set(TABLES) - set(paths)):
         store.write(spark.createDataFrame([], TABLES[name].schema), name)
         paths[name] = [store.path(name)]
-    point_names(spark, store.root, {name: paths[name] for name in sorted(TABLES)})
+    point_names(spark, store.root, {name: paths[name] for name in sorted(paths)})
 
 
 def schema_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from salesmart import __version__
 from salesmart.functions import accounting_month
 from salesmart.plans import catalog
-from salesmart.schemas import MONTH, NAMED_TABLES, TABLES
+from salesmart.schemas import MONTH, NAMED_TABLES
 from salesmart.session import warehouse_root
 
 COMMITS = "run_id string, table_name string, path string, written long, inputs string"
@@ -129,7 +129,7 @@ class TableStore:
         """For each table with a committed copy, the folders its name stands for."""
         newest = cls.commits(spark, root).groupBy("table_name").agg(F.max_by("path", "run_id"))
         return {table: cls.copies(spark, root, table) if table in catalog.ACCUMULATING else [path]
-                for table, path in newest.collect() if table in TABLES}
+                for table, path in newest.collect() if table in NAMED_TABLES}
 
     @classmethod
     def every_run(cls, spark: SparkSession, root: str, table: str, schema: T.StructType
