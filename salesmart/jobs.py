@@ -31,7 +31,7 @@ from salesmart.session import warehouse_root
 from salesmart.sources import ingest, loads, sheets
 from salesmart.sources.landing import read_landing_csv, write_landing_csv
 from salesmart.sources.tables import conform_columns, read_table
-from salesmart.streaming import current_load
+from salesmart.streaming import current_load, receipts
 from salesmart.streaming.results import BatchResults
 
 log = logging.getLogger(__name__)
@@ -682,7 +682,9 @@ def _replaced_files(spark: SparkSession, progress: str, table: str) -> bool:
         now, "name").where("changed != timestamp").isEmpty()
 
 
-def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> BatchResults:
+def _run_stream(spark: SparkSession, tables_dir: str, name: str,
+                summaries: dict[str, receipts.ReceiptSummary],
+                specs: DataFrame | None = None) -> BatchResults:
     """Processes what has arrived since the last call for this folder.
 
     Results and progress lie in one folder for each query and input folder, so they
@@ -692,7 +694,7 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> Bat
     # As a pattern, the path names a single file as well as a folder of files.
     table = f"{tables_dir.rstrip('/')}/receipt_lines.parque[t]"
     place = f"{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()}"
-    runs = BatchResults(spark, f"{warehouse_root(spark)}/streams/{place}")
+    runs = BatchResults(spark, f"{warehouse_root(spark)}/receipt_streams/{place}")
     root = runs.latest_paths().get("run")
     if root is None or _replaced_files(spark, f"{root}/progress", table):
         started = time.time_ns()
@@ -700,10 +702,11 @@ def _run_stream(spark: SparkSession, tables_dir: str, name: str, derived) -> Bat
         runs.commit(started, [("run", None, root)])
     results = BatchResults(spark, f"{root}/results")
     stream = spark.readStream.schema(RAW_SALES).parquet(table)
-    query = current_load.maintain_current_load(stream, results, f"{root}/progress", derived)
+    query = current_load.maintain_current_load(stream, results, f"{root}/progress", summaries,
+                                               specs)
     query.awaitTermination()
     if not results.latest(current_load.CURRENT):
-        current_load.commit_empty_load(results, derived)
+        current_load.commit_empty_load(results, summaries, specs)
     return results
 
 
@@ -713,20 +716,15 @@ def stream_current_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame
     return results.read(current_load.CURRENT, RAW_SALES)
 
 
-def _stream_daily_actuals(current: DataFrame) -> DataFrame:
-    return marts.daily_actuals(star.fact_receipt_line(staging.stg_sales_lines(current)))
-
-
 def stream_daily_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily actuals maintained while receipt lines arrive as a stream."""
     results = _run_stream(spark, tables_dir, "daily_actuals",
-                          {"daily_actuals": _stream_daily_actuals})
+                          {"daily_actuals": receipts.DAILY_ACTUALS})
     return spark.read.parquet(results.latest_paths()["daily_actuals"])
 
 
 def stream_check_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine check counts maintained while receipt lines arrive as a stream."""
-    specs = _specs(spark, tables_dir)
-    results = _run_stream(spark, tables_dir, "check_counts", {
-        "check_counts": lambda current: quality.run_checks(staging.stg_sales_lines(current), specs)})
+    results = _run_stream(spark, tables_dir, "check_counts",
+                          {"check_counts": receipts.CHECK_COUNTS}, _specs(spark, tables_dir))
     return spark.read.parquet(results.latest_paths()["check_counts"])

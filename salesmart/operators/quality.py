@@ -84,12 +84,17 @@ def run_checks(stg: DataFrame, specs: DataFrame | None,
     """One row per check: ``check_name``, ``severity``, ``failed_rows``, ``comment``.
     Only the check of the expected month needs ``specs``."""
     counts = (stg if specs is None else with_expected_month(stg, specs)).agg(
-        *[c.count().alias(f"c{i}") for i, c in enumerate(checks)])
+        *[c.count().alias(c.name) for c in checks])
+    return check_rows(counts, checks)
+
+
+def check_rows(counts: DataFrame, checks: tuple[Check, ...] = CHECKS) -> DataFrame:
+    """One row per check from a single row with a count named after each."""
     rows = F.array(*[F.struct(F.lit(c.name).alias("check_name"),
                               F.lit(c.severity).alias("severity"),
-                              F.col(f"c{i}").cast("int").alias("failed_rows"),
+                              F.col(c.name).cast("int").alias("failed_rows"),
                               F.lit(c.comment).alias("comment"))
-                     for i, c in enumerate(checks)])
+                     for c in checks])
     return counts.select(F.inline(rows))
 
 

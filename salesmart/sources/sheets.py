@@ -60,24 +60,26 @@ def _expected(kind: Column) -> Column:
     return F.when(kind == "sales", sales).when(kind == "plan", plan)
 
 
-def _configured(sheet_rows: DataFrame, specs: DataFrame, kind: str | None) -> DataFrame:
+def _headers(sheet_rows: DataFrame, specs: DataFrame, kind: str | None = None) -> DataFrame:
+    """One row per configured sheet of every workbook, with the cells of its header row.
+
+    Only header rows carry their cells on; the others just show that the sheet exists."""
     spec = specs.select(F.col("sheet_name").alias("sheet"), "sheet_kind", "source_year",
-                        "source_month", "header_row")
+                        "header_row")
     if kind is not None:
         spec = spec.where(F.col("sheet_kind") == kind)
-    return sheet_rows.join(spec, "sheet")
-
-
-def validate_sheet_headers(sheet_rows: DataFrame, specs: DataFrame,
-                           kind: str | None = None) -> DataFrame:
-    """One row per configured sheet of every workbook: whether its header row
-    exists, expected headers missing (in expected order), extra header cells
-    (unexpected ones and repeats, in sheet order) and whether it can be loaded."""
-    rows = _configured(sheet_rows, specs, kind)
-    at_header = F.col("row_index") == F.col("header_row")
-    per_sheet = (rows.groupBy("workbook", "sheet", "sheet_kind")
-                 .agg(F.max(F.when(at_header, F.col("cells"))).alias("header"),
-                      F.bool_or(at_header).alias("header_found")))
+    sheet = ["workbook", "sheet"]
+    present = sheet_rows.select(*sheet).distinct().join(spec, "sheet")
+    found = sheet_rows.join(spec, "sheet").where(F.col("row_index") == F.col("header_row"))
+    columns = [*sheet, "sheet_kind", "source_year", "header_row"]
+    return (present.select(*columns, F.lit(None).cast("array<string>").alias("cells"),
+                           F.lit(False).alias("found"))
+            .unionByName(found.select(*columns, "cells", F.lit(True).alias("found")))
+            .groupBy(*columns).agg(F.max("cells").alias("header"),
+                                   F.bool_or("found").alias("header_found")))
+
+
+def _header_report(headers: DataFrame) -> DataFrame:
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
     expected = _expected(F.col("sheet_kind"))
     missing = F.filter(expected, lambda h: F.array_position(header, h) == 0)
@@ -85,40 +87,46 @@ def validate_sheet_headers(sheet_rows: DataFrame, specs: DataFrame,
                      & ((F.array_position(expected, c) == 0)
                         | (F.array_position(header, c) != i + 1)))
     loadable = F.col("header_found") & ((F.size(missing) == 0) | (F.col("sheet_kind") == "plan"))
-    return per_sheet.select("workbook", "sheet", "sheet_kind", "header_found",
-                            missing.alias("missing_headers"), extra.alias("extra_headers"),
-                            loadable.alias("loadable"))
+    return headers.select("workbook", "sheet", "sheet_kind", "header_found",
+                          missing.alias("missing_headers"), extra.alias("extra_headers"),
+                          loadable.alias("loadable"))
+
+
+def validate_sheet_headers(sheet_rows: DataFrame, specs: DataFrame,
+                           kind: str | None = None) -> DataFrame:
+    """One row per configured sheet of every workbook: whether its header row
+    exists, expected headers missing (in expected order), extra header cells
+    (unexpected ones and repeats, in sheet order) and whether it can be loaded."""
+    return _header_report(_headers(sheet_rows, specs, kind))
 
 
 def _layout(sheet_rows: DataFrame, specs: DataFrame, kind: str,
             sheets: list[str] | None) -> DataFrame:
     """Checked header layout: one row per workbook sheet with the cell position
-    of every mapped header (0 when absent). Raises on an unloadable sheet."""
-    report = validate_sheet_headers(sheet_rows, specs, kind)
+    of every mapped header (0 when absent). Raises on an unloadable sheet.
+
+    The headers are stored once; checks and layout then read that small table."""
+    headers = _headers(sheet_rows, specs, kind)
     if sheets is not None:
-        report = report.where(F.col("sheet").isin(*sheets))
+        headers = headers.where(F.col("sheet").isin(*sheets))
+    headers = measured(headers)
     # Both reads are bounded: sheet names come from the configuration, and
     # only the first unloadable sheet is fetched.
-    found = {r["sheet"] for r in report.select("sheet").distinct().collect()}
+    found = {r["sheet"] for r in headers.select("sheet").distinct().collect()}
     if sheets is not None:
         absent = sorted(set(sheets) - found)
         if absent:
             raise ValidationError(f"{kind} sheet not found in any workbook: {absent}")
     if not found:
         raise ValidationError(f"no configured {kind} sheet found in the workbooks")
-    bad = report.where(~F.col("loadable")).limit(1).collect()
+    bad = _header_report(headers).where(~F.col("loadable")).limit(1).collect()
     if bad:
         r = bad[0]
         raise ValidationError(f"{r['workbook']} / {r['sheet']}: header row missing or headers "
                               f"missing: {r['missing_headers']}")
-    header_rows = (_configured(sheet_rows, specs, kind)
-                   .where(F.col("row_index") == F.col("header_row")))
-    if sheets is not None:
-        header_rows = header_rows.where(F.col("sheet").isin(*sheets))
-    positions = [F.array_position("cells", h).cast("int").alias(f"pos_{col}")
+    positions = [F.coalesce(F.array_position("header", h), F.lit(0)).cast("int").alias(f"pos_{col}")
                  for h, col in HEADERS_BY_KIND[kind]]
-    return measured(header_rows.select("workbook", "sheet", "source_year", "header_row",
-                                                *positions))
+    return headers.select("workbook", "sheet", "source_year", "header_row", *positions)
 
 
 def _data_rows(sheet_rows: DataFrame, layout: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class BatchResults:
 
     def latest(self, name: str, parts: list[str] | None = None) -> dict[str | None, str]:
         """Newest committed folder of each part of ``name`` (of ``parts`` only,
-        if given); a result without parts has the single part None."""
+        if given) that has rows; a result without parts has the single part None."""
         commits = self._commits()
         if commits is None:
             return {}
@@ -61,7 +62,7 @@ class BatchResults:
             rows = rows.where(F.col("part").isin(*parts))
         newest = (rows.groupBy("part")
                   .agg(F.max_by("path", "batch_id").alias("path")).collect())
-        return {r["part"]: r["path"] for r in newest}
+        return {r["part"]: r["path"] for r in newest if r["path"] is not None}
 
     def latest_paths(self) -> dict[str, str]:
         """Newest folder of every result without parts."""
@@ -74,8 +75,15 @@ class BatchResults:
 
     def read(self, name: str, schema: T.StructType,
              parts: list[str] | None = None) -> DataFrame | None:
-        paths = sorted(self.latest(name, parts).values())
-        return self.spark.read.schema(schema).parquet(*paths) if paths else None
+        paths = self.latest(name, parts).values()
+        return self.read_paths(schema, paths) if paths else None
+
+    def read_paths(self, schema: T.StructType, paths: Iterable[str | None]) -> DataFrame:
+        """The rows of written folders; None stands for a part without rows."""
+        found = sorted(p for p in paths if p is not None)
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*found)
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> tuple[str, DataFrame]:
         """Writes a whole result; returns its folder and stored rows."""
@@ -84,17 +92,21 @@ class BatchResults:
         return path, self.spark.read.schema(df.schema).parquet(path)
 
     def write_parts(self, name: str, df: DataFrame, by: str, parts: list[str],
-                    batch_id: int) -> dict[str, str]:
+                    batch_id: int) -> dict[str, str | None]:
         """Writes the rows of ``parts`` (values of column ``by``), one folder
-        per part, in one job; returns each part's folder."""
+        per part, in one job; returns each part's folder, or None if it has no rows."""
         path = f"{self.root}/{name}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
         keys = F.substring(F.md5(F.col(by)), 1, 16)
         (df.withColumn(PART_COLUMN, keys).write.mode("errorifexists")
          .partitionBy(PART_COLUMN).parquet(path))
-        return {p: f"{path}/{PART_COLUMN}={part_key(p)}" for p in parts}
-
-    def commit(self, batch_id: int, entries: list[tuple[str, str | None, str]]) -> None:
-        """Records (result, part, folder) entries of a finished batch."""
+        found = {r[0] for r in self.spark.read.schema(f"{PART_COLUMN} string").parquet(path)
+                 .distinct().collect()}
+        return {p: f"{path}/{PART_COLUMN}={part_key(p)}" if part_key(p) in found else None
+                for p in parts}
+
+    def commit(self, batch_id: int, entries: list[tuple[str, str | None, str | None]]) -> None:
+        """Records (result, part, folder) entries of a finished batch. A part without a
+        folder has no rows from then on."""
         rows = [(name, part, batch_id, path) for name, part, path in entries]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .json(f"{self.root}/_commits/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"))

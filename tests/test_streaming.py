@@ -1,6 +1,7 @@
 """The streamed current load and its derived tables end equal to the batch
 jobs, whatever the arrival order and batching, and across a restart."""
 
+import datetime as dt
 import shutil
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from salesmart.operators import marts, quality, staging, star
 from salesmart.sources.loads import current_sales_load
 from salesmart.sources.tables import read_table
-from salesmart.streaming import current_load
+from salesmart.streaming import current_load, receipts
 from salesmart.streaming.results import BatchResults
+from tests import fixtures
 
 
 def _same(a, b):
@@ -43,9 +45,9 @@ def _land(src, inbox, name):
         shutil.copy(f, inbox / f"{name}-{f.name}")
 
 
-def _stream(spark, folder, results, checkpoint, derived):
+def _stream(spark, folder, results, checkpoint, summaries, specs=None):
     stream = current_load.read_receipt_lines_stream(spark, str(folder), files_per_batch=1)
-    q = current_load.maintain_current_load(stream, results, checkpoint, derived)
+    q = current_load.maintain_current_load(stream, results, checkpoint, summaries, specs)
     q.awaitTermination()
 
 
@@ -54,7 +56,7 @@ def test_stream_matches_batch_across_a_restart(spark, arrivals, tmp_path):
     inbox = tmp_path / "inbox"
     results = BatchResults(spark, str(tmp_path / "results"))
     checkpoint = str(tmp_path / "checkpoint")
-    derived = {"daily_actuals": _actuals}
+    derived = {"daily_actuals": receipts.DAILY_ACTUALS}
     for name in ("part0", "part1"):
         _land(parts / name, inbox, name)
     _stream(spark, inbox, results, checkpoint, derived)
@@ -88,10 +90,47 @@ def test_check_counts_stream(spark, arrivals, small_tables, tmp_path):
     raw, parts = arrivals
     specs = read_table(spark, small_tables, "sheet_specs")
     results = BatchResults(spark, str(tmp_path / "results"))
-    derive = {"checks": lambda cur: quality.run_checks(staging.stg_sales_lines(cur), specs)}
+    derive = {"checks": receipts.CHECK_COUNTS}
     inbox = tmp_path / "inbox"
     for name in ("part2", "part0", "part1"):
         _land(parts / name, inbox, name)
-    _stream(spark, inbox, results, str(tmp_path / "checkpoint"), derive)
+    _stream(spark, inbox, results, str(tmp_path / "checkpoint"), derive, specs)
     got = spark.read.parquet(results.latest_paths()["checks"])
     assert _same(got, quality.run_checks(staging.stg_sales_lines(current_sales_load(raw)), specs))
+
+
+# Made-up loads. The second sheet gives receipt 7 a sale on another date, which turns its
+# zero line of the first sheet into a copy to set aside. The third load moves the only
+# March receipt of the first sheet to April.
+FIRST = """source_sheet,source_year,source_row_number,accounting_date,receipt_number,opened_at,dish_name,category_name,dish_qty,guest_qty,net_amount
+a,2026,2,2026-02-01,7,2026-02-01 12:00:00,Soup,Main,0,2,0
+a,2026,3,2026-02-01,8,2026-02-01 13:00:00,Soup,Main,1,4,-5
+a,2026,4,2026-03-01,9,2026-03-01 12:00:00,Soup,Main,1,1,30
+a,2026,5,2026-02-01,,,Tea,Main,1,1,3
+"""
+SECOND = """source_sheet,source_year,source_row_number,accounting_date,receipt_number,opened_at,dish_name,category_name,dish_qty,guest_qty,net_amount
+b,2026,2,2026-02-02,7,2026-02-01 12:00:00,Soup,Main,1,2,40
+"""
+THIRD = FIRST.replace("2026-03-01", "2026-04-01")
+
+
+def test_batches_judge_only_the_months_they_touch(spark, tmp_path):
+    results = BatchResults(spark, str(tmp_path / "results"))
+    specs = fixtures.specs(spark, [("a", "sales", 2026, 2, 1, "a.csv"), ("b", "sales", 2026, 2, 1, "b.csv")])
+    merge = current_load.merge_into_current(
+        results, {"actuals": receipts.DAILY_ACTUALS, "checks": receipts.CHECK_COUNTS}, specs)
+    raw, months = None, []
+    for i, text in enumerate((FIRST, SECOND, THIRD)):
+        batch = fixtures.raw_sales(spark, text, fixtures.LOADED_AT + dt.timedelta(days=i))
+        raw = batch if raw is None else raw.unionByName(batch)
+        merge(batch, i)
+        months.append(results.latest(receipts.CONTRIBUTIONS))
+        stg = staging.stg_sales_lines(current_sales_load(raw))
+        paths = results.latest_paths()
+        assert _same(spark.read.parquet(paths["actuals"]),
+                     marts.daily_actuals(star.fact_receipt_line(stg)))
+        assert _same(spark.read.parquet(paths["checks"]), quality.run_checks(stg, specs))
+    assert set(months[0]) == {"2026", "2026 2026-02", "2026 2026-03"}
+    changed = {m for m in months[0] if months[1][m] != months[0][m]}
+    assert changed == {"2026 2026-02"}
+    assert set(months[2]) == {"2026", "2026 2026-02", "2026 2026-04"}
