@@ -6,6 +6,9 @@ the bucket is skipped. A high limit leaves each coordinate of a matching vector
 a narrow range, and the query's largest coordinates rule out most vectors. At a
 low limit only the vectors' lengths do. What is left is multiplied out, so the
 result is exact.
+
+Queries that need the same buckets travel together, and only to those buckets: a
+limit rules out all vectors that are too short for it before anything is sent.
 """
 
 from __future__ import annotations
@@ -73,6 +76,15 @@ def candidates(q: np.ndarray, q_length: float, limit: float, unit: np.ndarray,
     return everything
 
 
+def in_reach(asked: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every block of queries with every block of vectors of its size, up to the last
+    bucket (buckets are numbered from the longest vectors on) that its queries need."""
+    places = blocks.groupBy("size").agg(F.collect_list(F.struct("bucket", "block")).alias("at"))
+    near = F.filter("at", lambda place: place["bucket"] <= F.col("last"))
+    return asked.join(places, "size").select("size", "queries", F.explode(near).alias("at")).select(
+        "size", "at.*", "queries")
+
+
 def _best(k: int):
     """The best ``k`` of each block of vectors for each query of a block."""
     def run(batches):
@@ -111,17 +123,21 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int =
     rows = stored(whole_vectors(vectors, scale).withColumn("size", F.size("v")), "vectors")
     edges = rows.agg(F.percentile_approx(
         "length", [i / BUCKETS for i in range(1, BUCKETS)])).first()[0] or []
-    bucket = sum((F.when(F.col("length") < e, 1).otherwise(0) for e in sorted(set(edges))), F.lit(0))
-    blocks = _in_blocks(rows.withColumn("bucket", bucket), BLOCK, "size", "bucket")
+
+    def bucket(length: Column) -> Column:
+        return sum((F.when(length < e, 1).otherwise(0) for e in sorted(set(edges))), F.lit(0))
+
+    blocks = _in_blocks(rows.withColumn("bucket", bucket(F.col("length"))), BLOCK, "size", "bucket")
     blocks = stored(blocks.select("size", "bucket", "block", F.col("rows").alias("vectors")), "blocks")
     queries = rows.where(is_query)
 
     def against(own: DataFrame, others: DataFrame) -> DataFrame:
-        """Every block of queries meets every block of vectors of their size."""
-        asked = _in_blocks(own, QUERIES, "size").select("size", F.col("rows").alias("queries"))
-        places = others.groupBy("size").agg(F.collect_list(F.struct("bucket", "block")).alias("at"))
-        dealt = asked.join(places, "size").select("size", "queries", F.explode("at").alias("at"))
-        return others.join(dealt.select("size", "at.*", "queries"), ["size", "bucket", "block"]).select(
+        """The best of ``others`` for each query, which has a limit ``least``."""
+        shortest = F.try_divide("least", "length") * (1 - 1e-9)
+        last = F.when(F.col("least") > 0, bucket(shortest)).otherwise(BUCKETS)
+        asked = _in_blocks(own.withColumn("last", last), QUERIES, "size", "last").select(
+            "size", "last", F.col("rows").alias("queries"))
+        return others.join(in_reach(asked, others), ["size", "bucket", "block"]).select(
             "vectors", "queries").mapInArrow(_best(k), FOUND)
 
     # The longest vectors give each query a first limit.

@@ -28,6 +28,29 @@ def test_best_products_equal_those_of_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_queries_go_only_to_buckets_in_reach(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK", 20)
+    met, in_reach = [], top_k.in_reach
+
+    def counted(asked, blocks):
+        out = in_reach(asked, blocks)
+        met.append((out.count(), asked.count() * blocks.count()))
+        return out
+
+    monkeypatch.setattr(top_k, "in_reach", counted)
+    rng = np.random.default_rng(11)
+    v = np.abs(rng.normal(0, 0.3, (600, 4))) * rng.lognormal(0, 1, (600, 1))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)],
+                                    "vec_id long, embedding array<double>")
+    found = top_k.top_products(vectors, F.col("vec_id") % 50 == 0).collect()
+    scores = np.floor(v * 256) @ np.floor(v * 256).T
+    expected = [(q, n, b, int(scores[q, b])) for q in range(0, 600, 50) for n, b in enumerate(
+        sorted((b for b in range(600) if b != q), key=lambda b: (-scores[q, b], b))[:5], 1)]
+    assert sorted(map(tuple, found)) == expected
+    pairs, all_pairs = met[1]
+    assert pairs < all_pairs / 2
+
+
 def test_pruning_never_loses_a_vector():
     rng = np.random.default_rng(5)
     v = rng.normal(size=(500, 6)) * rng.uniform(0.8, 1.2, (500, 1))
