@@ -225,24 +225,30 @@ def _compare(low: float, sure: float, partners: int | None):
 
 
 def _blocks(members: DataFrame, first: bool) -> DataFrame:
-    """Rows of ``members`` (band, node, sketch, component) dealt to blocks.
+    """Rows of ``members`` (band, key, node, sketch, component), and the number ``n`` of
+    rows in their bucket, dealt to blocks.
 
     At first each bucket is cut into blocks compared within. Later only buckets
     with several components count, and every block of members outside the
     largest component meets every block of the bucket.
+
+    Blocks are dealt to tasks one by one. Left to itself, Spark would keep the rows
+    where they were counted, so that all blocks of a large bucket shared one task.
     """
     bucket = ["band", "key"]
+    block = [*bucket, "i", "j"]
     if first:
-        sizes = members.groupBy(*bucket).agg(F.count("*").alias("n"))
         n = F.ceil(F.col("n") / BLOCK)
-        return members.join(sizes, bucket).select(
+        return members.select(
             *bucket, F.lit(0).cast("long").alias("i"),
             F.pmod(F.xxhash64("node"), n).alias("j"), "node", "sketch", "keys", "component",
-            F.lit(True).alias("source"), F.lit(True).alias("target"))
+            F.lit(True).alias("source"), F.lit(True).alias("target")).repartition(*block)
     by_component = members.groupBy(*bucket, "component").agg(F.count("*").alias("n"))
-    sizes = by_component.groupBy(*bucket).agg(
+    # Stored, so that Spark knows whether these few rows are small enough to send around.
+    sizes = stored(by_component.groupBy(*bucket).agg(
         F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top")
-    ).where(F.col("top.n") < F.col("n"))
+    ).where(F.col("top.n") < F.col("n")), "crowds")
+    members = members.drop("n")
     here, strays = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("top.n")) / BLOCK)
     own = members.join(sizes, bucket).select(
         *bucket, "node", "sketch", "keys", "component", here.alias("blocks"), strays.alias("strays"),
@@ -255,7 +261,7 @@ def _blocks(members: DataFrame, first: bool) -> DataFrame:
         "*", F.pmod("h", "strays").alias("i"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"),
         F.lit(True).alias("source"), F.lit(False).alias("target"))
-    return target.unionByName(source).groupBy(*bucket, "i", "j", "node").agg(
+    return target.unionByName(source).repartition(*block).groupBy(*block, "node").agg(
         F.first("sketch").alias("sketch"), F.first("keys").alias("keys"),
         F.first("component").alias("component"), F.max("source").alias("source"),
         F.max("target").alias("target"))
@@ -333,7 +339,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     pairs = few.toDF("band", "key", "a", "sketch_a").join(
         few.toDF("band", "key", "b", "sketch_b"), ["band", "key"]).where("a < b").select(
         "a", "b", "sketch_a", "sketch_b").mapInArrow(_alike(low), "a binary, b binary")
-    crowded = members.where(F.col("n") > SMALL).drop("n")
+    crowded = members.where(F.col("n") > SMALL)
 
     checked = label = None
     for hubs, partners in REPEATS:
