@@ -47,7 +47,8 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.stg_sales_lines(_current(spark, tables_dir))
+    # Staging drops copies of a row itself.
+    return staging.stg_sales_lines(loads.latest_rows(_raw_sales(spark, tables_dir)))
 
 
 def _stored_staging(spark: SparkSession, tables_dir: str) -> DataFrame:

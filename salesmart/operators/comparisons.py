@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import (accounting_month, parse_date, parse_decimal, plan_completion_rate,
-                                 plan_fact_delta, require_value, round_half_away, to_measure)
+                                 plan_fact_delta, round_half_away, to_measure)
 from salesmart.operators import staging
 from salesmart.plans.sizing import measured
 
@@ -26,13 +26,9 @@ def late_line_impact(raw: DataFrame) -> DataFrame:
                                     for load, name in (("first", "first"), ("latest", "current"))]))
     rows = (raw.join(loads, "source_sheet").where(F.size(own) > 0)
             .withColumn("build", F.explode(own)).select(*raw.columns, "build"))
-    rows = rows.repartition(*rows.columns).distinct()
-    keyed = staging.key_sales(staging.type_sales(rows, "build"))
+    keyed = staging.key_receipts(staging.type_with_digest(rows, "build"))
     keyed = keyed.withColumn("receipt_nk", F.concat("build", "receipt_nk"))
-    flags = staging.zero_version_flags(staging.receipt_versions(keyed))
-    kept = (staging.round_measures(staging.attach_version_flags(keyed, flags))
-            .where(~F.col("exclude_from_marts"))
-            .where(require_value("accounting_date", "a kept sales line has no accounting date").isNotNull()))
+    kept = staging.round_measures(staging.flagged_lines(keyed)).where(staging.kept_with_date())
     figures = []
     for build in ("first", "current"):
         of_build = F.col("build") == build

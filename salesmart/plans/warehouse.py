@@ -20,7 +20,7 @@ from salesmart.plans.sizing import measured
 from salesmart.plans.store import TableStore
 from salesmart.plans.validation import ValidationError, require_empty, require_unique
 from salesmart.schemas import QUARANTINE
-from salesmart.sources.loads import current_sales_load
+from salesmart.sources.loads import latest_rows
 
 MONTHLY = {"dwh.fact_receipt_line", "dwh.fact_receipt", "dwh.fact_daily_plan_channel",
            "mart.daily_plan_fact"}
@@ -29,7 +29,7 @@ MONTHLY = {"dwh.fact_receipt_line", "dwh.fact_receipt", "dwh.fact_daily_plan_cha
 def daily_mart(raw_sales: DataFrame, raw_plan: DataFrame) -> DataFrame:
     """The daily plan-versus-actual mart of raw inputs, computed without
     writing anything (the current sales load is selected first)."""
-    fact_line = star.fact_receipt_line(staging.stg_sales_lines(current_sales_load(raw_sales)))
+    fact_line = star.fact_receipt_line(staging.stg_sales_lines(latest_rows(raw_sales)))
     plan_fact = plan.fact_daily_plan_channel(plan.typed_plan_days(raw_plan))
     return marts.daily_plan_fact(plan.daily_plan_totals(plan_fact), marts.daily_actuals(fact_line))
 
@@ -43,7 +43,7 @@ def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
     current one is selected) unless ``current_only`` is off, in which case all
     of its rows form one load. ``inputs`` is the state of the input, where it is known.
     ``loaded`` names raw tables that this run wrote; they are committed with the others."""
-    current = current_sales_load(raw_sales) if current_only else raw_sales.distinct()
+    current = latest_rows(raw_sales) if current_only else raw_sales
     out: dict[str, DataFrame] = {}
 
     def write(table: str, df: DataFrame) -> DataFrame:

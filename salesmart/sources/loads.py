@@ -19,17 +19,23 @@ def latest_loads(raw: DataFrame) -> DataFrame:
     return raw.groupBy("source_sheet").agg(F.max("loaded_at").alias("loaded_at"))
 
 
+def latest_rows(raw: DataFrame) -> DataFrame:
+    """Rows of the latest load of every sheet, copies included.
+
+    The latest loads (one row per sheet) are matched on sheet and load time as
+    typed values."""
+    return raw.join(measured(latest_loads(raw)), ["source_sheet", "loaded_at"], "left_semi").select(*raw.columns)
+
+
 def current_sales_load(raw: DataFrame) -> DataFrame:
     """Rows of the latest load of every sheet, identical rows once.
 
-    The latest loads (one row per sheet) are matched on sheet and load time as
-    typed values. The shuffle that removes identical rows hashes on all columns,
+    The shuffle that removes identical rows hashes on all columns,
     so it spreads evenly however large one sheet is, and it is an explicit
     repartition because copies are rare, so a map-side partial distinct would
     hash every row for almost no reduction.
     """
-    current = raw.join(measured(latest_loads(raw)), ["source_sheet", "loaded_at"], "left_semi")
-    return current.select(*raw.columns).repartition(*raw.columns).distinct()
+    return latest_rows(raw).repartition(*raw.columns).distinct()
 
 
 VALUE_COLUMNS = tuple(f.name for f in RAW_SALES.fields if f.name != "loaded_at")
