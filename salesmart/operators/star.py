@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import hash_key, receipt_id, require_value
+from salesmart.functions import hash_key, receipt_id
+from salesmart.operators.staging import kept_with_date
 
 
 def _category_id(name: str = "category_name"):
@@ -88,12 +89,9 @@ def fact_receipt_line(stg: DataFrame, strict: bool = True) -> DataFrame:
     """The line fact: kept staging lines with receipt id, four dimension ids,
     measures, flags and provenance. Fails on a kept line without a date unless
     ``strict`` is off (as when counting violations)."""
-    lines = analytic_lines(stg)
-    if strict:
-        # A filter rather than a projection, so no query over the fact can
-        # prune the check away with the date column.
-        lines = lines.where(require_value("accounting_date",
-                                          "a kept sales line has no accounting date").isNotNull())
+    # A filter rather than a projection, so no query over the fact can
+    # prune the check away with the date column.
+    lines = analytic_lines(stg.where(kept_with_date()) if strict else stg)
     date = F.col("accounting_date")
     category_id = _category_id()
     is_dish = (F.col("line_item_type") == "dish") & (F.col("dish_name") != "")

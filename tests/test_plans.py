@@ -87,3 +87,20 @@ def test_staging_at_scale_joins_versions_by_shuffle_without_windows_over_lines(s
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_line_fact_deals_lines_once_whatever_their_number(spark, small_tables):
+    """Without broadcasts, as for large tables, the lines' names are in one exchange only: copies,
+    version sums and the join with the flags all use it."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stg = staging.stg_sales_lines(read_table(spark, small_tables, "receipt_lines"))
+        fact = star.fact_receipt_line(stg)
+        fact.collect()
+        plan = _plan(fact).split("== Initial Plan ==")[0]
+        assert plan.count("REPARTITION_BY_COL") == 2 and plan.count("ReusedExchange") == 1
+        # The others move versions: to their receipt, and back to their date.
+        assert plan.count("Exchange hashpartitioning") == 2 + 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
