@@ -85,9 +85,9 @@ def analytic_lines(stg: DataFrame) -> DataFrame:
                           "is_negative_amount": F.col("net_amount") < 0}))
 
 
-def fact_receipt_line(stg: DataFrame, strict: bool = True) -> DataFrame:
+def fact_receipt_line(stg: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The line fact: kept staging lines with receipt id, four dimension ids,
-    measures, flags and provenance. Fails on a kept line without a date unless
+    measures, flags and provenance, then the columns named in ``keep``. Fails on a kept line without a date unless
     ``strict`` is off (as when counting violations)."""
     # A filter rather than a projection, so no query over the fact can
     # prune the check away with the date column.
@@ -106,7 +106,7 @@ def fact_receipt_line(stg: DataFrame, strict: bool = True) -> DataFrame:
         category_id.alias("category_id"),
         _order_type_id().alias("order_type_id"),
         "dish_qty", "guest_qty", "net_amount", "line_item_type", "is_modifier",
-        "is_zero_amount", "is_negative_amount", "source_sheet", "source_row_number",
+        "is_zero_amount", "is_negative_amount", "source_sheet", "source_row_number", *keep,
     )
 
 

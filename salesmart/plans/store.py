@@ -66,7 +66,7 @@ class TableStore:
         path = self.path(table)
         if by_month:
             write_by_month(df, path)
-            return read_date_range(self.spark, path, df.schema)
+            return read_date_range(self.spark, path, df.drop(MONTH).schema)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -159,12 +159,16 @@ def input_state(spark: SparkSession, folder: str, *names: str) -> str:
     return "".join(states)
 
 
-def write_by_month(df: DataFrame, path: str) -> None:
-    """Writes rows into one folder per accounting month of a new path.
+def gather_months(df: DataFrame) -> DataFrame:
+    """Rows gathered by accounting month, which is added as a column. A month then has few files
+    however many tasks made its rows; adaptive execution splits a busy month over several tasks."""
+    return df.withColumn(MONTH, accounting_month("accounting_date")).hint("rebalance", F.col(MONTH))
+
 
-    Rows are gathered by month first, so a month has few files however many tasks
-    made its rows; adaptive execution splits a busy month over several tasks."""
-    (df.withColumn(MONTH, accounting_month("accounting_date")).hint("rebalance", F.col(MONTH))
+def write_by_month(df: DataFrame, path: str) -> None:
+    """Writes rows into one folder per accounting month of a new path. They are gathered by month
+    first, unless they have the month already."""
+    ((df if MONTH in df.columns else gather_months(df))
      .write.mode("errorifexists").partitionBy(MONTH).parquet(path))
 
 

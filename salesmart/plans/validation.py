@@ -15,8 +15,12 @@ class ValidationError(RuntimeError):
 
 
 def require_unique(df: DataFrame, key: list[str] | tuple[str, ...], what: str) -> None:
-    """Raises if any non-NULL key value occurs twice (one small aggregate job)."""
-    repeated = (df.select(*key).dropna().groupBy(*key).count()
+    """Raises if any non-NULL key value occurs twice. Digests of the keys are counted first, as
+    they are narrower; only if one repeats are the keys themselves."""
+    keys = df.select(*key).dropna()
+    if keys.groupBy(F.xxhash64(*key)).count().where(F.col("count") > 1).isEmpty():
+        return
+    repeated = (keys.groupBy(*key).count()
                 .where(F.col("count") > 1).limit(1).collect())
     if repeated:
         raise ValidationError(f"{what}: key {tuple(key)} repeats, e.g. {tuple(repeated[0])[:-1]}")

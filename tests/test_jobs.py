@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart import jobs
 from salesmart.operators.quality import orphan_keys
-from salesmart.plans.store import TableStore, write_by_month
+from salesmart.plans.store import TableStore, gather_months, write_by_month
 from salesmart.plans.validation import ValidationError
 from salesmart.schemas import RAW_PLAN, RAW_SALES
 from salesmart.session import warehouse_root
@@ -180,3 +180,13 @@ def test_exports_join_the_stored_history(spark, small_tables):
     assert again.exceptAll(mart).count() == mart.exceptAll(again).count() == 0
     with pytest.raises(ValidationError, match="or later"):
         jobs.load_exports_into_warehouse(spark, small_tables, FIRST)
+
+
+def test_rows_gathered_by_month_are_stored_without_moving_again(spark, tmp_path):
+    days = spark.sql("SELECT DATE'2026-01-01' + CAST(id AS INT) AS accounting_date, id FROM range(60)")
+    gathered = gather_months(days).withColumn("doubled", F.col("id") * 2)
+    stored = TableStore(spark, str(tmp_path)).write(gathered, "dwh.days", by_month=True)
+    assert stored.columns == ["accounting_date", "id", "doubled"]
+    assert stored.count() == 60 and stored.where("doubled = 2 * id").count() == 60
+    months = {p.name for p in next((tmp_path / "dwh" / "days").iterdir()).iterdir() if p.is_dir()}
+    assert months == {"accounting_month=2026-01", "accounting_month=2026-02", "accounting_month=2026-03"}
