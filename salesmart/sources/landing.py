@@ -1,7 +1,7 @@
 """Landing CSV files: the headed text copy of each sheet before it is loaded.
 
 Written with minimal quoting, a double quote escaping a double quote, no
-trimming and no index column; an empty string is written as an empty field, so
+trimming and no index column, and compressed with gzip; an empty string is written as an empty field, so
 it reads back as NULL, as does NULL. Read back by header name with every column
 as text (no schema inference), then brought to the raw schema.
 """
@@ -29,7 +29,7 @@ def write_landing_csv(df: DataFrame, path: str, by: str | None = None) -> list[s
     writer = df
     if by is not None:
         writer = df.withColumn("landing_file", df[by])
-    w = (writer.write.mode("errorifexists").options(**_CSV).option("emptyValue", "")
+    w = (writer.write.mode("errorifexists").options(**_CSV).option("emptyValue", "").option("compression", "gzip")
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     if by is not None:
         w = w.partitionBy("landing_file")
