@@ -200,14 +200,15 @@ def dim_modifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_receipt_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The line fact, written by month; fails on a kept line without a date."""
-    return TableStore.for_session(spark).replace(_fact_line(spark, tables_dir),
+    return TableStore.for_session(spark).replace(star.gather_fact(_fact_line(spark, tables_dir)),
                                                "dwh.fact_receipt_line", by_month=True)
 
 
 def fact_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The receipt fact, written by month."""
-    return TableStore.for_session(spark).replace(star.fact_receipt(_fact_line(spark, tables_dir)),
-                                               "dwh.fact_receipt", by_month=True)
+    receipts_kept = star.fact_receipt(_fact_line(spark, tables_dir))
+    return TableStore.for_session(spark).replace(star.gather_fact(receipts_kept), "dwh.fact_receipt",
+                                               by_month=True)
 
 
 # Marts
@@ -641,7 +642,7 @@ def fact_lines_for_date_range(spark: SparkSession, tables_dir: str,
     inputs = input_state(spark, tables_dir, "receipt_lines")
     made = store.made_from(table, inputs)
     if made is None:
-        store.replace(_fact_line(spark, tables_dir), table, by_month=True, inputs=inputs)
+        store.replace(star.gather_fact(_fact_line(spark, tables_dir)), table, by_month=True, inputs=inputs)
     return read_date_range(spark, (made or store).path(table), TABLES[table].schema, start, end)
 
 

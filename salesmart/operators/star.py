@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import hash_key, receipt_id
 from salesmart.operators.staging import kept_with_date
+from salesmart.plans.store import gather_months
+from salesmart.schemas import MONTH
+
+#: The hashed ids of both facts, each with the prefix before its 16 hex digits.
+ID_PREFIXES = {"receipt_line_id": "rl_", "receipt_id": "receipt_", "dish_id": "dish_", "modifier_id": "mod_",
+               "category_id": "cat_", "order_type_id": "ot_"}
+OF_LINE = ("receipt_line_id", "dish_id", "modifier_id", "category_id", "dish_qty", "net_amount", "source_row_number")
 
 
 def _category_id(name: str = "category_name"):
@@ -85,9 +92,9 @@ def analytic_lines(stg: DataFrame) -> DataFrame:
                           "is_negative_amount": F.col("net_amount") < 0}))
 
 
-def fact_receipt_line(stg: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def fact_receipt_line(stg: DataFrame, strict: bool = True) -> DataFrame:
     """The line fact: kept staging lines with receipt id, four dimension ids,
-    measures, flags and provenance, then the columns named in ``keep``. Fails on a kept line without a date unless
+    measures, flags and provenance. Fails on a kept line without a date unless
     ``strict`` is off (as when counting violations)."""
     # A filter rather than a projection, so no query over the fact can
     # prune the check away with the date column.
@@ -106,7 +113,7 @@ def fact_receipt_line(stg: DataFrame, strict: bool = True, keep: tuple[str, ...]
         category_id.alias("category_id"),
         _order_type_id().alias("order_type_id"),
         "dish_qty", "guest_qty", "net_amount", "line_item_type", "is_modifier",
-        "is_zero_amount", "is_negative_amount", "source_sheet", "source_row_number", *keep,
+        "is_zero_amount", "is_negative_amount", "source_sheet", "source_row_number",
     )
 
 
@@ -123,3 +130,17 @@ def fact_receipt(fact_line: DataFrame) -> DataFrame:
                  F.sum("dish_qty").alias("total_dish_qty"),
                  F.sum("net_amount").alias("total_net_amount"),
                  F.count(F.lit(1)).cast("int").alias("line_count")))
+
+
+def gather_fact(fact: DataFrame) -> DataFrame:
+    """A fact's rows gathered by accounting month, which is added, ready to be stored.
+
+    On the way an id is the 8 bytes of its digits: its text is over twice as long and hardly
+    compresses, so ids would be most of what is moved."""
+    ids = {c: p for c, p in ID_PREFIXES.items() if c in fact.columns}
+    packed = fact.withColumns({c: F.unhex(F.right(c, F.lit(16))) for c in ids})
+    # What the lines of a receipt share stands together, which compresses better.
+    shared = [c for c in fact.columns if c not in OF_LINE]
+    gathered = gather_months(packed.select(*shared, *[c for c in fact.columns if c in OF_LINE]))
+    return gathered.select(*fact.columns, MONTH).withColumns(
+        {c: F.concat(F.lit(p), F.lower(F.hex(c))) for c, p in ids.items()})

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import blocking, marts, plan, quality, staging, star
 from salesmart.plans.sizing import measured
-from salesmart.plans.store import TableStore, gather_months
+from salesmart.plans.store import TableStore
 from salesmart.plans.validation import ValidationError, require_empty, require_unique
-from salesmart.schemas import MONTH, QUARANTINE
+from salesmart.schemas import QUARANTINE
 from salesmart.sources.loads import latest_rows
 
 MONTHLY = {"dwh.fact_receipt_line", "dwh.fact_receipt", "dwh.fact_daily_plan_channel",
@@ -68,11 +68,9 @@ def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
         "dim_dish": write("dwh.dim_dish", star.dim_dish(stg)),
         "dim_modifier": write("dwh.dim_modifier", star.dim_modifier(stg)),
     }
-    # Lines are gathered by month without their keys, which hardly compress; these are made anew.
-    gathered = staging.key_lines(staging.key_receipts(gather_months(stg.drop("receipt_line_id", "receipt_nk"))))
-    fact_line = write("dwh.fact_receipt_line", star.fact_receipt_line(gathered, keep=(MONTH,)))
+    fact_line = write("dwh.fact_receipt_line", star.gather_fact(star.fact_receipt_line(stg)))
     require_unique(fact_line, ["receipt_line_id", "accounting_date"], "dwh.fact_receipt_line")
-    fact_receipt = write("dwh.fact_receipt", star.fact_receipt(fact_line))
+    fact_receipt = write("dwh.fact_receipt", star.gather_fact(star.fact_receipt(fact_line)))
     plan_fact = write("dwh.fact_daily_plan_channel",
                       plan.fact_daily_plan_channel(plan.typed_plan_days(raw_plan)))
     write("dq.receipt_multi_accounting_date", quality.receipt_multi_accounting_date(stg))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
+from salesmart.operators import staging, star
 from salesmart.operators.quality import orphan_keys
 from salesmart.plans.store import TableStore, gather_months, write_by_month
 from salesmart.plans.validation import ValidationError
@@ -190,3 +191,15 @@ def test_rows_gathered_by_month_are_stored_without_moving_again(spark, tmp_path)
     assert stored.count() == 60 and stored.where("doubled = 2 * id").count() == 60
     months = {p.name for p in next((tmp_path / "dwh" / "days").iterdir()).iterdir() if p.is_dir()}
     assert months == {"accounting_month=2026-01", "accounting_month=2026-02", "accounting_month=2026-03"}
+
+
+def test_facts_move_to_their_months_with_short_ids(spark, small_tables):
+    stg = staging.stg_sales_lines(current_sales_load(spark.read.parquet(f"{small_tables}/receipt_lines.parquet")))
+    lines = star.fact_receipt_line(stg).cache()
+    for fact in (lines, star.fact_receipt(lines)):
+        gathered = star.gather_fact(fact)
+        own = gathered.select(*fact.columns)
+        assert gathered.columns == [*fact.columns, "accounting_month"]
+        assert own.exceptAll(fact).count() == fact.exceptAll(own).count() == 0
+        above, below = gathered._jdf.queryExecution().executedPlan().toString().split("REBALANCE", 1)
+        assert "concat(receipt_, lower(hex(" in above and "[unhex(" in below
