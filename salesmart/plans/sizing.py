@@ -20,5 +20,5 @@ def measured(df: DataFrame) -> DataFrame:
     """The rows of ``df``, stored once, with their size known to Spark."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/salesmart-summaries/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -35,6 +35,8 @@ from salesmart.plans import catalog
 from salesmart.schemas import MONTH, NAMED_TABLES
 from salesmart.session import warehouse_root
 
+#: Hashed keys are most of what is stored; this codec halves them, the default one does not.
+STORED = {"compression": "zstd"}
 COMMITS = "run_id string, table_name string, path string, written long, inputs string"
 
 
@@ -67,7 +69,7 @@ class TableStore:
         if by_month:
             write_by_month(df, path)
             return read_date_range(self.spark, path, df.drop(MONTH).schema)
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**STORED).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def replace(self, df: DataFrame, table: str, by_month: bool = False,
@@ -169,7 +171,7 @@ def write_by_month(df: DataFrame, path: str) -> None:
     """Writes rows into one folder per accounting month of a new path. They are gathered by month
     first, unless they have the month already."""
     ((df if MONTH in df.columns else gather_months(df))
-     .write.mode("errorifexists").partitionBy(MONTH).parquet(path))
+     .write.mode("errorifexists").options(**STORED).partitionBy(MONTH).parquet(path))
 
 
 def read_date_range(spark: SparkSession, path: str, schema,

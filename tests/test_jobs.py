@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesmart import jobs
 from salesmart.operators import staging, star
 from salesmart.operators.quality import orphan_keys
+from salesmart.plans.sizing import measured
 from salesmart.plans.store import TableStore, gather_months, write_by_month
 from salesmart.plans.validation import ValidationError
 from salesmart.schemas import RAW_PLAN, RAW_SALES
@@ -203,3 +204,13 @@ def test_facts_move_to_their_months_with_short_ids(spark, small_tables):
         assert own.exceptAll(fact).count() == fact.exceptAll(own).count() == 0
         above, below = gathered._jdf.queryExecution().executedPlan().toString().split("REBALANCE", 1)
         assert "concat(receipt_, lower(hex(" in above and "[unhex(" in below
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    days = spark.sql("SELECT DATE'2026-01-01' AS accounting_date, id FROM range(9)")
+    store.write(days, "dwh.days", by_month=True)
+    store.write(days, "stg.days")
+    files = [p.name for p in tmp_path.rglob("part-*")]
+    assert len(files) > 1 and all(name.endswith(".zstd.parquet") for name in files)
+    assert all(name.endswith(".zstd.parquet") for name in measured(days).inputFiles())
