@@ -547,8 +547,8 @@ def build_warehouse_with_quarantine(spark: SparkSession, tables_dir: str) -> Dat
     table; the result is the mart with the number of rows that each date lacks."""
     store, folder = TableStore.for_session(spark), tables_dir.rstrip("/")
     tables = warehouse.build_with_quarantine(
-        _current(spark, tables_dir), read_table(spark, tables_dir, "plan_days"), _specs(spark, tables_dir),
-        store, _as_of(spark, tables_dir))
+        loads.latest_rows(_raw_sales(spark, tables_dir)), read_table(spark, tables_dir, "plan_days"),
+        _specs(spark, tables_dir), store, _as_of(spark, tables_dir))
     catalog.point_names(spark, store.root, {"raw.sales_lines": [f"{folder}/receipt_lines.parquet"],
                                             "raw.daily_plan": [f"{folder}/plan_days.parquet"]})
     return blocking.with_rows_set_aside(tables["mart.daily_plan_fact"], tables[QUARANTINE.qualified])

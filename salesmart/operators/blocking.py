@@ -14,6 +14,7 @@ from salesmart.functions.columns import (DATE_PREFIX, unreadable_integer, unread
                                          unreadable_time)
 from salesmart.operators import staging
 from salesmart.operators.plan import PLAN_AMOUNTS
+from salesmart.plans.sizing import measured
 
 INVALID, UNDATED, REPEATED = "invalid_value", "missing_date", "repeated_plan_date"
 ROW = ("source_sheet", "source_row_number", "loaded_at")
@@ -45,16 +46,19 @@ def blocked_sales(current: DataFrame) -> DataFrame:
     """The rows of a current sales load that stop the build, with ``reason`` and ``cells``.
 
     A row is undated if it has no accounting date and its receipt does not set it aside as a
-    copy without value. Rows with an unreadable cell do not count for receipts.
+    copy without value. Rows with an unreadable cell do not count for receipts, and copies of a
+    row count once. Only the lines of receipts that have an undated row are added up.
     """
     tried = current.withColumn("cells", unreadable_sales_cells())
     readable = tried.where(F.size("cells") == 0).drop("cells")
-    flags = staging.zero_version_flags(staging.receipt_versions(staging.keyed_lines(readable)))
-    kept = flags.where(F.col("accounting_date").isNull() & ~F.col("exclude_from_marts")).select("receipt_nk")
     key = staging.receipt_key("source_year", parse_integer("receipt_number", "bigint"),
                               parse_timestamp("opened_at"))
-    undated = (readable.where(parse_date("accounting_date").isNull()).withColumn("receipt_nk", key)
-               .join(kept, "receipt_nk", "left_semi").select(*current.columns))
+    undated = readable.where(parse_date("accounting_date").isNull()).withColumn("receipt_nk", key)
+    lines = staging.key_receipts(staging.type_with_digest(readable.drop("_row"))).join(
+        measured(undated.select("receipt_nk").distinct()), "receipt_nk", "left_semi")
+    flags = staging.zero_version_flags(staging.receipt_versions(lines.distinct()))
+    kept = flags.where(F.col("accounting_date").isNull() & ~F.col("exclude_from_marts")).select("receipt_nk")
+    undated = undated.join(kept, "receipt_nk", "left_semi").select(*current.columns)
     return (tried.where(F.size("cells") > 0).withColumn("reason", F.lit(INVALID))
             .unionByName(undated.withColumns({"reason": F.lit(UNDATED),
                                               "cells": F.array(F.lit("accounting_date"))})))

@@ -96,13 +96,15 @@ def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
 def build_with_quarantine(current: DataFrame, raw_plan: DataFrame, specs: DataFrame, store: TableStore,
                           checked_at: dt.datetime) -> dict[str, DataFrame]:
     """``build_warehouse`` over the rows of a current sales load and plan that can be used, and the
-    quarantine table with all others. The tables are committed together.
+    quarantine table with all others. The tables are committed together. The load may hold copies
+    of a row: staging drops them, and the quarantine has each row once.
 
     Rows get a number, stored with them, so that those to leave out are found by one narrow join.
     The others are stored before they are typed: Spark would move that step before the join."""
     numbered = [measured(rows.withColumn("_row", F.monotonically_increasing_id())) for rows in (current, raw_plan)]
     blocked = [measured(find(rows)) for find, rows in zip((blocking.blocked_sales, blocking.blocked_plan), numbered)]
-    quarantine = store.write(blocking.set_aside(*blocked), QUARANTINE.qualified)
+    quarantine = store.write(blocking.set_aside(blocked[0].drop("_row").distinct(), blocked[1].drop("_row")),
+                             QUARANTINE.qualified)
     sales, plan_days = (measured(rows.join(out.select("_row"), "_row", "left_anti").drop("_row"))
                         for rows, out in zip(numbered, blocked))
     return build_warehouse(sales, plan_days, specs, store, checked_at, current_only=False,

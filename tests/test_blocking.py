@@ -92,3 +92,12 @@ def test_unusable_rows_go_to_quarantine(spark, tmp_path):
     days = blocking.with_rows_set_aside(built["mart.daily_plan_fact"], out)
     assert {str(r["accounting_date"]): r["quarantined_rows"] for r in days.collect()} == {
         "2026-02-01": 4, "2026-02-02": 2, "2026-02-03": 0}
+
+
+def test_copies_of_a_row_are_set_aside_once(spark, tmp_path):
+    sales, plan_days = fixtures.raw_sales(spark, SALES), fixtures.raw_plan(spark, PLAN)
+    tables = [build_with_quarantine(rows, plan_days, fixtures.specs(spark), TableStore(spark, str(tmp_path / name)),
+                                    fixtures.LOADED_AT)
+              for name, rows in (("once", sales), ("twice", sales.unionByName(sales)))]
+    once, twice = ({name: sorted(map(str, table.collect())) for name, table in built.items()} for built in tables)
+    assert once == twice
