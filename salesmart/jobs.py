@@ -51,9 +51,11 @@ def _staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stg_sales_lines(loads.latest_rows(_raw_sales(spark, tables_dir)))
 
 
-def _stored_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging computed once, for jobs that read it several times."""
-    return measured(_staging(spark, tables_dir))
+def _stored_staging(spark: SparkSession, tables_dir: str, *cells: str) -> DataFrame:
+    """Staging computed once, for jobs that read it several times. Of ``staging.CELLS`` it has
+    those named; columns made of a line's own cells are not stored."""
+    lines = staging.lines_to_flag(loads.latest_rows(_raw_sales(spark, tables_dir)), cells)
+    return staging.complete_lines(measured(staging.flagged_lines(lines)))
 
 
 def _typed_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +298,7 @@ def modifier_dish_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension members differing only by case or white space."""
-    stg = _stored_staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
     return quality.dimension_name_variants({
         "order_type": (star.dim_order_type(stg), "order_type_name"),
         "category": (star.dim_category(stg), "category_name"),
@@ -309,7 +311,7 @@ def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sales_by_order_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, lines and receipts per date and order type."""
-    stg = _stored_staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
     return analytics.daily_sales_by_order_type(star.fact_receipt_line(stg),
                                                star.dim_order_type(stg))
 
@@ -326,19 +328,19 @@ def daily_line_type_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dish_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu performance per dish and month."""
-    stg = _stored_staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
     return analytics.dish_sales_by_month(star.fact_receipt_line(stg), star.dim_dish(stg))
 
 
 def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category mix of kept sales per month."""
-    stg = _stored_staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
     return analytics.category_sales_by_month(star.fact_receipt_line(stg), star.dim_category(stg))
 
 
 def receipt_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: lines, receipts, numbers, reused numbers and keyless lines."""
-    return analytics.receipt_key_profile(_stored_staging(spark, tables_dir))
+    return analytics.receipt_key_profile(_stored_staging(spark, tables_dir, *staging.CELLS))
 
 
 def receipt_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,12 +382,12 @@ def monthly_sales_year_over_year(spark: SparkSession, tables_dir: str) -> DataFr
 
 def match_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every negative sales line with the sale it cancels, if there is one."""
-    return reversals.match_reversals(_stored_staging(spark, tables_dir))
+    return reversals.match_reversals(_stored_staging(spark, tables_dir, *staging.CELLS))
 
 
 def hall_peak_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most receipts and guests in the hall at once, per day."""
-    stg = _stored_staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
     lines = star.fact_receipt_line(stg)
     return occupancy.peak_by_day(measured(occupancy.hall_receipts(
         lines, star.fact_receipt(lines), star.dim_order_type(stg))))
@@ -406,7 +408,7 @@ def plan_miss_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_vs_actual_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan and sales per date and sales channel."""
-    stg = _stored_staging(spark, tables_dir)
+    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
     return comparisons.plan_vs_actual_by_channel(
         star.fact_receipt_line(stg), measured(star.dim_order_type(stg)), _plan_fact(spark, tables_dir))
 

@@ -18,23 +18,27 @@ CHANNEL_OF_ORDER_TYPE = {"ЗАЛ": "restaurant", "ДОСТАВКА": "delivery",
 def late_line_impact(raw: DataFrame) -> DataFrame:
     """Per date: amount and receipts of the sheets' first loads and of their latest ones.
 
-    Both builds go through staging side by side, so the raw lines are read once. A receipt's
-    key names its build, which keeps versions and flags of the builds apart."""
-    loads = measured(raw.groupBy("source_sheet").agg(F.min("loaded_at").alias("first"),
-                                                     F.max("loaded_at").alias("latest")))
-    own = F.array_compact(F.array(*[F.when(F.col("loaded_at") == F.col(load), F.lit(name))
-                                    for load, name in (("first", "first"), ("latest", "current"))]))
-    rows = (raw.join(loads, "source_sheet").where(F.size(own) > 0)
-            .withColumn("build", F.explode(own)).select(*raw.columns, "build"))
-    keyed = staging.key_receipts(staging.type_with_digest(rows, "build"))
-    keyed = keyed.withColumn("receipt_nk", F.concat("build", "receipt_nk"))
-    kept = staging.round_measures(staging.flagged_lines(keyed)).where(staging.kept_with_date())
+    A line that belongs to both builds is read and dealt once. The builds part when its receipt
+    version is summed; versions and flags are each build's own. The figures are sums over kept
+    versions, so no line is joined with its flags."""
+    loads = measured(raw.groupBy("source_sheet").agg(F.min("loaded_at").alias("first_load"),
+                                                     F.max("loaded_at").alias("latest_load")))
+    builds = {"first": "first_load", "current": "latest_load"}
+    rows = (raw.join(loads, "source_sheet")
+            .withColumns({build: F.col("loaded_at") == F.col(load) for build, load in builds.items()})
+            .where(F.col("first") | F.col("current")).select(*raw.columns, *builds))
+    dealt = staging.deal_versions(staging.lines_to_flag(rows, (), *builds))
+    own = F.array_compact(F.array(*[F.when(F.col(build), F.lit(build)) for build in builds]))
+    lines = staging.exact_measures(dealt.withColumns({"build": F.explode(own), "stored": F.col("net_amount")}))
+    versions = staging.receipt_versions(lines, "_day", "build", amount="stored").withColumn(
+        "receipt_nk", F.struct("build", "receipt_nk"))
+    kept = staging.zero_version_flags(versions, "build", "amount").where(staging.kept_with_date())
     figures = []
-    for build in ("first", "current"):
+    for build in builds:
         of_build = F.col("build") == build
-        figures += [F.coalesce(F.sum(F.when(of_build, F.col("net_amount"))), F.lit(0)).cast(
+        figures += [F.coalesce(F.sum(F.when(of_build, F.col("amount"))), F.lit(0)).cast(
                         "decimal(24,4)").alias(f"{build}_amount"),
-                    F.count_distinct(F.when(of_build, F.col("receipt_nk"))).alias(f"{build}_receipts")]
+                    F.count_if(of_build).alias(f"{build}_receipts")]
     return kept.groupBy("accounting_date").agg(*figures).select(
         "accounting_date", "first_amount", "current_amount",
         (F.col("current_amount") - F.col("first_amount")).alias("amount_change"),

@@ -47,6 +47,18 @@ def test_invalid_guarded_text_fails(spark, column, value):
         _staging(_one_line(spark, **{column: value})).collect()
 
 
+def test_staging_without_some_cells(spark):
+    """Invalid text in a cell left out still fails, lines that differ only there stay apart, and
+    such a cell cannot be read."""
+    with pytest.raises(JOB_FAILED, match="CAST_INVALID_INPUT"):
+        staging.stg_sales_lines(_one_line(spark, closed_hour="x"), cells=()).select("net_amount").collect()
+    text = "\n".join([HEADER, GOOD, GOOD, GOOD.replace("Pizza", "Soup")])
+    stg = staging.stg_sales_lines(fixtures.raw_sales(spark, text), cells=("category_name",))
+    assert [tuple(r) for r in stg.select("category_name", "net_amount").collect()] == [("Main", Decimal(100))] * 2
+    with pytest.raises(JOB_FAILED, match="staging was made without dish_name"):
+        stg.select("dish_name").collect()
+
+
 @pytest.mark.parametrize("value", ["01.02.2026", " 2026-02-01"])
 def test_unguarded_date_is_null_and_rejected_by_the_fact(spark, value):
     stg = _staging(_one_line(spark, accounting_date=value))

@@ -3,7 +3,7 @@ nested-loop joins."""
 
 import datetime as dt
 
-from salesmart.operators import quality, staging, star
+from salesmart.operators import comparisons, quality, staging, star
 from salesmart.plans.store import TableStore, read_date_range
 from salesmart.sources.loads import current_sales_load
 from salesmart.sources.tables import read_table
@@ -104,3 +104,11 @@ def test_line_fact_deals_lines_once_whatever_their_number(spark, small_tables):
         assert plan.count("Exchange hashpartitioning") == 2 + 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_sums_by_date_do_not_move_names(spark, small_tables):
+    """The effect of late lines needs no names, so no aggregate or exchange has them."""
+    raw = read_table(spark, small_tables, "receipt_lines")
+    for result in (comparisons.late_line_impact(raw),):
+        dealt = [line for line in _plan(result).split("\n") if "Aggregate(keys=[receipt_nk" in line]
+        assert dealt and not any("dish_name" in line or "opened_at" in line for line in dealt)
