@@ -81,8 +81,7 @@ def _as_of(spark: SparkSession, tables_dir: str):
 
 
 def _mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.daily_plan_fact(plan.daily_plan_totals(_plan_fact(spark, tables_dir)),
-                                 marts.daily_actuals(_fact_line(spark, tables_dir)))
+    return warehouse.daily_mart(_raw_sales(spark, tables_dir), read_table(spark, tables_dir, "plan_days"))
 
 
 # Loads and staging

@@ -29,7 +29,7 @@ MONTHLY = {"dwh.fact_receipt_line", "dwh.fact_receipt", "dwh.fact_daily_plan_cha
 def daily_mart(raw_sales: DataFrame, raw_plan: DataFrame) -> DataFrame:
     """The daily plan-versus-actual mart of raw inputs, computed without
     writing anything (the current sales load is selected first)."""
-    fact_line = star.fact_receipt_line(staging.stg_sales_lines(latest_rows(raw_sales)))
+    fact_line = star.fact_receipt_line(staging.stg_sales_lines(latest_rows(raw_sales), cells=()))
     plan_fact = plan.fact_daily_plan_channel(plan.typed_plan_days(raw_plan))
     return marts.daily_plan_fact(plan.daily_plan_totals(plan_fact), marts.daily_actuals(fact_line))
 

@@ -5,6 +5,7 @@ import datetime as dt
 
 from salesmart.operators import comparisons, quality, staging, star
 from salesmart.plans.store import TableStore, read_date_range
+from salesmart.plans.warehouse import daily_mart
 from salesmart.sources.loads import current_sales_load
 from salesmart.sources.tables import read_table
 
@@ -107,8 +108,8 @@ def test_line_fact_deals_lines_once_whatever_their_number(spark, small_tables):
 
 
 def test_sums_by_date_do_not_move_names(spark, small_tables):
-    """The effect of late lines needs no names, so no aggregate or exchange has them."""
-    raw = read_table(spark, small_tables, "receipt_lines")
-    for result in (comparisons.late_line_impact(raw),):
+    """The mart and the effect of late lines need no names, so no aggregate or exchange has them."""
+    raw, days = (read_table(spark, small_tables, name) for name in ("receipt_lines", "plan_days"))
+    for result in (daily_mart(raw, days), comparisons.late_line_impact(raw)):
         dealt = [line for line in _plan(result).split("\n") if "Aggregate(keys=[receipt_nk" in line]
         assert dealt and not any("dish_name" in line or "opened_at" in line for line in dealt)
