@@ -327,7 +327,7 @@ def daily_line_type_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dish_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Menu performance per dish and month."""
-    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
+    stg = _stored_staging(spark, tables_dir, "dish_name", "category_name")
     return analytics.dish_sales_by_month(star.fact_receipt_line(stg), star.dim_dish(stg))
 
 

@@ -214,3 +214,13 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     files = [p.name for p in tmp_path.rglob("part-*")]
     assert len(files) > 1 and all(name.endswith(".zstd.parquet") for name in files)
     assert all(name.endswith(".zstd.parquet") for name in measured(days).inputFiles())
+
+
+@pytest.mark.parametrize("job,cells", [
+    ("dish_sales_by_month", "dish_name category_name"),
+])
+def test_reports_store_only_the_cells_they_read(spark, small_tables, monkeypatch, job, cells):
+    stored = []
+    monkeypatch.setattr(jobs, "measured", lambda df: stored.append(df.columns) or measured(df))
+    getattr(jobs, job)(spark, small_tables).collect()
+    assert {c for c in stored[0] if c in staging.CELLS} == set(cells.split())
