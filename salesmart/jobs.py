@@ -333,7 +333,7 @@ def dish_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category mix of kept sales per month."""
-    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
+    stg = _stored_staging(spark, tables_dir, "category_name")
     return analytics.category_sales_by_month(star.fact_receipt_line(stg), star.dim_category(stg))
 
 
