@@ -381,7 +381,9 @@ def monthly_sales_year_over_year(spark: SparkSession, tables_dir: str) -> DataFr
 
 def match_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every negative sales line with the sale it cancels, if there is one."""
-    return reversals.match_reversals(_stored_staging(spark, tables_dir, *staging.CELLS))
+    return reversals.match_reversals(_stored_staging(
+        spark, tables_dir, "source_sheet", "source_row_number", "receipt_number", "opened_at", "dish_name",
+        "category_name"))
 
 
 def hall_peak_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

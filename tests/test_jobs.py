@@ -219,6 +219,7 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
 @pytest.mark.parametrize("job,cells", [
     ("dish_sales_by_month", "dish_name category_name"),
     ("category_sales_by_month", "category_name"),
+    ("match_reversals", "source_sheet source_row_number receipt_number opened_at dish_name category_name"),
 ])
 def test_reports_store_only_the_cells_they_read(spark, small_tables, monkeypatch, job, cells):
     stored = []
