@@ -297,7 +297,7 @@ def modifier_dish_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension members differing only by case or white space."""
-    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
+    stg = _stored_staging(spark, tables_dir, "order_type_name", "dish_name", "category_name")
     return quality.dimension_name_variants({
         "order_type": (star.dim_order_type(stg), "order_type_name"),
         "category": (star.dim_category(stg), "category_name"),
