@@ -310,7 +310,7 @@ def dimension_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sales_by_order_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount, lines and receipts per date and order type."""
-    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
+    stg = _stored_staging(spark, tables_dir, "order_type_name")
     return analytics.daily_sales_by_order_type(star.fact_receipt_line(stg),
                                                star.dim_order_type(stg))
 
