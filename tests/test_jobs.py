@@ -222,6 +222,7 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     ("match_reversals", "source_sheet source_row_number receipt_number opened_at dish_name category_name"),
     ("dimension_name_variants", "order_type_name dish_name category_name"),
     ("daily_sales_by_order_type", "order_type_name"),
+    ("plan_vs_actual_by_channel", "order_type_name"),
 ])
 def test_reports_store_only_the_cells_they_read(spark, small_tables, monkeypatch, job, cells):
     stored = []
