@@ -223,6 +223,7 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     ("dimension_name_variants", "order_type_name dish_name category_name"),
     ("daily_sales_by_order_type", "order_type_name"),
     ("plan_vs_actual_by_channel", "order_type_name"),
+    ("plan_miss_drivers", "order_type_name"),
 ])
 def test_reports_store_only_the_cells_they_read(spark, small_tables, monkeypatch, job, cells):
     stored = []
