@@ -339,7 +339,7 @@ def category_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def receipt_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: lines, receipts, numbers, reused numbers and keyless lines."""
-    return analytics.receipt_key_profile(_stored_staging(spark, tables_dir, *staging.CELLS))
+    return analytics.receipt_key_profile(_stored_staging(spark, tables_dir, "source_year", "receipt_number", "opened_at"))
 
 
 def receipt_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

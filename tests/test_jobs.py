@@ -224,6 +224,7 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     ("daily_sales_by_order_type", "order_type_name"),
     ("plan_vs_actual_by_channel", "order_type_name"),
     ("plan_miss_drivers", "order_type_name"),
+    ("receipt_key_profile", "source_year receipt_number opened_at"),
 ])
 def test_reports_store_only_the_cells_they_read(spark, small_tables, monkeypatch, job, cells):
     stored = []
