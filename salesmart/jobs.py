@@ -388,7 +388,7 @@ def match_reversals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hall_peak_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most receipts and guests in the hall at once, per day."""
-    stg = _stored_staging(spark, tables_dir, *staging.CELLS)
+    stg = _stored_staging(spark, tables_dir, "order_type_name", "opened_at", "closed_at", "guest_qty")
     lines = star.fact_receipt_line(stg)
     return occupancy.peak_by_day(measured(occupancy.hall_receipts(
         lines, star.fact_receipt(lines), star.dim_order_type(stg))))

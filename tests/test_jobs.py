@@ -225,6 +225,7 @@ def test_stored_tables_are_compressed_well(spark, tmp_path):
     ("plan_vs_actual_by_channel", "order_type_name"),
     ("plan_miss_drivers", "order_type_name"),
     ("receipt_key_profile", "source_year receipt_number opened_at"),
+    ("hall_peak_by_day", "order_type_name opened_at closed_at guest_qty"),
 ])
 def test_reports_store_only_the_cells_they_read(spark, small_tables, monkeypatch, job, cells):
     stored = []
