@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import hash_key, receipt_id
 from salesmart.operators.staging import kept_with_date
+from salesmart.plans.sizing import coded
 from salesmart.plans.store import gather_months
 from salesmart.schemas import MONTH
 
 #: The hashed ids of both facts, each with the prefix before its 16 hex digits.
 ID_PREFIXES = {"receipt_line_id": "rl_", "receipt_id": "receipt_", "dish_id": "dish_", "modifier_id": "mod_",
                "category_id": "cat_", "order_type_id": "ot_"}
+#: What the line fact tells of the item sold. Few combinations of these recur on all lines.
+OF_ITEM = ("dish_id", "modifier_id", "category_id", "line_item_type", "is_modifier")
 OF_LINE = ("receipt_line_id", "dish_id", "modifier_id", "category_id", "dish_qty", "net_amount", "source_row_number")
 
 
@@ -132,15 +135,22 @@ def fact_receipt(fact_line: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("line_count")))
 
 
-def gather_fact(fact: DataFrame) -> DataFrame:
+def gather_fact(fact: DataFrame, stored: bool = False) -> DataFrame:
     """A fact's rows gathered by accounting month, which is added, ready to be stored.
 
     On the way an id is the 8 bytes of its digits: its text is over twice as long and hardly
-    compresses, so ids would be most of what is moved."""
-    ids = {c: p for c, p in ID_PREFIXES.items() if c in fact.columns}
-    packed = fact.withColumns({c: F.unhex(F.right(c, F.lit(16))) for c in ids})
+    compresses, so ids would be most of what is moved. A line fact made from ``stored`` lines, which
+    are cheap to read twice, moves a short number in place of all that it tells of the item."""
+    item = [c for c in OF_ITEM if stored and c in fact.columns]
+    lines = fact
+    if item:
+        lines, items = coded(fact, item, "_item")
+    ids = {c: p for c, p in ID_PREFIXES.items() if c in lines.columns}
+    packed = lines.withColumns({c: F.unhex(F.right(c, F.lit(16))) for c in ids})
     # What the lines of a receipt share stands together, which compresses better.
-    shared = [c for c in fact.columns if c not in OF_LINE]
-    gathered = gather_months(packed.select(*shared, *[c for c in fact.columns if c in OF_LINE]))
+    of_line = [c for c in lines.columns if c in (*OF_LINE, "_item")]
+    gathered = gather_months(packed.select(*[c for c in lines.columns if c not in of_line], *of_line))
+    if item:
+        gathered = gathered.join(items, "_item", "left")
     return gathered.select(*fact.columns, MONTH).withColumns(
         {c: F.concat(F.lit(p), F.lower(F.hex(c))) for c, p in ids.items()})

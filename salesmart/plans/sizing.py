@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import uuid
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
 
@@ -22,3 +26,14 @@ def measured(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/salesmart-summaries/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def coded(df: DataFrame, columns: list[str], code: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` with a short number, ``code``, in place of ``columns``, and what each number stands for.
+
+    Worth it before rows are moved if a few combinations of long values recur in them all the time.
+    The rows are read twice. A join on ``code`` gives the columns back."""
+    codes = measured(df.select(*columns).distinct().withColumn(code, F.monotonically_increasing_id()))
+    lookup = codes.withColumnsRenamed({c: f"_{c}" for c in columns})
+    same = reduce(and_, [df[c].eqNullSafe(lookup[f"_{c}"]) for c in columns])
+    return df.join(lookup, same).select(*[c for c in df.columns if c not in columns], code), codes

@@ -68,7 +68,7 @@ def build_warehouse(raw_sales: DataFrame, raw_plan: DataFrame, specs: DataFrame,
         "dim_dish": write("dwh.dim_dish", star.dim_dish(stg)),
         "dim_modifier": write("dwh.dim_modifier", star.dim_modifier(stg)),
     }
-    fact_line = write("dwh.fact_receipt_line", star.gather_fact(star.fact_receipt_line(stg)))
+    fact_line = write("dwh.fact_receipt_line", star.gather_fact(star.fact_receipt_line(stg), stored=True))
     require_unique(fact_line, ["receipt_line_id", "accounting_date"], "dwh.fact_receipt_line")
     fact_receipt = write("dwh.fact_receipt", star.gather_fact(star.fact_receipt(fact_line)))
     plan_fact = write("dwh.fact_daily_plan_channel",

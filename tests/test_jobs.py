@@ -206,6 +206,29 @@ def test_facts_move_to_their_months_with_short_ids(spark, small_tables):
         assert "concat(receipt_, lower(hex(" in above and "[unhex(" in below
 
 
+def test_lines_are_dealt_without_their_long_texts(spark, small_tables, monkeypatch):
+    dealt, deal = [], staging.deal_versions
+    monkeypatch.setattr(staging, "deal_versions", lambda lines: dealt.append(lines.columns) or deal(lines))
+    load = current_sales_load(spark.read.parquet(f"{small_tables}/receipt_lines.parquet"))
+    stg = staging.stg_sales_lines(load)
+    assert not {"dish_name", "category_name"} & set(dealt[0])
+    # A condition on the numbers, but for their own table, would make Spark deal the lines twice.
+    assert stg._jdf.queryExecution().optimizedPlan().toString().count("isnotnull(_names") == 1
+    own, typed = (df.select("source_sheet", "source_row_number", "dish_name", "category_name")
+                  for df in (stg, staging.type_sales(load)))
+    assert own.exceptAll(typed).count() == typed.exceptAll(own).count() == 0
+
+
+def test_stored_lines_move_to_their_months_without_their_items(spark, small_tables):
+    load = current_sales_load(spark.read.parquet(f"{small_tables}/receipt_lines.parquet"))
+    fact = star.fact_receipt_line(measured(staging.stg_sales_lines(load)))
+    gathered = star.gather_fact(fact, stored=True)
+    own = gathered.select(*fact.columns)
+    assert own.exceptAll(fact).count() == fact.exceptAll(own).count() == 0
+    moved = gathered._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions", 1)[1].split("\n")[1]
+    assert "_item#" in moved and "dish_id#" not in moved and "line_item_type#" not in moved
+
+
 def test_stored_tables_are_compressed_well(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     days = spark.sql("SELECT DATE'2026-01-01' AS accounting_date, id FROM range(9)")
