@@ -142,7 +142,7 @@ def gather_fact(fact: DataFrame, stored: bool = False) -> DataFrame:
     compresses, so ids would be most of what is moved. A line fact made from ``stored`` lines, which
     are cheap to read twice, moves a short number in place of all that it tells of the item."""
     item = [c for c in OF_ITEM if stored and c in fact.columns]
-    lines = fact
+    lines, items = fact, None
     if item:
         lines, items = coded(fact, item, "_item")
     ids = {c: p for c, p in ID_PREFIXES.items() if c in lines.columns}
@@ -150,7 +150,7 @@ def gather_fact(fact: DataFrame, stored: bool = False) -> DataFrame:
     # What the lines of a receipt share stands together, which compresses better.
     of_line = [c for c in lines.columns if c in (*OF_LINE, "_item")]
     gathered = gather_months(packed.select(*[c for c in lines.columns if c not in of_line], *of_line))
-    if item:
+    if items is not None:
         gathered = gathered.join(items, "_item", "left")
     return gathered.select(*fact.columns, MONTH).withColumns(
         {c: F.concat(F.lit(p), F.lower(F.hex(c))) for c, p in ids.items()})

@@ -28,12 +28,19 @@ def measured(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def coded(df: DataFrame, columns: list[str], code: str) -> tuple[DataFrame, DataFrame]:
+#: Combinations of values that are few enough to be sent to every task.
+FEW = 50_000
+
+
+def coded(df: DataFrame, columns: list[str], code: str, few: int = FEW) -> tuple[DataFrame, DataFrame | None]:
     """``df`` with a short number, ``code``, in place of ``columns``, and what each number stands for.
 
-    Worth it before rows are moved if a few combinations of long values recur in them all the time.
-    The rows are read twice. A join on ``code`` gives the columns back."""
+    Worth it before rows are moved, if a few combinations of long values recur in them all the time.
+    The rows are read twice. A left join on ``code`` gives the columns back, and moves no row. With
+    more than ``few`` combinations ``df`` stays as it is, and there is no second table."""
     codes = measured(df.select(*columns).distinct().withColumn(code, F.monotonically_increasing_id()))
-    lookup = codes.withColumnsRenamed({c: f"_{c}" for c in columns})
+    if codes.count() > few:
+        return df, None
+    lookup = F.broadcast(codes.withColumnsRenamed({c: f"_{c}" for c in columns}))
     same = reduce(and_, [df[c].eqNullSafe(lookup[f"_{c}"]) for c in columns])
-    return df.join(lookup, same).select(*[c for c in df.columns if c not in columns], code), codes
+    return df.join(lookup, same).select(*[c for c in df.columns if c not in columns], code), F.broadcast(codes)

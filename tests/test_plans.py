@@ -4,6 +4,7 @@ nested-loop joins."""
 import datetime as dt
 
 from salesmart.operators import comparisons, quality, staging, star
+from salesmart.plans.sizing import coded
 from salesmart.plans.store import TableStore, read_date_range
 from salesmart.plans.warehouse import daily_mart
 from salesmart.sources.loads import current_sales_load
@@ -107,6 +108,15 @@ def test_line_fact_deals_lines_once_whatever_their_number(spark, small_tables):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
+def test_only_few_combinations_of_values_become_numbers(spark):
+    rows = spark.sql("SELECT id, IF(id % 3 = 0, NULL, CONCAT('dish ', id % 3)) AS name FROM range(30)")
+    short, names = coded(rows, ["name"], "number", few=3)
+    assert short.columns == ["id", "number"] and names.count() == 3
+    back = short.join(names, "number", "left").select("id", "name")
+    assert sorted(back.collect()) == sorted(rows.collect())
+    assert coded(rows, ["name"], "number", few=2) == (rows, None)
+
+
 def test_sums_by_date_do_not_move_names(spark, small_tables):
     """The mart and the effect of late lines need no names, so no aggregate or exchange has them."""
     raw, days = (read_table(spark, small_tables, name) for name in ("receipt_lines", "plan_days"))
